@@ -3,12 +3,15 @@
 A running sum, a lag or a running maximum over *all* rows in some order would
 be, written naively, a window with no partition: one task holding the table.
 Here the rows are range-partitioned on the order key (Spark samples the key,
-so ranges hold similar row counts even when one symbol or one instant is hot),
-each range is scanned with an ordinary window, and a small table of per-range
-summaries, one row per range, supplies what earlier ranges contribute.
-
-Both uses of the range-partitioned rows read one shuffle: Spark reuses the
-exchange, so the partition index seen by the summaries and by the rows agree.
+so ranges hold similar row counts even when one symbol or one instant is
+hot), each range is scanned with an ordinary window, and a small table with
+one row per range supplies what earlier ranges contribute.
+
+The scanned rows are written once to the shared checkpoint folder and read
+back. Range bounds come from sampling, so two computations of the range
+partitioning could disagree; reading one written copy for both the per-range
+summaries and the final rows keeps them consistent, and cuts the lineage so
+a lost executor never re-samples.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.session import job_dir
+
 PART = "_range"
 
 
@@ -30,6 +35,13 @@ def range_parts(df: DataFrame, order: Sequence[Column], num_parts: int) -> DataF
     return df.repartitionByRange(num_parts, *order).withColumn(PART, F.spark_partition_id())
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back."""
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _in_range(order: Sequence[Column]) -> Window:
     return Window.partitionBy(PART).orderBy(*order)
 
@@ -47,10 +59,10 @@ def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str,
                   num_parts: int) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order``, null for the first row."""
     w = _in_range(order)
-    rows = (range_parts(df, order, num_parts)
-            .withColumn("_prev_local", F.lag(value).over(w))
-            .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-            .withColumn("_rn", F.row_number().over(w)))
+    rows = materialize(range_parts(df, order, num_parts)
+                       .withColumn("_prev_local", F.lag(value).over(w))
+                       .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+                       .withColumn("_rn", F.row_number().over(w)), "ordered_scan")
     last = rows.where(F.col("_is_last")).select(PART, F.col(value).alias("_last"))
     carry = last.select(PART, F.lag("_last").over(_over_ranges()).alias("_prev_range"))
     return (_attach(rows, carry)
@@ -62,7 +74,8 @@ def with_previous_max(df: DataFrame, order: Sequence[Column], value: str, out: s
                       num_parts: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly earlier in ``order``."""
     w = _in_range(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = range_parts(df, order, num_parts).withColumn("_max_local", F.max(value).over(w))
+    rows = materialize(range_parts(df, order, num_parts).withColumn("_max_local", F.max(value).over(w)),
+                       "ordered_scan")
     per_range = rows.groupBy(PART).agg(F.max(value).alias("_range_max"))
     carry = per_range.select(
         PART, F.max("_range_max").over(_over_ranges().rowsBetween(Window.unboundedPreceding, -1))
@@ -90,12 +103,13 @@ def retime(df: DataFrame, order: Sequence[Column], start_ms: int, speed: float,
 
     w = _in_range(order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (range_parts(df, order, num_parts)
-            .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-            .withColumn("_gap", F.when(F.col("_rn") > 1, counted(F.col(time_col) - F.lag(time_col).over(w)))
-                        .otherwise(F.lit(0)))
-            .withColumn("_cum", F.sum("_gap").over(running)))
+    rows = materialize(
+        range_parts(df, order, num_parts)
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
+        .withColumn("_gap", F.when(F.col("_rn") > 1, counted(F.col(time_col) - F.lag(time_col).over(w)))
+                    .otherwise(F.lit(0)))
+        .withColumn("_cum", F.sum("_gap").over(running)), "ordered_scan")
     ends = (rows.where((F.col("_rn") == 1) | F.col("_is_last"))
             .groupBy(PART)
             .agg(F.max(F.when(F.col("_rn") == 1, F.col(time_col))).alias("_first"),

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.operators.ordered import PART, range_parts
+from candlewick.operators.ordered import PART, materialize, range_parts
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     Rows are first counted per distinct (group, value), which merges repeats on
     the map side. The counts are range-partitioned on (group, value), so a hot
     group spreads over many tasks; a running count inside each range plus the
-    counts of earlier ranges gives every value's rank. Only the values whose
+    counts of earlier ranges gives every value's rank. The ranked counts are
+    written once to the shared folder, so ranks and range totals agree. Only the values whose
     rank interval holds a target rank survive. Groups without values give no
     row; with no ``by``, the one result row holds nulls when there are no values.
     """
@@ -41,7 +42,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     rows = range_parts(counts, order, num_parts)
     running = (Window.partitionBy(PART, *by).orderBy(F.col(value))
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumn("_cum_local", F.sum("_cnt").over(running))
+    rows = materialize(rows.withColumn("_cum_local", F.sum("_cnt").over(running)), "quantile_ranks")
     per_range = rows.groupBy(PART, *by).agg(F.sum("_cnt").alias("_range_n"))
     group_w = Window.partitionBy(*by)
     carry = per_range.select(
