@@ -17,8 +17,8 @@ from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, start
 from candlewick.schemas import BAR, BAR_COLUMNS, CAPTURED_TRADE, SERVING_COLUMNS, SERVING_ITEM
 from candlewick.sources.brokers import stream_kafka_envelopes, stream_kinesis_envelopes
 from candlewick.sources.capture import stream_capture
-from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, run_to_completion, start_archive,
-                                       start_console, start_pipeline, stream_bars)
+from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion,
+                                       start_archive, start_console, start_pipeline, stream_bars)
 from candlewick.streaming.progress import progress_table
 
 WATERMARK = "30 seconds"
@@ -42,16 +42,22 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def run_envelope_pipeline(spark: SparkSession, folder: str, name_glob: str | None, paths: PipelinePaths,
                           kinesis: bool = False, files_per_trigger: int | None = None,
                           dedupe: bool = False, console: bool = False,
-                          unrounded_path: str | None = None) -> list:
-    """Run the bar pipeline over envelope files until they are drained."""
+                          unrounded_path: str | None = None, finish: bool = True) -> list:
+    """Run the bar pipeline over envelope files until they are drained.
+
+    With ``finish`` the run ends with an idle batch that moves the watermark to
+    the input's end, archiving every bar it has closed; without, it stops like
+    a pause and a later run resumes exactly where this one stopped.
+    """
     if kinesis:
         env, payload = stream_kinesis_envelopes(spark, folder, name_glob, files_per_trigger), "data"
     else:
         env, payload = stream_kafka_envelopes(spark, folder, name_glob, files_per_trigger), "value"
     bars = stream_bars(env, payload, WATERMARK, dedupe_keys=TRADE_KEY if dedupe else None)
-    queries = start_pipeline(bars, paths, AVAILABLE_NOW, console=AVAILABLE_NOW if console else None,
-                             unrounded_path=unrounded_path)
-    run_to_completion(queries)
+    with idle_batches(spark, finish):
+        queries = start_pipeline(bars, paths, AVAILABLE_NOW, console=AVAILABLE_NOW if console else None,
+                                 unrounded_path=unrounded_path)
+        run_to_completion(queries)
     return queries
 
 

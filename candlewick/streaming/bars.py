@@ -15,6 +15,7 @@ stopped. The shuffle partition count is fixed by the first run's checkpoint.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -150,6 +151,22 @@ def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> N
                 q.stop()
 
 
+@contextmanager
+def idle_batches(spark: SparkSession, enabled: bool):
+    """Allow or forbid micro-batches without new data while queries start.
+
+    A run that will be resumed later should stop like a pause: without the idle
+    batch that would move the watermark on and close windows early.
+    """
+    key = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "true" if enabled else "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_completion(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to drain their input; re-raise the first failure."""
     for q in queries:
