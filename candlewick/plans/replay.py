@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.times import window_end_ms
 from candlewick.operators.codec import decode_payload, encode_records
+from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
 from candlewick.plans.common import CAPTURED, KAFKA, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
@@ -69,6 +70,17 @@ def late_arrivals(spark: SparkSession, tables_dir: str, watermark_ms: int = 3000
                                      (F.col("_seen") - F.col("trade_time")).alias("lateness_ms"))
 
 
+def late_trade_drops(spark: SparkSession, tables_dir: str, trigger_ms: int = 60000,
+                     watermark_ms: int = 30000) -> DataFrame:
+    """How many topic trades the live bar job, with its one-minute trigger and
+    30-second watermark, drops as late: micro-batches, trades with a time and
+    dropped trades."""
+    records = decode_payload(table(spark, tables_dir, KAFKA), "value", TRADE, keep=("timestamp",))
+    marked = trigger_late_marks(records, F.unix_millis(F.col("timestamp")), trigger_ms=trigger_ms,
+                                watermark_ms=watermark_ms)
+    return late_drop_summary(marked)
+
+
 def replay_capture_kafka(spark: SparkSession, tables_dir: str,
                          publish: Callable[[DataFrame], None] | None = None,
                          start_ms: int = REPLAY_START_MS, speed: float = 2.0) -> DataFrame:

@@ -33,3 +33,16 @@ FROM (SELECT *, max(trade_time) OVER (ORDER BY "timestamp", "partition", "offset
       FROM ({decoded_sql("kafka_trades", "value", ['"timestamp"', '"partition"', '"offset"'])}))
 WHERE trade_time IS NOT NULL
   AND trade_time - (((trade_time % 60000) + 60000) % 60000) + 60000 <= seen - 30000"""
+
+# Trades a one-minute-trigger stream drops: window end <= (max trade time of data
+# batches up to two before) - 30 s.
+LATE_TRADE_DROPS_SQL = f"""
+WITH r AS (SELECT *, (epoch_us("timestamp") // 1000) // 60000 AS micro_batch
+           FROM ({decoded_sql("kafka_trades", "value", ['"timestamp"'])})),
+     b AS (SELECT micro_batch, max(max(trade_time)) OVER (ORDER BY micro_batch
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 30000 AS wm
+           FROM r GROUP BY micro_batch)
+SELECT count(DISTINCT r.micro_batch) AS micro_batches, count(r.trade_time) AS trades,
+       count(*) FILTER (WHERE r.trade_time IS NOT NULL
+                          AND r.trade_time - (((r.trade_time % 60000) + 60000) % 60000) + 60000 <= b.wm) AS dropped
+FROM r LEFT JOIN b USING (micro_batch)"""

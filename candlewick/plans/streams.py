@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ohlcv_bars
+from candlewick.operators.codec import decode_payload
+from candlewick.operators.quality import one_row_join
 from candlewick.operators.serving import current_items
 from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, start
 from candlewick.schemas import BAR, BAR_COLUMNS, CAPTURED_TRADE, SERVING_COLUMNS, SERVING_ITEM
@@ -150,3 +153,48 @@ def stream_console_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = start_console(bars, AVAILABLE_NOW, name="bar_console")
     run_to_completion([q])
     return progress_table(spark, [q])
+
+
+def stream_late_drops(spark: SparkSession, envelope_dir: str, out: str | None = None,
+                     files_per_trigger: int = 1) -> DataFrame:
+    """Stream topic envelope files through the bar job and count the trades its
+    aggregation dropped as late behind the 30-second watermark.
+
+    A trade with a time is either counted in its bar or dropped, so the dropped
+    trades are the input trades with a time minus the trade counts of the final
+    bars. Spark's own counter (rows dropped by the state operator) is reported
+    too; it counts partially aggregated rows, not trades.
+    """
+    start(spark)
+    root = out_dir(spark, out, "stream_late_drops")
+    paths = PipelinePaths.under(root)
+    queries = run_envelope_pipeline(spark, envelope_dir, None, paths, files_per_trigger=files_per_trigger,
+                                    unrounded_path=f"{root}/bars")
+    progress = progress_table(spark, queries).where(F.col("query") == "bar_serving").agg(
+        F.count(F.lit(1)).alias("micro_batches"),
+        F.coalesce(F.sum("rows_dropped_by_watermark"), F.lit(0)).alias("state_rows_dropped"))
+    trades = (decode_payload(spark.read.parquet(envelope_dir), "value")
+              .agg(F.count_if(F.col("trade_time").isNotNull()).alias("trades")))
+    bars = _read_or_empty(spark, f"{root}/bars", BAR)
+    if "batch_id" in bars.columns:
+        bars = current_items(bars, key=BAR_KEY)
+    counted = bars.agg(F.coalesce(F.sum("trade_count"), F.lit(0)).alias("counted"))
+    return (one_row_join(progress, trades, counted)
+            .select("micro_batches", "trades", "counted", (F.col("trades") - F.col("counted")).alias("dropped"),
+                    "state_rows_dropped"))
+
+
+def compare_runs(spark: SparkSession, a: PipelinePaths, b: PipelinePaths) -> DataFrame:
+    """Compare the archive and the current serving table of two pipeline runs:
+    rows in each, and rows found in only one of them (as multisets)."""
+    def sides(read) -> DataFrame:
+        left, right = read(a), read(b)
+        return one_row_join(left.agg(F.count(F.lit(1)).alias("rows_a")),
+                            right.agg(F.count(F.lit(1)).alias("rows_b")),
+                            left.exceptAll(right).agg(F.count(F.lit(1)).alias("only_in_a")),
+                            right.exceptAll(left).agg(F.count(F.lit(1)).alias("only_in_b")))
+
+    archive = sides(lambda p: _read_or_empty(spark, p.archive, BAR).select(*BAR_COLUMNS))
+    serving = sides(lambda p: current_serving(spark, p.serving))
+    return (archive.select(F.lit("archive").alias("sink"), "*")
+            .unionByName(serving.select(F.lit("serving").alias("sink"), "*")))

@@ -54,6 +54,7 @@ WITH_SQL = {
     "retime_trades": (replay.retime_trades, replay_sql.RETIME_TRADES_SQL),
     "retime_trades_fast": (replay.retime_trades_fast, replay_sql.RETIME_TRADES_FAST_SQL),
     "late_arrivals": (replay.late_arrivals, replay_sql.LATE_ARRIVALS_SQL),
+    "late_trade_drops": (replay.late_trade_drops, replay_sql.LATE_TRADE_DROPS_SQL),
     "replay_capture_kafka": (replay.replay_capture_kafka, replay_sql.REPLAY_CAPTURE_KAFKA_SQL),
     "replay_capture_kinesis": (replay.replay_capture_kinesis, replay_sql.REPLAY_CAPTURE_KINESIS_SQL),
     "stream_bars_kafka": (streams.stream_bars_kafka, streams_sql.STREAM_BARS_KAFKA_SQL),

@@ -31,7 +31,8 @@ def _write_batches(folder, batches, first_offset=0):
             value = json.dumps({"symbol": "BTCUSD", "price": 100.0 + tid, "quantity": 1.0, "trade_time": t,
                                 "buyer_maker": False, "trade_id": tid}).encode()
             rows.append({"key": b"BTCUSD", "value": value, "topic": "trades-raw", "partition": 0, "offset": offset,
-                         "timestamp": dt.datetime.fromtimestamp((T0 + 1000 * offset) / 1000, dt.timezone.utc),
+                         "timestamp": dt.datetime.fromtimestamp((T0 + 60000 * (first_offset + i) + offset) / 1000,
+                                                                dt.timezone.utc),
                          "timestampType": 0})
             offset += 1
         path = f"{folder}/batch-{first_offset + i:04d}.parquet"
@@ -118,3 +119,16 @@ def test_upsert_is_idempotent(spark, scratch):
     assert len(rows) == 1 and rows[0].trade_count == 2 and rows[0].batch_id == 1
     assert spark.read.parquet(path).count() == 2
 
+
+
+def test_batch_model_of_late_drops_matches_the_stream(spark, scratch):
+    from candlewick.operators.codec import decode_payload
+    from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
+    from candlewick.plans.streams import stream_late_drops
+    folder = f"{scratch}/in"
+    _write_batches(folder, BATCHES)
+    streamed = stream_late_drops(spark, folder, f"{scratch}/out").first()
+    records = decode_payload(spark.read.parquet(folder), "value", keep=("timestamp",))
+    model = late_drop_summary(trigger_late_marks(records, F.unix_millis(F.col("timestamp")))).first()
+    assert (streamed.trades, streamed.dropped) == (model.trades, model.dropped) == (8, 1)
+    assert model.micro_batches == len(BATCHES)
