@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the batch bar jobs."""
+"""DuckDB SQL stating what the batch bar jobs return."""
 
 from candlewick.plans.sql_fragments import bars_sql, decoded_sql, serving_items_sql
 

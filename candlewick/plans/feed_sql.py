@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the feed and broker jobs."""
+"""DuckDB SQL stating what the feed and broker jobs return."""
 
 from candlewick.plans.sql_fragments import (CAPTURED_FIELDS, decimal_text_sql, decoded_sql, iso_ms_sql,
                                             json_field_sql, json_object_sql)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the capture profiling jobs."""
+"""DuckDB SQL stating what the capture profiling jobs return."""
 
 from candlewick.plans.sql_fragments import decoded_sql, exact_quantile_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the replay jobs."""
+"""DuckDB SQL stating what the replay jobs return."""
 
 from candlewick.plans.sql_fragments import decoded_sql
 

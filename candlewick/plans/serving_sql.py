@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the serving-table jobs."""
+"""DuckDB SQL stating what the serving-table jobs return."""
 
 from candlewick.plans.bars_sql import OHLCV_1M_SQL
 from candlewick.plans.sql_fragments import serving_items_sql

@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs.
+"""DuckDB SQL fragments shared by the SQL statements of the jobs' results.
 
-Each job's reference SQL states, over the same Parquet tables registered as
+Each statement says, over the same Parquet tables registered as
 views under their names, what the job returns; the tests compare the two.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) of the streaming jobs, run to completion over their input."""
+"""DuckDB SQL stating what the streaming jobs return once they have drained their input."""
 
 from candlewick.plans.sql_fragments import CAPTURED_FIELDS, bars_sql, decoded_sql, serving_items_sql
 

@@ -1,4 +1,4 @@
-"""The jobs that have reference SQL, with that SQL."""
+"""The jobs whose result a DuckDB SQL statement gives, with that statement."""
 
 from candlewick.plans import (bars, bars_sql, feed, feed_sql, profile, profile_sql, replay, replay_sql, serving,
                               serving_sql, streams, streams_sql)

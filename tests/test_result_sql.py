@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what the SQL states, on the small tables and
+"""Every job with a SQL statement of its result returns what the SQL states, on the small tables and
 on the odd tables (nulls, repeated rows and repeated keys)."""
 
 import pytest
