@@ -4,8 +4,9 @@ A running sum, a lag or a running maximum over *all* rows in some order would
 be, written naively, a window with no partition: one task holding the table.
 Here the rows are range-partitioned on the order key (Spark samples the key,
 so ranges hold similar row counts even when one symbol or one instant is
-hot), each range is scanned with an ordinary window, and a small table with
-one row per range supplies what earlier ranges contribute.
+hot) and sorted inside each range; each range is then scanned in order by a
+vectorised pass over its Arrow batches, with no second shuffle. A small table
+with one row per range supplies what earlier ranges contribute.
 
 The scanned rows are written once to the shared checkpoint folder and read
 back. Range bounds come from sampling, so two computations of the range
@@ -16,10 +17,13 @@ a lost executor never re-samples.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
 
 from candlewick.session import job_dir
 
@@ -55,34 +59,85 @@ def _attach(rows: DataFrame, per_range: DataFrame) -> DataFrame:
     return rows.join(per_range, on=PART, how="left")
 
 
+def _local_scan(value: str, prev: bool, running_max: bool, speed: float | None, max_gap_ms: float | None):
+    """Per range, in order: row number, previous value, greatest earlier value and the
+    running sum of counted gaps (``0 < gap / speed < max_gap_ms``), carried across
+    the range's Arrow batches. The first row of a range gets no local gap; the
+    range boundary is handled by the per-range carry."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, last, best, total = 0, np.nan, np.nan, 0.0
+        for pdf in batches:
+            v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+            n = len(v)
+            if n == 0:
+                continue
+            before = np.concatenate(([last], v[:-1]))
+            out = pdf.assign(_rn=np.arange(rows + 1, rows + n + 1, dtype="int64"))
+            if prev:
+                out["_prev_local"] = before
+            if running_max:
+                upto = np.fmax.accumulate(np.concatenate(([best], v)))
+                out["_max_local"] = upto[:-1]
+                best = upto[-1]
+            if speed is not None:
+                gap = v - before
+                scaled = gap / speed
+                keep = (scaled > 0) & (scaled < max_gap_ms) & (out["_rn"].to_numpy() > 1)
+                counted = np.where(keep, gap, 0.0)
+                out["_cum"] = total + np.cumsum(counted)
+                total = float(out["_cum"].iloc[-1])
+            rows += n
+            last = v[-1]
+            yield out
+    return scan
+
+
+def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int, value: str, prev: bool = False,
+             running_max: bool = False, speed: float | None = None, max_gap_ms: float | None = None) -> DataFrame:
+    """Range-partition, sort each range, scan it, and write the result once."""
+    value_type = df.schema[value].dataType
+    local_type = LongType() if isinstance(value_type, IntegralType) else DoubleType()
+    fields = list(df.schema.fields) + [StructField(PART, LongType()), StructField("_rn", LongType())]
+    if prev:
+        fields.append(StructField("_prev_local", DoubleType()))
+    if running_max:
+        fields.append(StructField("_max_local", DoubleType()))
+    if speed is not None:
+        fields.append(StructField("_cum", DoubleType()))
+    ranged = (df.repartitionByRange(num_parts, *order).sortWithinPartitions(*order)
+              .withColumn(PART, F.spark_partition_id().cast("bigint")))
+    scanned = ranged.mapInPandas(_local_scan(value, prev, running_max, speed, max_gap_ms), StructType(fields))
+    typed = scanned
+    for c in ("_prev_local", "_max_local"):
+        if c in typed.columns:
+            typed = typed.withColumn(c, F.col(c).cast(local_type))
+    if "_cum" in typed.columns:
+        typed = typed.withColumn("_cum", F.col("_cum").cast("bigint"))
+    return materialize(typed, "ordered_scan")
+
+
 def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str,
                   num_parts: int) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order``, null for the first row."""
-    w = _in_range(order)
-    rows = materialize(range_parts(df, order, num_parts)
-                       .withColumn("_prev_local", F.lag(value).over(w))
-                       .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-                       .withColumn("_rn", F.row_number().over(w)), "ordered_scan")
-    last = rows.where(F.col("_is_last")).select(PART, F.col(value).alias("_last"))
+    rows = _scanned(df, order, num_parts, value, prev=True)
+    last = rows.groupBy(PART).agg(F.max_by(value, "_rn").alias("_last"))
     carry = last.select(PART, F.lag("_last").over(_over_ranges()).alias("_prev_range"))
     return (_attach(rows, carry)
             .withColumn(out, F.when(F.col("_rn") == 1, F.col("_prev_range")).otherwise(F.col("_prev_local")))
-            .drop("_prev_local", "_is_last", "_rn", "_prev_range", PART))
+            .drop("_prev_local", "_rn", "_prev_range", PART))
 
 
 def with_previous_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
                       num_parts: int) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly earlier in ``order``."""
-    w = _in_range(order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = materialize(range_parts(df, order, num_parts).withColumn("_max_local", F.max(value).over(w)),
-                       "ordered_scan")
+    rows = _scanned(df, order, num_parts, value, running_max=True)
     per_range = rows.groupBy(PART).agg(F.max(value).alias("_range_max"))
     carry = per_range.select(
         PART, F.max("_range_max").over(_over_ranges().rowsBetween(Window.unboundedPreceding, -1))
         .alias("_max_before"))
     return (_attach(rows, carry)
             .withColumn(out, F.greatest(F.col("_max_local"), F.col("_max_before")))
-            .drop("_max_local", "_max_before", PART))
+            .drop("_max_local", "_max_before", "_rn", PART))
 
 
 def retime(df: DataFrame, order: Sequence[Column], start_ms: int, speed: float,
@@ -101,21 +156,11 @@ def retime(df: DataFrame, order: Sequence[Column], start_ms: int, speed: float,
         scaled = gap / F.lit(float(speed))
         return F.when((scaled > F.lit(0.0)) & (scaled < F.lit(float(max_gap_ms))), gap).otherwise(F.lit(0))
 
-    w = _in_range(order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = materialize(
-        range_parts(df, order, num_parts)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-        .withColumn("_gap", F.when(F.col("_rn") > 1, counted(F.col(time_col) - F.lag(time_col).over(w)))
-                    .otherwise(F.lit(0)))
-        .withColumn("_cum", F.sum("_gap").over(running)), "ordered_scan")
-    ends = (rows.where((F.col("_rn") == 1) | F.col("_is_last"))
-            .groupBy(PART)
-            .agg(F.max(F.when(F.col("_rn") == 1, F.col(time_col))).alias("_first"),
-                 F.max(F.when(F.col("_is_last"), F.col(time_col))).alias("_last"),
-                 F.max(F.when(F.col("_is_last"), F.col("_cum"))).alias("_total"),
-                 F.max(F.when(F.col("_is_last"), F.col("_rn"))).alias("_rows")))
+    rows = _scanned(df, order, num_parts, time_col, speed=speed, max_gap_ms=max_gap_ms)
+    ends = rows.groupBy(PART).agg(F.min_by(time_col, "_rn").alias("_first"),
+                                  F.max_by(time_col, "_rn").alias("_last"),
+                                  F.max_by("_cum", "_rn").alias("_total"),
+                                  F.max("_rn").alias("_rows"))
     before = _over_ranges().rowsBetween(Window.unboundedPreceding, -1)
     upto = _over_ranges().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     boundary = F.coalesce(counted(F.col("_first") - F.lag("_last").over(_over_ranges())), F.lit(0))
@@ -128,4 +173,4 @@ def retime(df: DataFrame, order: Sequence[Column], start_ms: int, speed: float,
         time_col, F.lit(start_ms) + F.floor((F.col("_carry") + F.col("_cum")) / F.lit(float(speed))))
     if position:
         out = out.withColumn(position, F.col("_rows_before") + F.col("_rn"))
-    return out.drop("_rn", "_is_last", "_gap", "_cum", "_carry", "_rows_before", PART)
+    return out.drop("_rn", "_cum", "_carry", "_rows_before", PART)

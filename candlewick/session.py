@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "candlewick",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Return a session configured for the jobs in this package.
 
-    AQE re-plans joins and coalesces small shuffle partitions at run time; the
-    session clock is UTC so bar bounds and dates are epoch-aligned in UTC.
+    AQE re-plans joins (broadcasting a side only when its measured size is under
+    the threshold), coalesces small shuffle partitions and splits skewed ones at
+    run time; the session clock is UTC so bar bounds and dates are epoch-aligned
+    in UTC. Streaming state lives in RocksDB, off the JVM heap, so many symbols
+    and open windows do not pressure executor memory; a checkpoint keeps the
+    provider it was started with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "candlewick",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false"))
+    if rocksdb_state:
+        builder = builder.config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
