@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from candlewick.operators import quality as q
 from candlewick.operators.codec import decode_payload
 from candlewick.operators.delivery import delivery_lag, per_minute
+from candlewick.operators.ordered import materialize
 from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, table
 from candlewick.schemas import CAPTURED_COLUMNS, TRADE
 from candlewick.session import shuffle_width
@@ -108,8 +109,12 @@ def quality_score_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_capture_file(spark: SparkSession, capture_path: str, stats_path: str) -> DataFrame:
     """Profile a JSON Lines capture read with an inferred schema; overwrite the
-    per-symbol statistics table at ``stats_path`` and return the one-row report."""
-    trades = read_capture(spark, capture_path)
+    per-symbol statistics table at ``stats_path`` and return the one-row report.
+
+    The profile makes several passes; the capture is parsed once and kept as
+    Parquet in the shared folder, so each pass reads only the columns it needs.
+    """
+    trades = materialize(read_capture(spark, capture_path), "capture_columns")
     write_table(q.symbol_stats(trades), stats_path)
     return q.profile(trades, num_parts=shuffle_width(spark))
 
