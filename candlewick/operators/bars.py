@@ -78,6 +78,16 @@ def timed_trades(trades: DataFrame, watermark: str | None = None, time_col: str
     return timed.withWatermark("event_time", watermark) if watermark else timed
 
 
+# Lengths of the bar widths a batch job accepts, in milliseconds.
+_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60000, "hour": 3600000, "day": 86400000}
+
+
+def width_ms(width: str) -> int:
+    """Milliseconds of a width such as ``"1 minute"`` or ``"15 seconds"``."""
+    count, unit = width.split()
+    return int(count) * _UNIT_MS[unit.lower().rstrip("s")]
+
+
 def ohlcv_bars(trades: DataFrame, width: str = "1 minute", watermark: str | None = None,
                symbol: str = "symbol", time_col: str = "trade_time") -> DataFrame:
     """Bars per symbol and window ``[window_start, window_end)``; empty windows give no row.
@@ -85,8 +95,26 @@ def ohlcv_bars(trades: DataFrame, width: str = "1 minute", watermark: str | None
     Rows without a trade time are ignored; repeated trades count. With
     ``watermark`` (streams), state for a window is dropped once the watermark
     passes its end and later rows for it are discarded.
+
+    In batch the window is an epoch-aligned long key. Rows without a time fall
+    in one null group that is dropped after aggregation by a condition on an
+    aggregate, which Spark cannot push below the aggregation; a filter on the
+    time itself would be pushed into the projection and, over broker payloads,
+    parse every JSON record again.
     """
-    return aggregate_bars(timed_trades(trades, watermark, time_col), width, symbol, time_col)
+    if watermark:
+        return aggregate_bars(timed_trades(trades, watermark, time_col), width, symbol, time_col)
+    w = width_ms(width)
+    t = F.col(time_col)
+    start = t - F.pmod(t, F.lit(w))
+    return (trades
+            .groupBy(F.col(symbol).alias("symbol"), start.alias("_start"))
+            .agg(*bar_measures(time_col=time_col), F.max(t).alias("_latest"))
+            .where(F.col("_latest").isNotNull())
+            .select("symbol",
+                    F.timestamp_millis(F.col("_start")).alias("window_start"),
+                    F.timestamp_millis(F.col("_start") + F.lit(w)).alias("window_end"),
+                    "open", "high", "low", "close", "volume", "trade_count", "vwap", "avg_price"))
 
 
 def with_bar_date(bars: DataFrame) -> DataFrame:
