@@ -22,3 +22,9 @@ def write_archive(bars: DataFrame, path: str, partition_by: str | None = "bar_da
 def write_table(df: DataFrame, path: str) -> None:
     """Overwrite a Parquet table (per-symbol statistics, compacted serving table, ...)."""
     df.write.mode("overwrite").parquet(path)
+
+
+def start_capture(trades: DataFrame, path: str, checkpoint: str, every: str = "1 minute"):
+    """Append a stream of trades to a JSON Lines capture, exactly once per file."""
+    return (trades.writeStream.format("json").outputMode("append")
+            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start(path))

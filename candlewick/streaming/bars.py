@@ -51,9 +51,16 @@ def stream_bars(envelopes: DataFrame, payload: str = "value", watermark: str = "
     """Decode broker envelopes and aggregate one-minute bars behind the watermark.
 
     With ``dedupe_keys``, repeated records (producer retries, re-puts) are
-    dropped within the watermark before aggregation; null equals null.
+    dropped within the watermark before aggregation; null equals null. Each
+    micro-batch reports, as observed metrics, its records, those whose payload
+    gave no fields, and those without a time (which no bar counts).
     """
-    timed = timed_trades(decode_payload(envelopes, payload), watermark)
+    decoded = decode_payload(envelopes, payload).observe(
+        "decode",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("symbol").isNull() & F.col("trade_time").isNull()).alias("undecoded"),
+        F.count_if(F.col("trade_time").isNull()).alias("without_time"))
+    timed = timed_trades(decoded, watermark)
     if dedupe_keys:
         timed = timed.dropDuplicatesWithinWatermark(list(dedupe_keys))
     return aggregate_bars(timed, width)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 PROGRESS_SCHEMA = ("query string, batch_id bigint, input_rows bigint, input_rows_per_sec double, "
                    "processed_rows_per_sec double, duration_ms bigint, rows_dropped_by_watermark bigint, "
-                   "state_rows bigint")
+                   "state_rows bigint, undecoded bigint, without_time bigint")
 
 
 def progress_rows(query: StreamingQuery) -> list[tuple]:
@@ -15,11 +15,13 @@ def progress_rows(query: StreamingQuery) -> list[tuple]:
     rows = []
     for p in query.recentProgress:
         state = p.get("stateOperators") or []
+        observed = (p.get("observedMetrics") or {}).get("decode") or {}
         rows.append((query.name or str(query.id), int(p["batchId"]), int(p.get("numInputRows") or 0),
                      float(p.get("inputRowsPerSecond") or 0.0), float(p.get("processedRowsPerSecond") or 0.0),
                      int((p.get("durationMs") or {}).get("triggerExecution") or 0),
                      int(sum(s.get("numRowsDroppedByWatermark") or 0 for s in state)),
-                     int(sum(s.get("numRowsTotal") or 0 for s in state))))
+                     int(sum(s.get("numRowsTotal") or 0 for s in state)),
+                   _metric(observed, "undecoded"), _metric(observed, "without_time")))
     return rows
 
 
@@ -27,3 +29,12 @@ def progress_table(spark: SparkSession, queries: list[StreamingQuery]) -> DataFr
     """Run counters of several queries as a small DataFrame (bounded by Spark's progress history)."""
     rows = [r for q in queries for r in progress_rows(q)]
     return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
+
+def _metric(observed, name: str) -> int | None:
+    """An observed metric of one batch; None when the batch reported none."""
+    try:
+        value = observed[name]
+    except (KeyError, TypeError, IndexError, ValueError):
+        return None
+    return None if value is None else int(value)
