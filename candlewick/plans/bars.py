@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ohlcv_bars, with_bar_date
 from candlewick.operators.codec import decode_payload
@@ -48,3 +49,29 @@ def archive_bars_by_date(spark: SparkSession, tables_dir: str, archive: str | No
     path = out_dir(spark, archive, "bar_archive")
     write_archive(with_bar_date(ohlcv_1m(spark, tables_dir)), path, partition_by="bar_date")
     return spark.read.parquet(path).select(*BAR_COLUMNS, "bar_date")
+
+
+def archive_latest_day(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """The bars of the newest UTC day in the date-partitioned archive.
+
+    The newest day comes from the partition folders alone, and the filter on
+    ``bar_date`` prunes every other day's folder from the scan.
+    """
+    path = out_dir(spark, archive, "bar_archive")
+    write_archive(with_bar_date(ohlcv_1m(spark, tables_dir)), path, partition_by="bar_date")
+    stored = spark.read.parquet(path)
+    newest = stored.agg(F.max("bar_date")).first()[0]
+    return stored.where(F.col("bar_date") == F.lit(newest)).select(*BAR_COLUMNS, "bar_date")
+
+
+def symbol_minute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: minutes with at least one trade, minutes from its first to its last
+    traded minute, and the share covered; a low share points at feed gaps."""
+    t = F.col("trade_time")
+    minute = F.floor(t / F.lit(60000))
+    per_minute = (table(spark, tables_dir, CAPTURED).where(t.isNotNull())
+                  .groupBy("symbol", minute.alias("_minute")).agg(F.count(F.lit(1)).alias("_n")))
+    return (per_minute.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("active_minutes"),
+                 (F.max("_minute") - F.min("_minute") + F.lit(1)).alias("span_minutes"))
+            .withColumn("coverage", F.col("active_minutes") / F.col("span_minutes")))

@@ -21,3 +21,14 @@ SERVING_ITEMS_SQL = serving_items_sql(OHLCV_1M_SQL)
 
 # One-minute bars with their UTC date, as archived.
 ARCHIVE_BARS_BY_DATE_SQL = f"SELECT *, CAST(window_start AS DATE) AS bar_date FROM ({OHLCV_1M_SQL})"
+
+# Bars of the newest UTC day.
+ARCHIVE_LATEST_DAY_SQL = (f"SELECT * FROM ({ARCHIVE_BARS_BY_DATE_SQL}) "
+                          f"WHERE bar_date = (SELECT max(bar_date) FROM ({ARCHIVE_BARS_BY_DATE_SQL}))")
+
+# Per symbol: traded minutes, minutes from first to last traded minute, covered share.
+SYMBOL_MINUTE_COVERAGE_SQL = """
+SELECT symbol, count(DISTINCT m) AS active_minutes, max(m) - min(m) + 1 AS span_minutes,
+       count(DISTINCT m) / (max(m) - min(m) + 1) AS coverage
+FROM (SELECT symbol, floor(trade_time / 60000) AS m FROM captured_trades WHERE trade_time IS NOT NULL)
+GROUP BY symbol"""

@@ -10,6 +10,8 @@ WITH_SQL = {
     "kafka_batch_bars": (bars.kafka_batch_bars, bars_sql.KAFKA_BATCH_BARS_SQL),
     "serving_items": (bars.serving_items, bars_sql.SERVING_ITEMS_SQL),
     "archive_bars_by_date": (bars.archive_bars_by_date, bars_sql.ARCHIVE_BARS_BY_DATE_SQL),
+    "archive_latest_day": (bars.archive_latest_day, bars_sql.ARCHIVE_LATEST_DAY_SQL),
+    "symbol_minute_coverage": (bars.symbol_minute_coverage, bars_sql.SYMBOL_MINUTE_COVERAGE_SQL),
     "match_messages": (feed.match_messages, feed_sql.MATCH_MESSAGES_SQL),
     "control_messages": (feed.control_messages, feed_sql.CONTROL_MESSAGES_SQL),
     "listed_product_matches": (feed.listed_product_matches, feed_sql.LISTED_PRODUCT_MATCHES_SQL),
@@ -67,6 +69,6 @@ WITH_SQL = {
 # Jobs whose open/close may come from any of several trades tied on (trade_time,
 # trade_id); on data with such ties only the bar laws pin them down.
 BAR_JOBS = {"ohlcv_1m", "ohlcv_1h", "ohlcv_1m_deduped", "kafka_batch_bars", "serving_items", "archive_bars_by_date",
-            "serving_upsert_merge", "stream_bars_kafka", "stream_bars_kinesis", "stream_bar_archive",
+            "serving_upsert_merge", "archive_latest_day", "stream_bars_kafka", "stream_bars_kinesis", "stream_bar_archive",
             "stream_bars_deduped", "backfill_bars_from_capture"}
 TIED_COLUMNS = ("open", "close")

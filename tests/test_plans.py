@@ -50,3 +50,8 @@ def test_hot_symbol_spreads_over_ranges(spark):
     ranged = range_parts(counts, [F.col("symbol"), F.col("price")], 8)
     hot_ranges = ranged.where(F.col("symbol") == "HOT").select(PART).distinct().count()
     assert hot_ranges >= 6
+
+
+def test_newest_archive_day_prunes_other_days(spark, data_root, scratch):
+    plan = _plan(bars.archive_latest_day(spark, f"{data_root}/sf0.001", f"{scratch}/archive"))
+    assert "PartitionFilters: [isnotnull(bar_date" in plan and "(bar_date#" in plan
