@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from candlewick.operators.ordered import PART, materialize, range_parts
+from candlewick.operators.ordered import PART, materialize
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,26 +26,54 @@ def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     return left.join(renamed, cond, "inner").drop("_r", *[f"_r_{k}" for k in keys])
 
 
+def _running_counts(by: Sequence[str]):
+    """Running sum of ``_cnt`` within each group, along a range sorted by (group, value),
+    carried across the range's Arrow batches."""
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last_key, last_total = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            cnt = pdf["_cnt"].to_numpy(dtype="int64")
+            if by:
+                keys = pdf[list(by)]
+                prev = keys.shift(1)
+                changed = ((keys != prev) & ~(keys.isna() & prev.isna())).any(axis=1).to_numpy()
+                first_key = tuple(None if pd.isna(v) else v for v in keys.iloc[0])
+                changed[0] = first_key != last_key
+                group = np.cumsum(changed)
+                cum = pd.Series(cnt).groupby(group).cumsum().to_numpy()
+                if not changed[0]:
+                    cum = cum + np.where(group == group[0], last_total, 0)
+                last_key = tuple(None if pd.isna(v) else v for v in keys.iloc[-1])
+            else:
+                cum = last_total + np.cumsum(cnt)
+            last_total = int(cum[-1])
+            yield pdf.assign(_cum_local=cum)
+    return scan
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                     by: Sequence[str] = (), num_parts: int = 8) -> DataFrame:
     """For each group and each p, the ceil(p * n)-th smallest of the group's n non-null values.
 
     Rows are first counted per distinct (group, value), which merges repeats on
     the map side. The counts are range-partitioned on (group, value), so a hot
-    group spreads over many tasks; a running count inside each range plus the
-    counts of earlier ranges gives every value's rank. The ranked counts are
-    written once to the shared folder, so ranks and range totals agree. Only the values whose
-    rank interval holds a target rank survive. Groups without values give no
-    row; with no ``by``, the one result row holds nulls when there are no values.
+    group spreads over many tasks, and each range is sorted and scanned once for
+    running counts; a group's counts in earlier ranges complete every value's
+    rank. The ranked counts are written once to the shared folder, so ranks and
+    range totals agree. Only values whose rank interval holds a target survive.
+    Groups without values give no row; with no ``by``, the one result row holds
+    nulls when there are no values.
     """
     by = list(by)
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")))
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col(value).asc()]
-    rows = range_parts(counts, order, num_parts)
-    running = (Window.partitionBy(PART, *by).orderBy(F.col(value))
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = materialize(rows.withColumn("_cum_local", F.sum("_cnt").over(running)), "quantile_ranks")
+    ranged = (counts.repartitionByRange(num_parts, *order).sortWithinPartitions(*order)
+              .withColumn(PART, F.spark_partition_id().cast("bigint")))
+    schema = StructType(list(ranged.schema.fields) + [StructField("_cum_local", LongType())])
+    rows = materialize(ranged.mapInPandas(_running_counts(by), schema), "quantile_ranks")
     per_range = rows.groupBy(PART, *by).agg(F.sum("_cnt").alias("_range_n"))
     group_w = Window.partitionBy(*by)
     carry = per_range.select(
