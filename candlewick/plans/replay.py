@@ -12,10 +12,11 @@ from candlewick.functions.times import window_end_ms
 from candlewick.operators.codec import decode_payload, encode_records
 from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
-from candlewick.plans.common import CAPTURED, KAFKA, table
+from candlewick.plans.common import CAPTURED, KAFKA, out_dir, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
 from candlewick.session import shuffle_width
-from candlewick.sinks.brokers import AcceptAllClient, publish_batches, with_batch_numbers
+from candlewick.sinks.brokers import AcceptAllClient, publish_batches, with_batch_numbers, write_outbox
+from candlewick.sinks.files import write_table
 
 # 2026-03-10T00:00:00Z, where replays start by default.
 REPLAY_START_MS = 1773100800000
@@ -83,12 +84,17 @@ def late_trade_drops(spark: SparkSession, tables_dir: str, trigger_ms: int = 600
 
 def replay_capture_kafka(spark: SparkSession, tables_dir: str,
                          publish: Callable[[DataFrame], None] | None = None,
-                         start_ms: int = REPLAY_START_MS, speed: float = 2.0) -> DataFrame:
+                         start_ms: int = REPLAY_START_MS, speed: float = 2.0, out: str | None = None,
+                         topic: str = "trades-raw") -> DataFrame:
     """Replay the capture onto the trade topic: retimed, keyed by symbol, all seven fields
-    in the JSON value. ``publish`` receives the (key, value) records. Returns the
-    records decoded back."""
+    in the JSON value. ``publish`` receives the (key, value) records; by default
+    they go to a topic outbox in storage. Returns the records decoded back."""
     records = encode_records(retime_trades(spark, tables_dir, start_ms, speed), fields=CAPTURED_COLUMNS)
-    if publish is not None:
+    if publish is None:
+        path = f"{out_dir(spark, out, 'replay_capture_kafka')}/outbox"
+        write_outbox(records, path, topic)
+        records = spark.read.parquet(path)
+    else:
         publish(records)
     return decode_payload(records, "value", CAPTURED_TRADE).select(*CAPTURED_COLUMNS)
 
@@ -105,16 +111,17 @@ def replay_rows(spark: SparkSession, tables_dir: str, start_ms: int = REPLAY_STA
 def replay_capture_kinesis(spark: SparkSession, tables_dir: str,
                            client_factory: Callable[[], Any] | None = None, stream: str = "trades-replay",
                            start_ms: int = REPLAY_START_MS, speed: float = 20.0,
-                           batch_size: int = 500) -> DataFrame:
+                           batch_size: int = 500, out: str | None = None) -> DataFrame:
     """Replay the capture onto a record stream at ``speed`` in put batches of ``batch_size``.
 
-    With ``client_factory`` the batches are put (one client per task) before the
-    rows are returned; ``replay_put_counts`` gives the per-batch counts.
+    The batches are put in arrival order, one client per task (``client_factory``;
+    a dry-run client that accepts everything when none is given), and the
+    accepted and failed records of every batch are written as a table under
+    ``out``. Returns the retimed rows with their batch number.
     """
     rows = replay_rows(spark, tables_dir, start_ms, speed, batch_size)
-    if client_factory is not None:
-        counts = replay_put_counts(rows, client_factory, stream)
-        counts.agg(F.sum("accepted"), F.sum("failed")).first()
+    counts = replay_put_counts(rows, client_factory, stream)
+    write_table(counts, f"{out_dir(spark, out, 'replay_capture_kinesis')}/put_counts")
     return rows.select(*CAPTURED_COLUMNS, "batch_no")
 
 
