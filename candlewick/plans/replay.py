@@ -12,11 +12,12 @@ from candlewick.functions.times import window_end_ms
 from candlewick.operators.codec import decode_payload, encode_records
 from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
-from candlewick.plans.common import CAPTURED, KAFKA, out_dir, table
+from candlewick.plans.common import CAPTURED, KAFKA, out_dir, start, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
 from candlewick.session import shuffle_width
 from candlewick.sinks.brokers import AcceptAllClient, publish_batches, with_batch_numbers, write_outbox
 from candlewick.sinks.files import write_table
+from candlewick.sources.capture import read_capture
 
 # 2026-03-10T00:00:00Z, where replays start by default.
 REPLAY_START_MS = 1773100800000
@@ -82,14 +83,17 @@ def late_trade_drops(spark: SparkSession, tables_dir: str, trigger_ms: int = 600
     return late_drop_summary(marked)
 
 
-def replay_capture_kafka(spark: SparkSession, tables_dir: str,
+def replay_capture_kafka(spark: SparkSession, capture_path: str,
                          publish: Callable[[DataFrame], None] | None = None,
                          start_ms: int = REPLAY_START_MS, speed: float = 2.0, out: str | None = None,
                          topic: str = "trades-raw") -> DataFrame:
-    """Replay the capture onto the trade topic: retimed, keyed by symbol, all seven fields
-    in the JSON value. ``publish`` receives the (key, value) records; by default
-    they go to a topic outbox in storage. Returns the records decoded back."""
-    records = encode_records(retime_trades(spark, tables_dir, start_ms, speed), fields=CAPTURED_COLUMNS)
+    """Replay a JSON Lines capture onto the trade topic: retimed, keyed by symbol, all
+    seven fields in the JSON value. ``publish`` receives the (key, value) records;
+    by default they go to a topic outbox in storage. Returns the records decoded back."""
+    start(spark)
+    trades = read_capture(spark, capture_path, CAPTURED_TRADE)
+    retimed = retime(trades, arrival_order(), start_ms, speed, MAX_GAP_MS, shuffle_width(spark))
+    records = encode_records(retimed.select(*CAPTURED_COLUMNS), fields=CAPTURED_COLUMNS)
     if publish is None:
         path = f"{out_dir(spark, out, 'replay_capture_kafka')}/outbox"
         write_outbox(records, path, topic)
@@ -99,27 +103,29 @@ def replay_capture_kafka(spark: SparkSession, tables_dir: str,
     return decode_payload(records, "value", CAPTURED_TRADE).select(*CAPTURED_COLUMNS)
 
 
-def replay_rows(spark: SparkSession, tables_dir: str, start_ms: int = REPLAY_START_MS,
-                speed: float = 20.0, batch_size: int = 500) -> DataFrame:
-    """Retimed capture rows with their 1-based ``position`` in arrival order and the
-    number of the put batch of ``batch_size`` records they belong to."""
-    rows = retime(_trades(spark, tables_dir), arrival_order(), start_ms, speed, MAX_GAP_MS,
-                  shuffle_width(spark), position="position")
+def replay_rows(trades: DataFrame, start_ms: int = REPLAY_START_MS, speed: float = 20.0,
+                batch_size: int = 500) -> DataFrame:
+    """Retimed trades with their 1-based ``position`` in arrival order and the number
+    of the put batch of ``batch_size`` records they belong to."""
+    rows = retime(trades.select(*CAPTURED_COLUMNS), arrival_order(), start_ms, speed, MAX_GAP_MS,
+                  shuffle_width(trades.sparkSession), position="position")
     return with_batch_numbers(rows, size=batch_size)
 
 
-def replay_capture_kinesis(spark: SparkSession, tables_dir: str,
+def replay_capture_kinesis(spark: SparkSession, capture_path: str,
                            client_factory: Callable[[], Any] | None = None, stream: str = "trades-replay",
                            start_ms: int = REPLAY_START_MS, speed: float = 20.0,
                            batch_size: int = 500, out: str | None = None) -> DataFrame:
-    """Replay the capture onto a record stream at ``speed`` in put batches of ``batch_size``.
+    """Replay a JSON Lines capture onto a record stream at ``speed`` in put batches of
+    ``batch_size``.
 
     The batches are put in arrival order, one client per task (``client_factory``;
     a dry-run client that accepts everything when none is given), and the
     accepted and failed records of every batch are written as a table under
     ``out``. Returns the retimed rows with their batch number.
     """
-    rows = replay_rows(spark, tables_dir, start_ms, speed, batch_size)
+    start(spark)
+    rows = replay_rows(read_capture(spark, capture_path, CAPTURED_TRADE), start_ms, speed, batch_size)
     counts = replay_put_counts(rows, client_factory, stream)
     write_table(counts, f"{out_dir(spark, out, 'replay_capture_kinesis')}/put_counts")
     return rows.select(*CAPTURED_COLUMNS, "batch_no")

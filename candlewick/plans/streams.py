@@ -73,7 +73,7 @@ def current_serving(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_bars_kafka(spark: SparkSession, tables_dir: str, out: str | None = None,
-                      console: bool = False) -> DataFrame:
+                      console: bool = True) -> DataFrame:
     """Stream the trade topic into bars: archived when final and upserted into the
     serving table as they change (optionally printed). Returns the final serving table."""
     start(spark)

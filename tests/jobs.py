@@ -1,8 +1,17 @@
 """The jobs whose result a DuckDB SQL statement gives, with that statement."""
 
+from candlewick.session import job_dir
+from candlewick.sinks.files import write_capture
 from candlewick.plans import (bars, bars_sql, feed, feed_sql, profile, profile_sql, replay, replay_sql, serving,
                               serving_sql, streams, streams_sql)
 
+def capture_file(spark, tables_dir: str) -> str:
+    """Write the captured trade table as a JSON Lines capture for the replay jobs."""
+    path = f"{job_dir(spark, 'test_capture')}/capture"
+    write_capture(spark.read.parquet(f"{tables_dir}/captured_trades.parquet"), path)
+    return path
+
+
 WITH_SQL = {
     "ohlcv_1m": (bars.ohlcv_1m, bars_sql.OHLCV_1M_SQL),
     "ohlcv_1h": (bars.ohlcv_1h, bars_sql.OHLCV_1H_SQL),
@@ -57,8 +66,10 @@ WITH_SQL = {
     "retime_trades_fast": (replay.retime_trades_fast, replay_sql.RETIME_TRADES_FAST_SQL),
     "late_arrivals": (replay.late_arrivals, replay_sql.LATE_ARRIVALS_SQL),
     "late_trade_drops": (replay.late_trade_drops, replay_sql.LATE_TRADE_DROPS_SQL),
-    "replay_capture_kafka": (replay.replay_capture_kafka, replay_sql.REPLAY_CAPTURE_KAFKA_SQL),
-    "replay_capture_kinesis": (replay.replay_capture_kinesis, replay_sql.REPLAY_CAPTURE_KINESIS_SQL),
+    "replay_capture_kafka": (lambda s, d: replay.replay_capture_kafka(s, capture_file(s, d)),
+                             replay_sql.REPLAY_CAPTURE_KAFKA_SQL),
+    "replay_capture_kinesis": (lambda s, d: replay.replay_capture_kinesis(s, capture_file(s, d)),
+                               replay_sql.REPLAY_CAPTURE_KINESIS_SQL),
     "stream_bars_kafka": (streams.stream_bars_kafka, streams_sql.STREAM_BARS_KAFKA_SQL),
     "stream_bars_kinesis": (streams.stream_bars_kinesis, streams_sql.STREAM_BARS_KINESIS_SQL),
     "stream_bar_archive": (streams.stream_bar_archive, streams_sql.STREAM_BAR_ARCHIVE_SQL),
