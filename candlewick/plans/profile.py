@@ -59,9 +59,14 @@ def null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.null_counts(_trades(spark, tables_dir))
 
 
+# Spark's merged quantile sketch can miss by about twice its nominal error, so the
+# sketch runs ten times finer than the 1% rank error the approximate fences promise.
+FENCE_SKETCH_ERROR = 0.001
+
+
 def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate quartiles (1% rank error, as the profiler reports them) and fences."""
-    return q.iqr_fences(_trades(spark, tables_dir), rel_error=0.01)
+    """Approximate quartiles, each within 1% of the symbol's prices in rank, and fences."""
+    return q.iqr_fences(_trades(spark, tables_dir), rel_error=FENCE_SKETCH_ERROR)
 
 
 def iqr_fences_exact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,3 +93,18 @@ def test_fixed_text_rounds_the_exact_binary_value(spark):
         for v, t in zip(values, got):
             q = Decimal(v).copy_abs().quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
             assert t == ("-" if v < 0 else "") + str(q), (v, places, t)
+
+
+def test_approximate_fences_stay_within_one_percent_of_rank(spark, data_root):
+    from candlewick.plans.profile import iqr_fences
+    tables = f"{data_root}/sf0.01"
+    approx = {r.symbol: (r.q1, r.median, r.q3) for r in iqr_fences(spark, tables).collect()}
+    prices = (spark.read.parquet(f"{tables}/captured_trades.parquet").where("price is not null")
+              .groupBy("symbol").agg(F.sort_array(F.collect_list("price")).alias("v")).collect())
+    for r in prices:
+        v, n = r.v, len(r.v)
+        for p, q in zip((0.25, 0.5, 0.75), approx[r.symbol]):
+            target = math.ceil(Decimal(str(p)) * n)
+            first, last = v.index(q) + 1, n - v[::-1].index(q)
+            miss = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
+            assert miss <= 0.01 * n, (r.symbol, p, miss, n)
