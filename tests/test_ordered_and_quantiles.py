@@ -1,4 +1,5 @@
 import math
+import pytest
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -108,3 +109,18 @@ def test_approximate_fences_stay_within_one_percent_of_rank(spark, data_root):
             first, last = v.index(q) + 1, n - v[::-1].index(q)
             miss = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
             assert miss <= 0.01 * n, (r.symbol, p, miss, n)
+
+
+def test_approximate_lag_percentiles_stay_within_bound(spark, data_root):
+    from candlewick.plans.profile import lag_stats
+    tables = f"{data_root}/sf0.01"
+    got = lag_stats(spark, tables).first()
+    lags = sorted(r.l for r in spark.read.parquet(f"{tables}/captured_trades.parquet")
+                  .select((F.col("capture_time") - F.col("trade_time")).alias("l")).where("l is not null").collect())
+    n = len(lags)
+    assert got.avg_lag == pytest.approx(sum(lags) / n)
+    for p, q in zip((0.5, 0.95, 0.99), (got.p50, got.p95, got.p99)):
+        target = math.ceil(Decimal(str(p)) * n)
+        first, last = lags.index(q) + 1, n - lags[::-1].index(q)
+        miss = 0 if first <= target <= last else min(abs(first - target), abs(last - target))
+        assert miss <= 0.0001 * n
