@@ -1,9 +1,9 @@
 import math
-import pytest
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import fixed_text
