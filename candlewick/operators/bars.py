@@ -31,17 +31,33 @@ def trade_order_key(time_col: str = "trade_time", id_col: str = "trade_id") -> C
             + F.coalesce(shifted_id, F.lit(0).cast(dec)))
 
 
+# Decimal used for exact sums: each double enters as its shortest decimal text.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
 def bar_measures(price: str = "price", quantity: str = "quantity",
-                 time_col: str = "trade_time", id_col: str = "trade_id") -> list[Column]:
+                 time_col: str = "trade_time", id_col: str = "trade_id",
+                 exact_sums: bool = False) -> list[Column]:
     """Aggregate expressions of one bar.
 
     open/close are the prices of the first/last trade that has a price, by
     (trade_time, trade_id); trade_count counts every row; vwap is
     sum(price * quantity) / sum(quantity), null when the volume is 0 or null.
+    Double sums depend on the order partial sums meet; with ``exact_sums`` the
+    volume and the price-quantity sum accumulate as decimals, so every
+    partitioning gives the same bits (the mean price too), at some cost in speed.
     """
     p, q = F.col(price), F.col(quantity)
     key = F.when(p.isNotNull(), trade_order_key(time_col, id_col))
-    volume = F.sum(q)
+    if exact_sums:
+        dq = q.cast(EXACT_SUM_TYPE)
+        volume = F.sum(dq).cast("double")
+        notional = F.sum((p * q).cast(EXACT_SUM_TYPE)).cast("double")
+        mean = F.avg(p.cast(EXACT_SUM_TYPE)).cast("double")
+    else:
+        volume = F.sum(q)
+        notional = F.sum(p * q)
+        mean = F.avg(p)
     return [
         F.min_by(p, key).alias("open"),
         F.max(p).alias("high"),
@@ -49,8 +65,8 @@ def bar_measures(price: str = "price", quantity: str = "quantity",
         F.max_by(p, key).alias("close"),
         volume.alias("volume"),
         F.count(F.lit(1)).alias("trade_count"),
-        F.when(volume != F.lit(0.0), F.try_divide(F.sum(p * q), volume)).alias("vwap"),
-        F.avg(p).alias("avg_price"),
+        F.when(volume != F.lit(0.0), F.try_divide(notional, volume)).alias("vwap"),
+        mean.alias("avg_price"),
     ]
 
 
@@ -89,12 +105,13 @@ def width_ms(width: str) -> int:
 
 
 def ohlcv_bars(trades: DataFrame, width: str = "1 minute", watermark: str | None = None,
-               symbol: str = "symbol", time_col: str = "trade_time") -> DataFrame:
+               symbol: str = "symbol", time_col: str = "trade_time", exact_sums: bool = False) -> DataFrame:
     """Bars per symbol and window ``[window_start, window_end)``; empty windows give no row.
 
     Rows without a trade time are ignored; repeated trades count. With
     ``watermark`` (streams), state for a window is dropped once the watermark
-    passes its end and later rows for it are discarded.
+    passes its end and later rows for it are discarded. ``exact_sums`` makes the
+    volume and VWAP independent of partitioning (see ``bar_measures``).
 
     In batch the window is an epoch-aligned long key. Rows without a time fall
     in one null group that is dropped after aggregation by a condition on an
@@ -109,7 +126,7 @@ def ohlcv_bars(trades: DataFrame, width: str = "1 minute", watermark: str | None
     start = t - F.pmod(t, F.lit(w))
     return (trades
             .groupBy(F.col(symbol).alias("symbol"), start.alias("_start"))
-            .agg(*bar_measures(time_col=time_col), F.max(t).alias("_latest"))
+            .agg(*bar_measures(time_col=time_col, exact_sums=exact_sums), F.max(t).alias("_latest"))
             .where(F.col("_latest").isNotNull())
             .select("symbol",
                     F.timestamp_millis(F.col("_start")).alias("window_start"),

@@ -92,3 +92,11 @@ def test_dedupe_earliest_prefers_known_capture_time(spark):
                                 ("X", 3.0, 1.0, T0, False, 7, T0 + 3)], ten_trades(spark).schema)
     [r] = q.dedupe_earliest(df).collect()
     assert r.price == 3.0
+
+
+def test_exact_sums_do_not_depend_on_partitioning(spark, data_root):
+    trades = spark.read.parquet(f"{data_root}/sf0.01/captured_trades.parquet")
+    base = sorted(ohlcv_bars(trades.coalesce(1), exact_sums=True).collect())
+    assert sorted(ohlcv_bars(trades.repartition(13), exact_sums=True).collect()) == base
+    plain = {(r.symbol, r.window_start): r.volume for r in ohlcv_bars(trades).collect()}
+    assert all(r.volume == pytest.approx(plain[(r.symbol, r.window_start)]) for r in base)
