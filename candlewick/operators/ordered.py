@@ -94,7 +94,11 @@ def _local_scan(value: str, prev: bool, running_max: bool, speed: float | None,
 
 def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int, value: str, prev: bool = False,
              running_max: bool = False, speed: float | None = None, max_gap_ms: float | None = None) -> DataFrame:
-    """Range-partition, sort each range, scan it, and write the result once."""
+    """Range-partition, sort each range, scan it, and write the result once.
+
+    The scan carries values as float64, exact for integers up to 2^53 in size:
+    epoch milliseconds and their running sums stay far below it.
+    """
     value_type = df.schema[value].dataType
     local_type = LongType() if isinstance(value_type, IntegralType) else DoubleType()
     fields = list(df.schema.fields) + [StructField(PART, LongType()), StructField("_rn", LongType())]

@@ -74,8 +74,9 @@ def current_serving(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_bars_kafka(spark: SparkSession, tables_dir: str, out: str | None = None,
                       console: bool = True) -> DataFrame:
-    """Stream the trade topic into bars: archived when final and upserted into the
-    serving table as they change (optionally printed). Returns the final serving table."""
+    """Stream the trade topic into bars: archived when final, upserted into the serving
+    table as they change and, with ``console``, printed as they change. Returns the
+    final serving table."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_bars_kafka"))
     run_envelope_pipeline(spark, *_table_files(tables_dir, KAFKA), paths, console=console)
