@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,18 +86,19 @@ def start_upsert(bars: DataFrame, serving_path: str, checkpoint: str, trigger: T
     (symbol, window_start), whole item, last write wins.
 
     With ``unrounded_path``, the same changed bars are also kept unrounded in a
-    table of the same layout; the batch is cached once for both writes.
+    table of the same layout; the serving items are then made from that written
+    batch, so the micro-batch is computed once without caching it.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if unrounded_path is None:
             upsert_batch(to_serving_items(batch), serving_path, batch_id)
             return
-        batch.persist()
+        write_versioned(batch, unrounded_path, batch_id)
         try:
-            upsert_batch(to_serving_items(batch), serving_path, batch_id)
-            write_versioned(batch, unrounded_path, batch_id)
-        finally:
-            batch.unpersist()
+            written = batch.sparkSession.read.parquet(f"{unrounded_path}/batch_id={batch_id}")
+        except AnalysisException:
+            return  # an empty batch writes no folder and has nothing to upsert
+        upsert_batch(to_serving_items(written), serving_path, batch_id)
 
     writer = (bars.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger.kwargs()))

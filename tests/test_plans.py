@@ -7,9 +7,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_bars_are_one_hash_aggregation_without_python(spark, data_root):
+def test_bars_are_one_aggregation_with_map_side_partials_and_no_python(spark, data_root):
     plan = _plan(bars.ohlcv_1m(spark, f"{data_root}/sf0.001"))
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert "partial_min_by" in plan and "partial_sum" in plan
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "ReadSchema: struct<symbol:string,price:double,quantity:double,trade_time:bigint,trade_id:bigint>" in plan
