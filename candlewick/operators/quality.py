@@ -219,23 +219,29 @@ def profile(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int =
 
     records, symbols, span_sec, duplicates, duplicate_pct, null_columns,
     outliers (exact fences), lag_avg and exact lag percentiles, and the score.
-    Four scans of the input, each a distributed aggregate.
+    Four scans of the input, each a distributed aggregate. A capture without a
+    ``capture_time`` column has no lag: those figures are null.
     """
     fences = iqr_fences(trades, rel_error=None, num_parts=num_parts)
-    flagged = with_lag(flag_outliers(trades, fences))
+    has_lag = "capture_time" in trades.columns
+    flagged = flag_outliers(trades, fences)
+    lag_avg = F.avg(F.col("capture_time") - F.col("trade_time")) if has_lag else F.lit(None).cast("double")
     scan = flagged.agg(
         F.count(F.lit(1)).alias("records"),
         F.min("trade_time").alias("_earliest"),
         F.max("trade_time").alias("_latest"),
         F.count_if(F.col("is_outlier")).alias("outliers"),
-        F.avg("lag_ms").alias("lag_avg"),
+        lag_avg.alias("lag_avg"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in trades.columns])
     null_columns = sum((F.when(F.col(f"_null_{c}") > 0, F.lit(1)).otherwise(F.lit(0)) for c in trades.columns),
                        F.lit(0))
     keyed = key_copies(trades, keys).agg(F.count(F.lit(1)).alias("_unique"),
                                          F.count_distinct(F.struct("symbol")).alias("symbols"))
-    lag_q = exact_quantiles(with_lag(trades), "lag_ms", LAG_PROBS, ("lag_p50", "lag_p95", "lag_p99"),
-                            num_parts=num_parts)
+    lag_names = ("lag_p50", "lag_p95", "lag_p99")
+    if has_lag:
+        lag_q = exact_quantiles(with_lag(trades), "lag_ms", LAG_PROBS, lag_names, num_parts=num_parts)
+    else:
+        lag_q = trades.agg(*[F.lit(None).cast("bigint").alias(n) for n in lag_names])
     rec = F.col("records")
     dup = rec - F.col("_unique")
     return (one_row_join(scan, keyed, lag_q)

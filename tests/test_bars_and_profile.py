@@ -100,3 +100,10 @@ def test_exact_sums_do_not_depend_on_partitioning(spark, data_root):
     assert sorted(ohlcv_bars(trades.repartition(13), exact_sums=True).collect()) == base
     plain = {(r.symbol, r.window_start): r.volume for r in ohlcv_bars(trades).collect()}
     assert all(r.volume == pytest.approx(plain[(r.symbol, r.window_start)]) for r in base)
+
+
+def test_profile_without_capture_time_has_no_lag(spark):
+    prof = q.profile(ten_trades(spark).drop("capture_time")).first()
+    assert (prof.records, prof.duplicates, prof.outliers) == (10, 1, 1)
+    assert (prof.lag_avg, prof.lag_p50, prof.lag_p99) == (None, None, None)
+    assert prof.score == pytest.approx(94.0)
