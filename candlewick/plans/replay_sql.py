@@ -46,3 +46,8 @@ SELECT count(DISTINCT r.micro_batch) AS micro_batches, count(r.trade_time) AS tr
        count(*) FILTER (WHERE r.trade_time IS NOT NULL
                           AND r.trade_time - (((r.trade_time % 60000) + 60000) % 60000) + 60000 <= b.wm) AS dropped
 FROM r LEFT JOIN b USING (micro_batch)"""
+
+# Records per put batch of 500 in arrival order; a dry run accepts every record.
+REPLAY_PUT_COUNTS_SQL = f"""
+SELECT batch_no, count(*) AS records, count(*) AS accepted, CAST(0 AS BIGINT) AS failed
+FROM ({retime_sql(20.0, with_batches=True)}) GROUP BY batch_no"""
