@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import ohlcv_bars, with_bar_date
 from candlewick.operators.codec import decode_payload
+from candlewick.operators.ordered import with_previous
 from candlewick.operators.quality import dedupe_earliest
 from candlewick.operators.serving import to_serving_items
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, table
 from candlewick.schemas import BAR_COLUMNS, CAPTURED_COLUMNS
+from candlewick.session import shuffle_width
 from candlewick.sinks.files import write_archive
 
 _BAR_INPUT = ["symbol", "price", "quantity", "trade_time", "trade_id"]
@@ -75,3 +77,34 @@ def symbol_minute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("active_minutes"),
                  (F.max("_minute") - F.min("_minute") + F.lit(1)).alias("span_minutes"))
             .withColumn("coverage", F.col("active_minutes") / F.col("span_minutes")))
+
+
+def symbol_minute_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: the longest run of minutes without a trade inside its traded span
+    (the earliest such run on ties), the minute it starts, and how many runs there are;
+    0 and null for a symbol without gaps.
+
+    Traded minutes are ordered by (symbol, minute) with the range-partitioned scan,
+    so a symbol with very many minutes spreads over several tasks. A symbol's first
+    minute is known from the per-symbol minimum, a table with one row per symbol.
+    """
+    t = F.col("trade_time")
+    minutes = (table(spark, tables_dir, CAPTURED).where(t.isNotNull())
+               .select("symbol", F.floor(t / F.lit(60000)).cast("bigint").alias("minute")).distinct())
+    first = minutes.groupBy("symbol").agg(F.min("minute").alias("_first"))
+    order = [F.col("symbol").asc_nulls_first(), F.col("minute").asc()]
+    scanned = with_previous(minutes, order, "minute", "_prev", shuffle_width(spark))
+    gaps = (scanned.join(first.withColumnRenamed("symbol", "_sym"),
+                         scanned["symbol"].eqNullSafe(F.col("_sym")))
+            .where(F.col("minute") > F.col("_first"))
+            .withColumn("_gap", F.col("minute") - F.col("_prev") - F.lit(1))
+            .where(F.col("_gap") > 0))
+    longest = F.max_by(F.col("_prev"), F.struct(F.col("_gap"), -F.col("_prev")))
+    per_symbol = gaps.groupBy("symbol").agg(F.max("_gap").alias("longest_gap_minutes"),
+                                            longest.alias("_before"), F.count(F.lit(1)).alias("gaps"))
+    return (first.join(per_symbol.withColumnRenamed("symbol", "_sym"),
+                       first["symbol"].eqNullSafe(F.col("_sym")), "left")
+            .select("symbol",
+                    F.coalesce(F.col("longest_gap_minutes"), F.lit(0)).cast("bigint").alias("longest_gap_minutes"),
+                    F.timestamp_millis((F.col("_before") + F.lit(1)) * F.lit(60000)).alias("gap_start"),
+                    F.coalesce(F.col("gaps"), F.lit(0)).cast("bigint").alias("gaps")))

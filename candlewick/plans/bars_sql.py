@@ -32,3 +32,17 @@ SELECT symbol, count(DISTINCT m) AS active_minutes, max(m) - min(m) + 1 AS span_
        count(DISTINCT m) / (max(m) - min(m) + 1) AS coverage
 FROM (SELECT symbol, floor(trade_time / 60000) AS m FROM captured_trades WHERE trade_time IS NOT NULL)
 GROUP BY symbol"""
+
+# Per symbol: the longest run of untraded minutes inside its span (earliest on ties),
+# its first minute, and the number of such runs.
+SYMBOL_MINUTE_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT symbol, CAST(floor(trade_time / 60000) AS BIGINT) AS minute
+           FROM captured_trades WHERE trade_time IS NOT NULL),
+     g AS (SELECT symbol, minute, lag(minute) OVER (PARTITION BY symbol ORDER BY minute) AS prev FROM m),
+     d AS (SELECT symbol, prev, minute - prev - 1 AS gap FROM g WHERE prev IS NOT NULL AND minute - prev - 1 > 0),
+     s AS (SELECT symbol, max(gap) AS longest, count(*) AS gaps FROM d GROUP BY symbol),
+     f AS (SELECT d.symbol, min(d.prev) AS prev FROM d JOIN s ON d.symbol = s.symbol AND d.gap = s.longest
+           GROUP BY d.symbol)
+SELECT a.symbol, coalesce(s.longest, 0) AS longest_gap_minutes,
+       make_timestamp((f.prev + 1) * 60000 * 1000) AS gap_start, coalesce(s.gaps, 0) AS gaps
+FROM (SELECT DISTINCT symbol FROM m) a LEFT JOIN s ON a.symbol = s.symbol LEFT JOIN f ON a.symbol = f.symbol"""

@@ -21,6 +21,7 @@ WITH_SQL = {
     "archive_bars_by_date": (bars.archive_bars_by_date, bars_sql.ARCHIVE_BARS_BY_DATE_SQL),
     "archive_latest_day": (bars.archive_latest_day, bars_sql.ARCHIVE_LATEST_DAY_SQL),
     "symbol_minute_coverage": (bars.symbol_minute_coverage, bars_sql.SYMBOL_MINUTE_COVERAGE_SQL),
+    "symbol_minute_gaps": (bars.symbol_minute_gaps, bars_sql.SYMBOL_MINUTE_GAPS_SQL),
     "match_messages": (feed.match_messages, feed_sql.MATCH_MESSAGES_SQL),
     "control_messages": (feed.control_messages, feed_sql.CONTROL_MESSAGES_SQL),
     "listed_product_matches": (feed.listed_product_matches, feed_sql.LISTED_PRODUCT_MATCHES_SQL),
