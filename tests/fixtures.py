@@ -5,7 +5,7 @@ from candlewick.schemas import CAPTURED_TRADE
 # 2026-05-06 14:30:00 UTC; offsets below are milliseconds from it.
 T0 = 1778077800000
 
-# Ten trades in arrival order: an out-of-order open, a time tie closed by the
+# Ten trades made up for the tests, in arrival order: an out-of-order open, a time tie closed by the
 # higher id, window edges, an exact repeat, an outlier, zero volume, an id
 # shared across symbols, a null field and a negative lag.
 TEN_TRADES = [

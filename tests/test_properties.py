@@ -9,6 +9,7 @@ from candlewick.schemas import CAPTURED_TRADE
 
 T0 = 1778077800000
 
+# Made-up trades: few symbols and times, so bars collect several trades and ties.
 trade = st.tuples(
     st.sampled_from(["A", "B", "C"]),
     st.one_of(st.none(), st.integers(1, 500).map(float)),

@@ -13,7 +13,7 @@ from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batche
 
 T0 = 1778077800000  # a minute boundary
 
-# Micro-batches of (seconds after T0, trade id); None is a trade without a time.
+# Made-up micro-batches of (seconds after T0, trade id); None is a trade without a time.
 BATCHES = [[(10, 1), (50, 2), (50, 2)], [(95, 3)], [(20, 4)], [(25, 5), (61, 6), (None, 7)], [(200, 8)]]
 
 ENVELOPE = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
