@@ -132,3 +132,17 @@ def test_batch_model_of_late_drops_matches_the_stream(spark, scratch):
     model = late_drop_summary(trigger_late_marks(records, F.unix_millis(F.col("timestamp")))).first()
     assert (streamed.trades, streamed.dropped) == (model.trades, model.dropped) == (8, 1)
     assert model.micro_batches == len(BATCHES)
+
+
+def test_progress_counters_account_for_every_record(spark, scratch):
+    from candlewick.plans.streams import run_envelope_pipeline
+    from candlewick.streaming.progress import progress_table
+    folder = f"{scratch}/in"
+    _write_batches(folder, BATCHES)
+    queries = run_envelope_pipeline(spark, folder, None, PipelinePaths.under(f"{scratch}/out"), files_per_trigger=1)
+    rows = progress_table(spark, queries).collect()
+    records = sum(len(b) for b in BATCHES)
+    for name in ("bar_archive", "bar_serving"):
+        mine = [r for r in rows if r.query == name]
+        assert sum(r.input_rows for r in mine) == records
+        assert sum(r.without_time or 0 for r in mine) == 1
