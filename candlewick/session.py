@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_scopes = threading.local()
+
 
 def build_session(master: str | None = None, app_name: str = "candlewick",
                   shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
@@ -60,7 +64,35 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
-    return f"{shared_dir(spark)}/candlewick/{job}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/candlewick/{job}-{uuid.uuid4().hex}"
+    for scope in getattr(_scopes, "stack", []):
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_folders(spark: SparkSession):
+    """Remove, on exit, the job folders created inside the block by this thread.
+
+    Jobs write intermediate tables (scans, ranked counts, captures) to fresh
+    folders under the shared folder; results read from them must be written or
+    collected inside the block. Only folders made in the block are removed,
+    never a path that came from an argument or a setting.
+    """
+    made: list[str] = []
+    stack = getattr(_scopes, "stack", None)
+    if stack is None:
+        stack = _scopes.stack = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
 
 
 def shuffle_width(spark: SparkSession) -> int:

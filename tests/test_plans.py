@@ -55,3 +55,15 @@ def test_hot_symbol_spreads_over_ranges(spark):
 def test_newest_archive_day_prunes_other_days(spark, data_root, scratch):
     plan = _plan(bars.archive_latest_day(spark, f"{data_root}/sf0.001", f"{scratch}/archive"))
     assert "PartitionFilters: [isnotnull(bar_date" in plan and "(bar_date#" in plan
+
+
+def test_scratch_folders_are_removed_after_the_block(spark, data_root):
+    import os
+
+    from candlewick.plans.replay import trade_gaps
+    from candlewick.session import scratch_folders
+    with scratch_folders(spark) as made:
+        rows = trade_gaps(spark, f"{data_root}/sf0.001").count()
+        local = [p.replace("file:", "", 1) for p in made]
+        assert made and all(os.path.isdir(p) for p in local)
+    assert rows > 0 and not any(os.path.exists(p) for p in local)
