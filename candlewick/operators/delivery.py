@@ -11,7 +11,7 @@ from candlewick.operators.quantiles import exact_quantiles
 PROBS = (0.5, 0.95, 0.99)
 
 
-def delivery_lag(df: DataFrame, arrived_ms: Column, sent_ms: Column, num_parts: int = 8) -> DataFrame:
+def delivery_lag(df: DataFrame, arrived_ms: Column, sent_ms: Column, num_parts: int | None = None) -> DataFrame:
     """One row over rows where both times are set: records, mean lag, exact p50/p95/p99
     (the ceil(p * n)-th smallest lag) and the greatest lag. No rows: 0 and nulls."""
     lags = df.select((arrived_ms - sent_ms).alias("lag_ms")).where(F.col("lag_ms").isNotNull())

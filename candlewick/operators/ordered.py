@@ -30,13 +30,20 @@ from candlewick.session import job_dir
 PART = "_range"
 
 
-def range_parts(df: DataFrame, order: Sequence[Column], num_parts: int) -> DataFrame:
+def range_parts(df: DataFrame, order: Sequence[Column], num_parts: int | None = None) -> DataFrame:
     """Range-partition ``df`` on ``order`` and tag each row with its range index.
 
     Equal keys always fall in the same range, so rows tied on the whole order
     key are never split across ranges.
     """
-    return df.repartitionByRange(num_parts, *order).withColumn(PART, F.spark_partition_id())
+    return _by_range(df, order, num_parts).withColumn(PART, F.spark_partition_id())
+
+
+def _by_range(df: DataFrame, order: Sequence[Column], num_parts: int | None) -> DataFrame:
+    """Range-partition on ``order``. Without ``num_parts`` Spark uses its shuffle
+    partition count and AQE may merge neighbouring ranges to a sensible size, which
+    keeps them contiguous and in order."""
+    return df.repartitionByRange(num_parts, *order) if num_parts else df.repartitionByRange(*order)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -92,7 +99,7 @@ def _local_scan(value: str, prev: bool, running_max: bool, speed: float | None,
     return scan
 
 
-def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int, value: str, prev: bool = False,
+def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int | None, value: str, prev: bool = False,
              running_max: bool = False, speed: float | None = None, max_gap_ms: float | None = None) -> DataFrame:
     """Range-partition, sort each range, scan it, and write the result once.
 
@@ -108,7 +115,7 @@ def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int, value: str,
         fields.append(StructField("_max_local", DoubleType()))
     if speed is not None:
         fields.append(StructField("_cum", DoubleType()))
-    ranged = (df.repartitionByRange(num_parts, *order).sortWithinPartitions(*order)
+    ranged = (_by_range(df, order, num_parts).sortWithinPartitions(*order)
               .withColumn(PART, F.spark_partition_id().cast("bigint")))
     scanned = ranged.mapInPandas(_local_scan(value, prev, running_max, speed, max_gap_ms), StructType(fields))
     typed = scanned
@@ -121,7 +128,7 @@ def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int, value: str,
 
 
 def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str,
-                  num_parts: int) -> DataFrame:
+                  num_parts: int | None = None) -> DataFrame:
     """Add ``out``: ``value`` of the previous row in ``order``, null for the first row."""
     rows = _scanned(df, order, num_parts, value, prev=True)
     last = rows.groupBy(PART).agg(F.max_by(value, "_rn").alias("_last"))
@@ -132,7 +139,7 @@ def with_previous(df: DataFrame, order: Sequence[Column], value: str, out: str,
 
 
 def with_previous_max(df: DataFrame, order: Sequence[Column], value: str, out: str,
-                      num_parts: int) -> DataFrame:
+                      num_parts: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value`` among rows strictly earlier in ``order``."""
     rows = _scanned(df, order, num_parts, value, running_max=True)
     per_range = rows.groupBy(PART).agg(F.max(value).alias("_range_max"))
@@ -145,7 +152,7 @@ def with_previous_max(df: DataFrame, order: Sequence[Column], value: str, out: s
 
 
 def retime(df: DataFrame, order: Sequence[Column], start_ms: int, speed: float,
-           max_gap_ms: float, num_parts: int, time_col: str = "trade_time",
+           max_gap_ms: float, num_parts: int | None = None, time_col: str = "trade_time",
            position: str | None = None) -> DataFrame:
     """Move a trade table to ``start_ms`` and divide its gaps by ``speed``.
 

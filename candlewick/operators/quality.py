@@ -116,7 +116,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def iqr_fences(trades: DataFrame, k: float = 1.5, rel_error: float | None = 0.01,
-               num_parts: int = 8) -> DataFrame:
+               num_parts: int | None = None) -> DataFrame:
     """Per symbol with prices: quartiles, IQR and fences ``[q1 - k*IQR, q3 + k*IQR]``.
 
     ``rel_error`` gives approximate quartiles from a bounded sketch; ``None``
@@ -156,7 +156,7 @@ def with_lag(trades: DataFrame) -> DataFrame:
     return trades.withColumn("lag_ms", F.col("capture_time") - F.col("trade_time"))
 
 
-def lag_stats(trades: DataFrame, rel_error: float | None = 0.0001, num_parts: int = 8,
+def lag_stats(trades: DataFrame, rel_error: float | None = 0.0001, num_parts: int | None = None,
               lag: str = "lag_ms") -> DataFrame:
     """Mean lag and its 50th, 95th and 99th percentiles, exact when ``rel_error`` is None."""
     lagged = with_lag(trades) if lag not in trades.columns else trades
@@ -183,7 +183,7 @@ def _share(part: Column, total: Column) -> Column:
     return F.when(total > 0, part / total).otherwise(F.lit(1.0))
 
 
-def quality_score(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int = 8,
+def quality_score(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int | None = None,
                   measured: bool = False) -> DataFrame:
     """One row: total, unique keys, outliers against exact fences, the two rates and the score.
 
@@ -214,7 +214,7 @@ def quality_score(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts:
     return out.select("total", "unique", "outliers", "uniqueness", "outlier_free", "score")
 
 
-def profile(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int = 8) -> DataFrame:
+def profile(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int | None = None) -> DataFrame:
     """The whole profile in one row.
 
     records, symbols, span_sec, duplicates, duplicate_pct, null_columns,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candlewick.operators.ordered import PART, materialize
+from candlewick.operators.ordered import PART, _by_range, materialize
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def _running_counts(by: Sequence[str]):
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
-                    by: Sequence[str] = (), num_parts: int = 8) -> DataFrame:
+                    by: Sequence[str] = (), num_parts: int | None = None) -> DataFrame:
     """For each group and each p, the ceil(p * n)-th smallest of the group's n non-null values.
 
     Rows are first counted per distinct (group, value), which merges repeats on
@@ -70,7 +70,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt")))
     order = [F.col(c).asc_nulls_first() for c in by] + [F.col(value).asc()]
-    ranged = (counts.repartitionByRange(num_parts, *order).sortWithinPartitions(*order)
+    ranged = (_by_range(counts, order, num_parts).sortWithinPartitions(*order)
               .withColumn(PART, F.spark_partition_id().cast("bigint")))
     schema = StructType(list(ranged.schema.fields) + [StructField("_cum_local", LongType())])
     rows = materialize(ranged.mapInPandas(_running_counts(by), schema), "quantile_ranks")

@@ -12,7 +12,6 @@ from candlewick.operators.quality import dedupe_earliest
 from candlewick.operators.serving import to_serving_items
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, table
 from candlewick.schemas import BAR_COLUMNS, CAPTURED_COLUMNS
-from candlewick.session import shuffle_width
 from candlewick.sinks.files import write_archive
 
 _BAR_INPUT = ["symbol", "price", "quantity", "trade_time", "trade_id"]
@@ -93,7 +92,7 @@ def symbol_minute_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
                .select("symbol", F.floor(t / F.lit(60000)).cast("bigint").alias("minute")).distinct())
     first = minutes.groupBy("symbol").agg(F.min("minute").alias("_first"))
     order = [F.col("symbol").asc_nulls_first(), F.col("minute").asc()]
-    scanned = with_previous(minutes, order, "minute", "_prev", shuffle_width(spark))
+    scanned = with_previous(minutes, order, "minute", "_prev")
     gaps = (scanned.join(first.withColumnRenamed("symbol", "_sym"),
                          scanned["symbol"].eqNullSafe(F.col("_sym")))
             .where(F.col("minute") > F.col("_first"))

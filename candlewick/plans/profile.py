@@ -12,7 +12,6 @@ from candlewick.operators.delivery import delivery_lag, per_minute
 from candlewick.operators.ordered import materialize
 from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, table
 from candlewick.schemas import CAPTURED_COLUMNS, TRADE
-from candlewick.session import shuffle_width
 from candlewick.sinks.files import write_table
 from candlewick.sources.capture import read_capture
 
@@ -71,20 +70,20 @@ def iqr_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iqr_fences_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles and fences per symbol."""
-    return q.iqr_fences(_trades(spark, tables_dir), rel_error=None, num_parts=shuffle_width(spark))
+    return q.iqr_fences(_trades(spark, tables_dir), rel_error=None)
 
 
 def outlier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades outside their symbol's exact fences, with the fences."""
     trades = _trades(spark, tables_dir)
-    fences = q.iqr_fences(trades, rel_error=None, num_parts=shuffle_width(spark))
+    fences = q.iqr_fences(trades, rel_error=None)
     return q.flag_outliers(trades, fences).where(F.col("is_outlier")).select(*CAPTURED_COLUMNS, "lo", "hi")
 
 
 def outlier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outliers per symbol against exact fences."""
     trades = _trades(spark, tables_dir)
-    return q.outlier_counts(trades, q.iqr_fences(trades, rel_error=None, num_parts=shuffle_width(spark)))
+    return q.outlier_counts(trades, q.iqr_fences(trades, rel_error=None))
 
 
 def trade_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,17 +98,17 @@ def lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lag_stats_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and exact percentiles of capture lag."""
-    return q.lag_stats(_trades(spark, tables_dir), rel_error=None, num_parts=shuffle_width(spark))
+    return q.lag_stats(_trades(spark, tables_dir), rel_error=None)
 
 
 def quality_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The capture's quality score with fixed completeness."""
-    return q.quality_score(_trades(spark, tables_dir), num_parts=shuffle_width(spark))
+    return q.quality_score(_trades(spark, tables_dir))
 
 
 def quality_score_measured(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score with measured completeness."""
-    return q.quality_score(_trades(spark, tables_dir), num_parts=shuffle_width(spark), measured=True)
+    return q.quality_score(_trades(spark, tables_dir), measured=True)
 
 
 def profile_capture_file(spark: SparkSession, capture_path: str, stats_path: str) -> DataFrame:
@@ -121,7 +120,7 @@ def profile_capture_file(spark: SparkSession, capture_path: str, stats_path: str
     """
     trades = materialize(read_capture(spark, capture_path), "capture_columns")
     write_table(q.symbol_stats(trades), stats_path)
-    return q.profile(trades, num_parts=shuffle_width(spark))
+    return q.profile(trades)
 
 
 def capture_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +132,7 @@ def kafka_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay from exchange trade time to broker timestamp, over every topic record."""
     env = table(spark, tables_dir, KAFKA)
     trades = decode_payload(env, "value", TRADE, keep=("timestamp",))
-    return delivery_lag(trades, F.unix_millis(F.col("timestamp")), F.col("trade_time"), shuffle_width(spark))
+    return delivery_lag(trades, F.unix_millis(F.col("timestamp")), F.col("trade_time"))
 
 
 def replay_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,5 +140,4 @@ def replay_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     env = table(spark, tables_dir, KINESIS)
     trades = decode_payload(env, "data", StructType([StructField("trade_time", LongType())]),
                             keep=("approximateArrivalTimestamp",))
-    return delivery_lag(trades, F.unix_millis(F.col("approximateArrivalTimestamp")), F.col("trade_time"),
-                        shuffle_width(spark))
+    return delivery_lag(trades, F.unix_millis(F.col("approximateArrivalTimestamp")), F.col("trade_time"))

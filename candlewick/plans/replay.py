@@ -14,7 +14,6 @@ from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, start, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
-from candlewick.session import shuffle_width
 from candlewick.sinks.brokers import AcceptAllClient, publish_batches, with_batch_numbers, write_outbox
 from candlewick.sinks.files import write_table
 from candlewick.sources.capture import read_capture
@@ -37,16 +36,15 @@ def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap from each captured trade to the previous one in arrival order, across symbols."""
-    prev = with_previous(_trades(spark, tables_dir), arrival_order(), "trade_time", "_prev",
-                         shuffle_width(spark))
+    prev = with_previous(_trades(spark, tables_dir), arrival_order(), "trade_time", "_prev")
     return prev.select(*CAPTURED_COLUMNS, (F.col("trade_time") - F.col("_prev")).alias("gap_ms"))
 
 
 def retime_trades(spark: SparkSession, tables_dir: str, start_ms: int = REPLAY_START_MS,
                   speed: float = 2.0) -> DataFrame:
     """Retime the capture for a replay at ``speed``: new start, gaps divided, long gaps skipped."""
-    return retime(_trades(spark, tables_dir), arrival_order(), start_ms, speed, MAX_GAP_MS,
-                  shuffle_width(spark)).select(*CAPTURED_COLUMNS)
+    return retime(_trades(spark, tables_dir), arrival_order(), start_ms, speed, MAX_GAP_MS).select(
+        *CAPTURED_COLUMNS)
 
 
 def retime_trades_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str, watermark_ms: int = 3000
     records = decode_payload(table(spark, tables_dir, KAFKA), "value", TRADE,
                              keep=("timestamp", "partition", "offset"))
     order = [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
-    marked = with_previous_max(records, order, "trade_time", "_seen", shuffle_width(spark))
+    marked = with_previous_max(records, order, "trade_time", "_seen")
     late = (F.col("trade_time").isNotNull()
             & (window_end_ms(F.col("trade_time"), width_ms) <= F.col("_seen") - F.lit(watermark_ms)))
     return marked.where(late).select("partition", "offset", "symbol", "trade_id", "trade_time",
@@ -92,7 +90,7 @@ def replay_capture_kafka(spark: SparkSession, capture_path: str,
     by default they go to a topic outbox in storage. Returns the records decoded back."""
     start(spark)
     trades = read_capture(spark, capture_path, CAPTURED_TRADE)
-    retimed = retime(trades, arrival_order(), start_ms, speed, MAX_GAP_MS, shuffle_width(spark))
+    retimed = retime(trades, arrival_order(), start_ms, speed, MAX_GAP_MS)
     records = encode_records(retimed.select(*CAPTURED_COLUMNS), fields=CAPTURED_COLUMNS)
     if publish is None:
         path = f"{out_dir(spark, out, 'replay_capture_kafka')}/outbox"
@@ -108,7 +106,7 @@ def replay_rows(trades: DataFrame, start_ms: int = REPLAY_START_MS, speed: float
     """Retimed trades with their 1-based ``position`` in arrival order and the number
     of the put batch of ``batch_size`` records they belong to."""
     rows = retime(trades.select(*CAPTURED_COLUMNS), arrival_order(), start_ms, speed, MAX_GAP_MS,
-                  shuffle_width(trades.sparkSession), position="position")
+                  position="position")
     return with_batch_numbers(rows, size=batch_size)
 
 
