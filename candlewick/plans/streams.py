@@ -20,8 +20,9 @@ from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, start
 from candlewick.schemas import BAR, BAR_COLUMNS, CAPTURED_TRADE, SERVING_COLUMNS, SERVING_ITEM
 from candlewick.sources.brokers import stream_kafka_envelopes, stream_kinesis_envelopes
 from candlewick.sources.capture import stream_capture
-from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion,
-                                       start_archive, start_console, start_pipeline, stream_bars)
+from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, replay_state_partitions,
+                                       run_to_completion, start_archive, start_console, start_pipeline,
+                                       state_partitions, stream_bars)
 from candlewick.streaming.progress import progress_table
 
 WATERMARK = "30 seconds"
@@ -50,14 +51,15 @@ def run_envelope_pipeline(spark: SparkSession, folder: str, name_glob: str | Non
 
     With ``finish`` the run ends with an idle batch that moves the watermark to
     the input's end, archiving every bar it has closed; without, it stops like
-    a pause and a later run resumes exactly where this one stopped.
+    a pause and a later run resumes exactly where this one stopped. State
+    partitions are sized to the input files.
     """
     if kinesis:
         env, payload = stream_kinesis_envelopes(spark, folder, name_glob, files_per_trigger), "data"
     else:
         env, payload = stream_kafka_envelopes(spark, folder, name_glob, files_per_trigger), "value"
     bars = stream_bars(env, payload, WATERMARK, dedupe_keys=TRADE_KEY if dedupe else None)
-    with idle_batches(spark, finish):
+    with idle_batches(spark, finish), state_partitions(spark, replay_state_partitions(spark, folder, name_glob)):
         queries = start_pipeline(bars, paths, AVAILABLE_NOW, console=AVAILABLE_NOW if console else None,
                                  unrounded_path=unrounded_path)
         run_to_completion(queries)
@@ -127,7 +129,8 @@ def backfill_bars_from_capture(spark: SparkSession, capture_dir: str, out: str |
     root = out_dir(spark, out, "backfill")
     trades = stream_capture(spark, capture_dir, files_per_trigger, CAPTURED_TRADE, fmt, name_glob)
     bars = ohlcv_bars(trades, "1 minute", watermark=WATERMARK)
-    run_to_completion([start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)])
+    with state_partitions(spark, replay_state_partitions(spark, capture_dir, name_glob)):
+        run_to_completion([start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)])
     return _read_or_empty(spark, f"{root}/archive", BAR).select(*BAR_COLUMNS)
 
 
@@ -151,8 +154,9 @@ def stream_console_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     start(spark)
     folder, glob = _table_files(tables_dir, KAFKA)
     bars = stream_bars(stream_kafka_envelopes(spark, folder, glob), "value", WATERMARK)
-    q = start_console(bars, AVAILABLE_NOW, name="bar_console")
-    run_to_completion([q])
+    with state_partitions(spark, replay_state_partitions(spark, folder, glob)):
+        q = start_console(bars, AVAILABLE_NOW, name="bar_console")
+        run_to_completion([q])
     return progress_table(spark, [q])
 
 

@@ -176,6 +176,41 @@ def idle_batches(spark: SparkSession, enabled: bool):
         spark.conf.set(key, before)
 
 
+# Input bytes per state partition when a replay sizes its own state.
+BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
+
+def replay_state_partitions(spark: SparkSession, folder: str, name_glob: str | None = None) -> int:
+    """State partitions for replaying the files of ``folder``: one per 64 MB of
+    input, at least one, at most the session's shuffle partition count."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name_glob or '*'}")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    size = 0
+    for st in statuses:
+        size += st.getLen() if st.isFile() else st.getPath().getFileSystem(conf).getContentSummary(
+            st.getPath()).getLength()
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, -(-size // BYTES_PER_STATE_PARTITION)))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None):
+    """Start queries with ``count`` shuffle (state) partitions; a new checkpoint keeps
+    the count for good, a resumed one keeps what it recorded."""
+    if count is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_completion(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to drain their input; re-raise the first failure."""
     for q in queries:
