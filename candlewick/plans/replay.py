@@ -14,7 +14,7 @@ from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, start, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
-from candlewick.sinks.brokers import AcceptAllClient, publish_batches, with_batch_numbers, write_outbox
+from candlewick.sinks.brokers import dry_run_clients, publish_batches, with_batch_numbers, write_outbox
 from candlewick.sinks.files import write_table
 from candlewick.sources.capture import read_capture
 
@@ -135,4 +135,4 @@ def replay_put_counts(rows: DataFrame, client_factory: Callable[[], Any] | None
     records = encode_records(rows, fields=CAPTURED_COLUMNS, keep=("batch_no", "position", "symbol"))
     records = records.select("batch_no", "position", F.col("symbol").alias("partition_key"),
                              F.col("value").alias("data"))
-    return publish_batches(records, client_factory or AcceptAllClient, stream)
+    return publish_batches(records, client_factory or dry_run_clients(), stream)
