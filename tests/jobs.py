@@ -5,6 +5,7 @@ from candlewick.plans import (bars, bars_sql, feed, feed_sql, profile, profile_s
 from candlewick.session import job_dir
 from candlewick.sinks.files import write_capture
 
+
 def capture_file(spark, tables_dir: str) -> str:
     """Write the captured trade table as a JSON Lines capture for the replay jobs."""
     path = f"{job_dir(spark, 'test_capture')}/capture"
