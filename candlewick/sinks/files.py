@@ -24,7 +24,9 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def start_capture(trades: DataFrame, path: str, checkpoint: str, every: str = "1 minute"):
-    """Append a stream of trades to a JSON Lines capture, exactly once per file."""
+def start_capture(trades: DataFrame, path: str, checkpoint: str, every: str | None = "1 minute"):
+    """Append a stream of trades to a JSON Lines capture, exactly once per file.
+    With ``every`` None, process what is available and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (trades.writeStream.format("json").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start(path))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start(path))

@@ -76,3 +76,16 @@ def test_encode_decode_round_trip(spark):
     got = Counter((tuple(r)[1:], bytes(r.key) if r.key is not None else None) for r in back.collect())
     want = Counter((tuple(r), r.symbol.encode() if r.symbol else None) for r in trades.collect())
     assert got == want
+
+
+def test_live_capture_of_a_frame_stream(spark, data_root, scratch):
+    from candlewick.plans.feed import normalize_trades, start_live_capture
+    from candlewick.schemas import CAPTURED_TRADE, FEED_FRAME
+    from candlewick.sources.brokers import stream_files
+    tables = f"{data_root}/sf0.001"
+    frames = stream_files(spark, tables, FEED_FRAME, "feed_messages.parquet")
+    q = start_live_capture(frames, f"{scratch}/capture", f"{scratch}/checkpoint", every=None)
+    q.awaitTermination()
+    captured = spark.read.schema(CAPTURED_TRADE).json(f"{scratch}/capture")
+    assert captured.count() == normalize_trades(spark, tables).count() > 0
+    assert captured.where(F.col("capture_time").isNull()).count() == 0
