@@ -8,6 +8,10 @@ rewrites the current items as one table.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +32,29 @@ def upsert_batch(items: DataFrame, path: str, batch_id: int) -> None:
 def compact(items: DataFrame, path: str) -> None:
     """Write the current version of every item as one table."""
     current_items(items).write.mode("overwrite").parquet(path)
+
+
+ITEMS_SCHEMA = "items bigint, calls bigint"
+
+
+def put_items(items: DataFrame, client_factory: Callable[[], Any], batch_size: int = 25) -> DataFrame:
+    """Write serving items to a key-value store keyed by (symbol, window_start).
+
+    Each task opens one client from ``client_factory`` and calls its
+    ``put_items(list_of_items)`` with at most ``batch_size`` items, each a dict
+    whose decimals stay ``Decimal``; the store replaces whole items by key, so
+    the last write wins and a retried task rewrites the same items. Returns the
+    items and calls of every task.
+    """
+    def put(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = client_factory()
+        written = calls = 0
+        for pdf in chunks:
+            records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+            for start in range(0, len(records), batch_size):
+                client.put_items(records[start:start + batch_size])
+                calls += 1
+            written += len(records)
+        yield pd.DataFrame({"items": [written], "calls": [calls]})
+
+    return items.select(*SERVING_COLUMNS).mapInPandas(put, ITEMS_SCHEMA)

@@ -38,3 +38,26 @@ def test_kafka_writer_is_idempotent_and_fully_acknowledged():
     opts = kafka_writer_options("broker:9092", "trades-raw")
     assert opts["kafka.acks"] == "all" and opts["kafka.enable.idempotence"] == "true"
     assert opts["topic"] == "trades-raw"
+
+
+def test_items_are_put_whole_in_store_sized_batches(spark, data_root):
+    from decimal import Decimal
+
+    from candlewick.plans.bars import serving_items
+    from candlewick.sinks.serving import put_items
+
+    def checking_store():
+        class Store:
+            """A fake key-value store that checks every item it is given."""
+
+            def put_items(self, items):
+                assert 0 < len(items) <= 25
+                for item in items:
+                    assert item["symbol"] and item["window_start"].endswith("Z")
+                    assert item["close"] is None or isinstance(item["close"], Decimal)
+        return Store()
+
+    items = serving_items(spark, f"{data_root}/sf0.001")
+    counts = put_items(items, checking_store).collect()
+    assert sum(r.items for r in counts) == items.count()
+    assert sum(r.calls for r in counts) >= items.count() / 25
