@@ -14,9 +14,10 @@ stopped. The shuffle partition count is fixed by the first run's checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.bars import aggregate_bars, timed_trades, with_bar_date
 from candlewick.operators.codec import decode_payload
 from candlewick.operators.serving import to_serving_items
-from candlewick.sinks.serving import upsert_batch
+from candlewick.sinks.serving import put_items, upsert_batch
 
 TRADE_KEY = ("trade_id", "symbol")
 # The console prints every changed bar of a batch, not the first 20.
@@ -80,25 +81,34 @@ def start_archive(bars: DataFrame, path: str, checkpoint: str, trigger: Trigger
     return writer.start(path)
 
 
-def start_upsert(bars: DataFrame, serving_path: str, checkpoint: str, trigger: Trigger = Trigger(),
-                 name: str | None = None, unrounded_path: str | None = None) -> StreamingQuery:
+def start_upsert(bars: DataFrame, serving_path: str | None, checkpoint: str, trigger: Trigger = Trigger(),
+                 name: str | None = None, unrounded_path: str | None = None,
+                 store: Callable[[], Any] | None = None) -> StreamingQuery:
     """Upsert the changed bars of every micro-batch into the serving table, by
     (symbol, window_start), whole item, last write wins.
 
     With ``unrounded_path``, the same changed bars are also kept unrounded in a
     table of the same layout; the serving items are then made from that written
-    batch, so the micro-batch is computed once without caching it.
+    batch, so the micro-batch is computed once without caching it. With
+    ``store`` (a client factory) the items go to a key-value store instead of
+    the Parquet table, one client per task.
     """
+    def write_items(items: DataFrame, batch_id: int) -> None:
+        if store is not None:
+            put_items(items, store).collect()
+        else:
+            upsert_batch(items, serving_path, batch_id)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if unrounded_path is None:
-            upsert_batch(to_serving_items(batch), serving_path, batch_id)
+            write_items(to_serving_items(batch), batch_id)
             return
         write_versioned(batch, unrounded_path, batch_id)
         try:
             written = batch.sparkSession.read.parquet(f"{unrounded_path}/batch_id={batch_id}")
         except AnalysisException:
             return  # an empty batch writes no folder and has nothing to upsert
-        upsert_batch(to_serving_items(written), serving_path, batch_id)
+        write_items(to_serving_items(written), batch_id)
 
     writer = (bars.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).trigger(**trigger.kwargs()))

@@ -146,3 +146,21 @@ def test_progress_counters_account_for_every_record(spark, scratch):
         mine = [r for r in rows if r.query == name]
         assert sum(r.input_rows for r in mine) == records
         assert sum(r.without_time or 0 for r in mine) == 1
+
+
+def test_upsert_into_a_key_value_store(spark, scratch):
+    from candlewick.streaming.bars import start_upsert
+
+    def store():
+        class Store:
+            """A fake key-value store: items must be whole serving items."""
+
+            def put_items(self, items):
+                for item in items:
+                    assert set(item) >= {"symbol", "window_start", "window_end", "trade_count"}
+        return Store()
+
+    folder = f"{scratch}/in"
+    _write_batches(folder, BATCHES)
+    bars = stream_bars(stream_kafka_envelopes(spark, folder, files_per_trigger=1), "value", "30 seconds")
+    run_to_completion([start_upsert(bars, None, f"{scratch}/checkpoint", AVAILABLE_NOW, store=store)])
