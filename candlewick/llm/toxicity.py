@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from candlewick.llm.jaccard_join import signatures
 from candlewick.llm.tables import stored
 
 #: Cyrillic and Greek letters that look like Latin ones, then signs and digits read as letters.
@@ -42,6 +43,7 @@ EXCEPTIONS = (" trash can ", " trash bin ", " trash bag ", " sore loser rule ",
 SAMPLE_ROWS = 20_000
 LEAST_TEXTS = 4
 LEAST_RATIO = 10.0
+COPY_HASHES = 4
 LONGEST_ENTRY = 12
 MOST_ENTRIES = 20_000
 
@@ -127,7 +129,15 @@ def learn_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: s
 
     labelled = labelled.where(F.col(label_column).isin(0, 1))
     share = min(1.0, sample_rows / max(labelled.count(), 1))
-    counted = (labelled.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = labelled.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # The words of a much copied text would look like evidence. Near copies agree on most
+    # MinHash values, so one text for each value of several stays.
+    kept = signatures(sample, id_column, text_column).select(
+        "id", *[F.substring("signature", 4 * i + 1, 4).alias(f"hash{i}") for i in range(COPY_HASHES)])
+    for i in range(COPY_HASHES):
+        kept = kept.groupBy(f"hash{i}").agg(F.min(F.struct("id", *[f"hash{j}" for j in range(i + 1, COPY_HASHES)]))
+                                            .alias("first")).select("first.*")
+    counted = (sample.join(kept.select(F.col("id").alias(id_column)), id_column, "left_semi")
                .select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
                .mapInArrow(entries, "entry string, label int, texts long")
                .groupBy("entry")
