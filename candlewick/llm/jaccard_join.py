@@ -6,8 +6,10 @@ time: with m of n values equal and a flat prior, the similarity has a Beta(m+1,
 posterior, and a pair is dropped once the posterior chance of reaching the threshold
 falls below a tolerance. What survives is verified on the exact shingle sets.
 
-A group of similar texts gives links that connect it, not all its pairs: a pair whose
-texts are already connected by near-certain links is skipped. Equal texts are one node.
+A group of similar texts gives links that connect it, not all its pairs: within a bucket, a
+pair whose texts are already connected by likely links is skipped. Buckets take their texts
+in different orders, so a text whose link fails the exact test has others. Equal texts are
+one node.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ HASHES = 128
 BAND = 5
 STEP = 16
 TOLERANCE = 1e-3
-CERTAIN = 0.999
+LIKELY = 0.9
 #: A larger bucket is compared in several blocks of about this many texts, each of which
 #: also holds the bucket's anchors, so that similar texts of two blocks stay connected.
 BLOCK_TEXTS = 1000
@@ -90,9 +92,9 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
 
 def compare_block(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple[object, object]]:
-    """Pairs of a block that may reach the threshold. Once near-certain pairs connect two
+    """Pairs of a block that may reach the threshold. Once likely pairs connect two
     texts, further pairs between their groups are skipped."""
-    possible, certain = match_bounds(THRESHOLD, TOLERANCE), match_bounds(THRESHOLD, CERTAIN)[-1]
+    possible, likely = match_bounds(THRESHOLD, TOLERANCE), match_bounds(THRESHOLD, LIKELY)[-1]
     group = np.arange(len(ids))
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
@@ -106,7 +108,7 @@ def compare_block(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple[object,
                 break
         for j in others:
             yield ids[i], ids[j]
-        joined = np.unique(group[others[matches >= certain]])
+        joined = np.unique(group[others[matches >= likely]])
         if len(joined):
             group[np.isin(group, joined)] = group[i]
 
@@ -153,7 +155,7 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
     kind = signed.schema["id"].dataType.simpleString()
-    return (placed.repartition("bucket", "block").sortWithinPartitions("bucket", "block", "id")
+    return (placed.repartition("bucket", "block").sortWithinPartitions("bucket", "block", F.xxhash64("id", "bucket"))
             .mapInPandas(compare, f"a {kind}, b {kind}")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 

@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from candlewick.llm.tables import stored
 from candlewick.llm.token_hashes import IS_SPACE, LOWER, byte_blocks, word_hashes
 
-DEPTH = 7
-LEAST_SHARE = 5e-7
+DEPTH = 5
+LEAST_SHARE = 1e-6
 LEAST_COUNT = 4
 #: Words with at least this share of all tokens are looked up inside the tasks (at most
 #: 1 / FREQUENT_SHARE of them); rarer ones are joined.

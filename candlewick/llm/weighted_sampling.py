@@ -9,57 +9,88 @@ the sum of the larger word counts.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from math import exp, sqrt
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 SAMPLES = 64
-WORD = r"[^\x20\x09-\x0D]+"
-_UNIT = float(2.0 ** -32)
+AT_ONCE = 2
+BETWEEN = r"[\x20\x09-\x0D]+"
+#: Gamma(2, 1) values are read from a table of so many quantiles, but for its lowest ones,
+#: where a long text's samples lie: these are computed.
+QUANTILES = 1024
+LOWEST = 16
+
+
+@lru_cache(maxsize=1)
+def gamma_quantiles() -> list[float]:
+    """The middle quantiles of Gamma(2, 1), whose distribution is 1 - (1 + x) * exp(-x)."""
+    found, x = [], 0.0
+    for i in range(QUANTILES):
+        u = (i + 0.5) / QUANTILES
+        x = x or sqrt(2 * u)
+        for _ in range(20):
+            x -= (1 - (1 + x) * exp(-x) - u) / (x * exp(-x))
+        found.append(x)
+    return found
 
 
-def _uniforms(bits: Column) -> tuple[Column, Column]:
-    """Two numbers in (0, 1) from the halves of a 64-bit hash."""
-    return ((F.shiftrightunsigned(bits, 32) + F.lit(0.5)) * F.lit(_UNIT),
-            (bits.bitwiseAND(F.lit(0xFFFFFFFF)) + F.lit(0.5)) * F.lit(_UNIT))
+def log_gamma_value(bits: Column, logs: Column) -> Column:
+    """The log of a Gamma(2, 1) value for 32 random bits."""
+    root = F.sqrt((bits + F.lit(0.5)) * F.lit(2.0 ** -31))
+    low = F.ln(root * (1 + root * (1 / 3 + root * (11 / 72))))  # inverts the distribution's series near 0
+    cell = F.shiftright(bits, 22).cast("int")
+    return F.when(cell < LOWEST, low).otherwise(F.get(logs, cell))
 
 
 def weighted_samples(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """One row per value of ``keys`` with ``s0``, ``s1``, ...: a short hash of each sampled
-    pair. ``terms`` has ``keys``, ``term`` (a 64-bit hash) and ``weight`` (above 0)."""
-    drawn = []
-    log_weight = F.ln("weight")
-    for k in range(samples):
-        first = F.xxhash64("term", F.lit(k))
-        second = F.xxhash64(first)
-        u1, u2 = _uniforms(first)
-        u3, u4 = _uniforms(second)
-        r = -F.ln(u1 * u2)
-        b = F.shiftrightunsigned(F.xxhash64(second), 32) * F.lit(_UNIT)
-        t = F.floor(log_weight / r + b)
-        rank = F.ln(-F.ln(u3 * u4)) - r * (t - b + 1)
+    """``keys`` and ``samples``, an array of longs whose lower 24 bits name the sampled pairs.
+    ``terms`` has ``keys``, ``term`` (a 64-bit hash) and ``weight`` (above 0).
+
+    A term's samples are drawn ``AT_ONCE`` to a row: with more of them in one row, the compiled
+    code would be too large for the virtual machine to optimise.
+    """
+    values = gamma_quantiles()
+    plain, logs = F.lit(np.array(values)), F.lit(np.log(values))
+    part = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(AT_ONCE))).alias("part")
+    drawn = terms.select(*keys, "term", F.ln("weight").alias("log_weight"), part)
+    each = range(AT_ONCE)
+    drawn = drawn.select(*keys, "part", "log_weight", *[F.xxhash64("term", F.col("part") + k).alias(f"bits{k}") for k in each])
+    # Of the 64 bits, 10 give r, 22 give b and 32 give c.
+    r = [F.get(plain, F.col(f"bits{k}").bitwiseAND(F.lit(QUANTILES - 1)).cast("int")).alias(f"r{k}") for k in each]
+    b = [(F.shiftright(f"bits{k}", 10).bitwiseAND(F.lit(0x3FFFFF)) * F.lit(2.0 ** -22)).alias(f"b{k}") for k in each]
+    drawn = drawn.select("*", *r, *b)
+    drawn = drawn.select("*", *[F.floor(F.col("log_weight") / F.col(f"r{k}") + F.col(f"b{k}")).alias(f"t{k}") for k in each])
+    least = []
+    for k in each:
+        bits, t = F.col(f"bits{k}"), F.col(f"t{k}")
+        rank = log_gamma_value(F.shiftrightunsigned(bits, 32), logs) - F.col(f"r{k}") * (t - F.col(f"b{k}") + 1)
         # Ranks lie between -128 and 128. With the rank in the upper bits, one long carries
         # the minimum and the pair that attains it.
         place = F.shiftleft(((rank + 128.0) * float(1 << 31)).cast("long"), 24)
-        drawn.append(F.min(place.bitwiseOR(F.xxhash64(first, t).bitwiseAND(F.lit(0xFFFFFF)))).alias(f"s{k}"))
-    return terms.groupBy(*keys).agg(*drawn)
+        least.append(F.min(place.bitwiseOR(bits.bitwiseXOR(t).bitwiseAND(F.lit(0xFFFFFF)))))
+    return (drawn.groupBy(*keys, "part").agg(F.array(*least).alias("drawn"))
+            .groupBy(*keys).agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("part", "drawn"))),
+                                                      lambda one: one["drawn"])).alias("samples")))
 
 
-def fingerprints(texts: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 samples: int = SAMPLES, kept: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """``id_column``, the columns ``kept`` (with one value per id) and ``fingerprint``, six
-    hexadecimal digits for each sample.
+def fingerprints(texts: DataFrame, keys: tuple[str, ...] = ("doc_id",), text_column: str = "text",
+                 samples: int = SAMPLES) -> DataFrame:
+    """``keys`` and ``fingerprint``, six hexadecimal digits for each sample.
 
     Words are runs of characters other than white space. A text without words, null
-    included, has the fingerprint of one empty word. Rows that repeat an id count as one
-    text. Equal texts have equal fingerprints.
+    included, has the fingerprint of one empty word. Rows with the same keys count as one
+    text. Equal texts have equal fingerprints. Deal large tables out by a key beforehand
+    (``repartition``): texts are then exchanged once, and their many terms never.
     """
-    words = F.split(F.coalesce(text_column, F.lit("")), r"[\x20\x09-\x0D]+")
-    words = F.when(F.size(words) > 1, F.array_remove(words, "")).otherwise(words)
+    words = F.array_remove(F.split(F.coalesce(text_column, F.lit("")), BETWEEN), "")
     words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    # Dealt out by id once, as texts; counting and sampling then need no exchange of terms.
-    terms = (texts.select(id_column, *kept, text_column).repartition(id_column).select(id_column, *kept, F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term"))
-             .groupBy(id_column, *kept, "term").agg(F.count("*").cast("double").alias("weight")))
-    digits = [F.lpad(F.lower(F.hex(F.col(f"s{k}").bitwiseAND(F.lit(0xFFFFFF)))), 6, "0") for k in range(samples)]
-    return weighted_samples(terms, [id_column, *kept], samples).select(id_column, *kept, F.concat(*digits).alias("fingerprint"))
+    terms = (texts.select(*keys, F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term"))
+             .groupBy(*keys, "term").agg(F.count("*").cast("double").alias("weight")))
+    digits = F.transform("samples", lambda s: F.lpad(F.lower(F.hex(s.bitwiseAND(F.lit(0xFFFFFF)))), 6, "0"))
+    return weighted_samples(terms, list(keys), samples).select(*keys, F.array_join(digits, "").alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column, samples: int = SAMPLES) -> Column:

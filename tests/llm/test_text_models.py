@@ -36,7 +36,7 @@ def test_symbol_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([(i, sentence(i, 60)) for i in range(50)], "doc_id long, text string")
     tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(docs).cache())
     assert len(tree.contexts[2]) > 0
-    for context in (b"\n\n\n\n\n\n\n", b" kadan ", b"kel lup", b"zzzzzzz"):
+    for context in (b"\n" * suffix_tree.DEPTH, b"kadan", b"l lup", b"zzzzz"):
         before = int.from_bytes(context[::-1], "big") << 8
         total = 10 ** tree.gram_logs(np.array([before + s for s in range(256)], np.uint64))
         assert 0.5 < total.sum() <= 1 + 1e-9
