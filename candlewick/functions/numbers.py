@@ -16,12 +16,18 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text).try_cast("double")
 
 
+def _floor(x: Column) -> Column:
+    """The largest whole double up to ``x``; ``floor`` would stop at the range of a long."""
+    whole = x - x % F.lit(1.0)
+    return F.when(whole > x, whole - F.lit(1.0)).otherwise(whole)
+
+
 def half_up_decimal(x: Column, places: int, precision: int = 18) -> Column:
     """``floor(x * 10^places + 0.5) / 10^places`` as ``decimal(precision, places)``.
 
     The rounding is on the double value, the same in every engine; null stays null.
     """
-    scaled = F.floor(x * F.lit(float(10 ** places)) + F.lit(0.5)).cast(DecimalType(38, 0))
+    scaled = _floor(x * F.lit(float(10 ** places)) + F.lit(0.5)).cast(DecimalType(38, 0))
     return (scaled / F.lit(10 ** places).cast(DecimalType(38, 0))).cast(DecimalType(precision, places))
 
 
@@ -47,10 +53,10 @@ def fixed_text(x: Column, places: int) -> Column:
     """
     a = F.abs(x)
     p, err = _exact_scaled_parts(a, float(10 ** places))
-    whole = F.floor(p)
+    whole = _floor(p)
     frac = p - whole
     up = ((frac - F.lit(0.5)) + err) >= F.lit(0.0)
-    units = (whole + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast(DecimalType(38, 0))
+    units = (whole.cast(DecimalType(37, 0)) + F.when(up, F.lit(1)).otherwise(F.lit(0))).cast(DecimalType(38, 0))
     if places:
         digits = (units / F.lit(10 ** places).cast(DecimalType(38, 0))).cast(DecimalType(38, places))
     else:

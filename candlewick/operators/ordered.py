@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegralType, LongType, StructField, StructType
@@ -53,17 +53,14 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _in_range(order: Sequence[Column]) -> Window:
-    return Window.partitionBy(PART).orderBy(*order)
-
-
 def _over_ranges() -> Window:
     return Window.orderBy(PART)
 
 
 def _attach(rows: DataFrame, per_range: DataFrame) -> DataFrame:
-    """Join the per-range carries; the right side has one row per range."""
-    return rows.join(per_range, on=PART, how="left")
+    """Join the per-range carries, one row per range. They are written first: Spark then
+    knows how small they are and doesn't shuffle the rows to meet them."""
+    return rows.join(materialize(per_range, "range_carries"), on=PART, how="left")
 
 
 def _local_scan(value: str, prev: bool, running_max: bool, speed: float | None, max_gap_ms: float | None):
@@ -71,31 +68,32 @@ def _local_scan(value: str, prev: bool, running_max: bool, speed: float | None,
     running sum of counted gaps (``0 < gap / speed < max_gap_ms``), carried across
     the range's Arrow batches. The first row of a range gets no local gap; the
     range boundary is handled by the per-range carry."""
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, last, best, total = 0, np.nan, np.nan, 0.0
-        for pdf in batches:
-            v = pdf[value].to_numpy(dtype="float64", na_value=np.nan)
+        for batch in batches:
+            v = batch.column(batch.schema.get_field_index(value)).to_numpy(zero_copy_only=False).astype("float64")
             n = len(v)
             if n == 0:
                 continue
             before = np.concatenate(([last], v[:-1]))
-            out = pdf.assign(_rn=np.arange(rows + 1, rows + n + 1, dtype="int64"))
+            number = np.arange(rows + 1, rows + n + 1, dtype="int64")
+            added = {"_rn": pa.array(number)}
             if prev:
-                out["_prev_local"] = before
+                added["_prev_local"] = pa.array(before, from_pandas=True)
             if running_max:
                 upto = np.fmax.accumulate(np.concatenate(([best], v)))
-                out["_max_local"] = upto[:-1]
+                added["_max_local"] = pa.array(upto[:-1], from_pandas=True)
                 best = upto[-1]
             if speed is not None:
                 gap = v - before
                 scaled = gap / speed
-                keep = (scaled > 0) & (scaled < max_gap_ms) & (out["_rn"].to_numpy() > 1)
-                counted = np.where(keep, gap, 0.0)
-                out["_cum"] = total + np.cumsum(counted)
-                total = float(out["_cum"].iloc[-1])
+                keep = (scaled > 0) & (scaled < max_gap_ms) & (number > 1)
+                cum = total + np.cumsum(np.where(keep, gap, 0.0))
+                added["_cum"] = pa.array(cum)
+                total = float(cum[-1])
             rows += n
             last = v[-1]
-            yield out
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
     return scan
 
 
@@ -117,7 +115,7 @@ def _scanned(df: DataFrame, order: Sequence[Column], num_parts: int | None, valu
         fields.append(StructField("_cum", DoubleType()))
     ranged = (_by_range(df, order, num_parts).sortWithinPartitions(*order)
               .withColumn(PART, F.spark_partition_id().cast("bigint")))
-    scanned = ranged.mapInPandas(_local_scan(value, prev, running_max, speed, max_gap_ms), StructType(fields))
+    scanned = ranged.mapInArrow(_local_scan(value, prev, running_max, speed, max_gap_ms), StructType(fields))
     typed = scanned
     for c in ("_prev_local", "_max_local"):
         if c in typed.columns:

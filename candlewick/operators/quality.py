@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.ordered import materialize
 from candlewick.operators.quantiles import approx_quantiles, exact_quantiles
 
 TRADE_KEY = ("trade_id", "symbol")
@@ -135,11 +136,11 @@ def iqr_fences(trades: DataFrame, k: float = 1.5, rel_error: float | None = 0.01
 def flag_outliers(trades: DataFrame, fences: DataFrame) -> DataFrame:
     """Add the symbol's fences and ``is_outlier``: price strictly below lo or above hi.
 
-    The fences table has one row per symbol; Spark broadcasts it when its
-    measured size allows and shuffles otherwise. A null price, or a symbol
+    The fences table has one row per symbol. It is written first, so Spark knows its
+    size and broadcasts it when that allows, instead of shuffling all trades. A null price, or a symbol
     without fences, is never an outlier.
     """
-    f = fences.select(F.col("symbol").alias("_fsym"), "lo", "hi")
+    f = materialize(fences.select(F.col("symbol").alias("_fsym"), "lo", "hi"), "fences")
     joined = trades.join(f, trades["symbol"].eqNullSafe(F.col("_fsym")), "left").drop("_fsym")
     outlier = (F.col("price") < F.col("lo")) | (F.col("price") > F.col("hi"))
     return joined.withColumn("is_outlier", F.coalesce(outlier, F.lit(False)))

@@ -14,6 +14,7 @@ from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
 from candlewick.operators.ordered import retime, with_previous, with_previous_max
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, start, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
+from candlewick.session import job_dir
 from candlewick.sinks.brokers import dry_run_clients, publish_batches, with_batch_numbers, write_outbox
 from candlewick.sinks.files import write_table
 from candlewick.sources.capture import read_capture
@@ -131,8 +132,15 @@ def replay_capture_kinesis(spark: SparkSession, capture_path: str,
 
 def replay_put_counts(rows: DataFrame, client_factory: Callable[[], Any] | None = None,
                       stream: str = "trades-replay") -> DataFrame:
-    """Put replay rows (from ``replay_capture_kinesis``) and count results per batch."""
+    """Put replay rows (from ``replay_capture_kinesis``) once and return the results per batch,
+    as written. Records that stay refused after the retries raise an error."""
     records = encode_records(rows, fields=CAPTURED_COLUMNS, keep=("batch_no", "position", "symbol"))
     records = records.select("batch_no", "position", F.col("symbol").alias("partition_key"),
                              F.col("value").alias("data"))
-    return publish_batches(records, client_factory or dry_run_clients(), stream)
+    path = job_dir(rows.sparkSession, "put_counts")
+    write_table(publish_batches(records, client_factory or dry_run_clients(), stream), path)
+    counts = rows.sparkSession.read.parquet(path)
+    failed = counts.agg(F.sum("failed")).first()[0]
+    if failed:
+        raise RuntimeError(f"{failed} records were not accepted; the counts per batch are in {path}")
+    return counts

@@ -20,9 +20,9 @@ from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, start
 from candlewick.schemas import BAR, BAR_COLUMNS, CAPTURED_TRADE, SERVING_COLUMNS, SERVING_ITEM
 from candlewick.sources.brokers import stream_kafka_envelopes, stream_kinesis_envelopes
 from candlewick.sources.capture import stream_capture
-from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, replay_state_partitions,
-                                       run_to_completion, start_archive, start_console, start_pipeline,
-                                       state_partitions, stream_bars)
+from candlewick.sources.tables import table_path
+from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion,
+                                       start_archive, start_console, start_pipeline, stream_bars)
 from candlewick.streaming.progress import progress_table
 
 WATERMARK = "30 seconds"
@@ -30,9 +30,11 @@ TRADE_KEY = ("trade_id", "symbol")
 BAR_KEY = ("symbol", "window_start")
 
 
-def _table_files(tables_dir: str, name: str) -> tuple[str, str]:
-    """A table's folder and the file-name pattern that selects it there."""
-    return tables_dir.rstrip("/"), f"{name}.parquet"
+def _table_files(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A path pattern that streams a table stored as one file or as a folder of part files.
+    A missing table raises here; a stream over a pattern would just stay empty."""
+    spark.read.parquet(table_path(tables_dir, name))
+    return f"{table_path(tables_dir, name)}*"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -51,15 +53,14 @@ def run_envelope_pipeline(spark: SparkSession, folder: str, name_glob: str | Non
 
     With ``finish`` the run ends with an idle batch that moves the watermark to
     the input's end, archiving every bar it has closed; without, it stops like
-    a pause and a later run resumes exactly where this one stopped. State
-    partitions are sized to the input files.
+    a pause and a later run resumes exactly where this one stopped.
     """
     if kinesis:
         env, payload = stream_kinesis_envelopes(spark, folder, name_glob, files_per_trigger), "data"
     else:
         env, payload = stream_kafka_envelopes(spark, folder, name_glob, files_per_trigger), "value"
     bars = stream_bars(env, payload, WATERMARK, dedupe_keys=TRADE_KEY if dedupe else None)
-    with idle_batches(spark, finish), state_partitions(spark, replay_state_partitions(spark, folder, name_glob)):
+    with idle_batches(spark, finish):
         queries = start_pipeline(bars, paths, AVAILABLE_NOW, console=AVAILABLE_NOW if console else None,
                                  unrounded_path=unrounded_path)
         run_to_completion(queries)
@@ -81,7 +82,7 @@ def stream_bars_kafka(spark: SparkSession, tables_dir: str, out: str | None = No
     final serving table."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_bars_kafka"))
-    run_envelope_pipeline(spark, *_table_files(tables_dir, KAFKA), paths, console=console)
+    run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths, console=console)
     return current_serving(spark, paths.serving)
 
 
@@ -89,7 +90,7 @@ def stream_bars_kinesis(spark: SparkSession, tables_dir: str, out: str | None =
     """Stream the replayed record stream into bars, served and archived like the topic job."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_bars_kinesis"))
-    run_envelope_pipeline(spark, *_table_files(tables_dir, KINESIS), paths, kinesis=True)
+    run_envelope_pipeline(spark, _table_files(spark, tables_dir, KINESIS), None, paths, kinesis=True)
     return current_serving(spark, paths.serving)
 
 
@@ -97,7 +98,7 @@ def stream_bar_archive(spark: SparkSession, tables_dir: str, out: str | None = N
     """The archive side of the topic job: finalised bars, each appended once, unrounded."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_bar_archive"))
-    run_envelope_pipeline(spark, *_table_files(tables_dir, KAFKA), paths)
+    run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths)
     return _read_or_empty(spark, paths.archive, BAR).select(*BAR_COLUMNS)
 
 
@@ -108,7 +109,7 @@ def stream_bars_deduped(spark: SparkSession, tables_dir: str, out: str | None =
     start(spark)
     root = out_dir(spark, out, "stream_bars_deduped")
     paths = PipelinePaths.under(root)
-    run_envelope_pipeline(spark, *_table_files(tables_dir, KAFKA), paths, dedupe=True,
+    run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths, dedupe=True,
                           unrounded_path=f"{root}/bars")
     bars = _read_or_empty(spark, f"{root}/bars", BAR)
     if "batch_id" not in bars.columns:
@@ -118,26 +119,30 @@ def stream_bars_deduped(spark: SparkSession, tables_dir: str, out: str | None =
 
 def backfill_bars_from_capture(spark: SparkSession, capture_dir: str, out: str | None = None,
                                name_glob: str | None = None, fmt: str = "json",
-                               files_per_trigger: int = 1) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Backfill the bar archive by streaming capture files through the bar aggregation.
 
-    Files are read with a fixed schema, ``files_per_trigger`` per micro-batch;
-    final bars are appended to a Parquet archive with a checkpoint, so a rerun
-    resumes after the last committed file.
+    Files are read with a fixed schema, all of them in one micro-batch, so their order and
+    overlap in time don't matter. With ``files_per_trigger``, trades of a later file may
+    fall behind the watermark; the backfill then fails and says how many. Final bars are
+    appended to a Parquet archive with a checkpoint, so a rerun resumes after the last
+    committed file.
     """
     start(spark)
     root = out_dir(spark, out, "backfill")
     trades = stream_capture(spark, capture_dir, files_per_trigger, CAPTURED_TRADE, fmt, name_glob)
     bars = ohlcv_bars(trades, "1 minute", watermark=WATERMARK)
-    with state_partitions(spark, replay_state_partitions(spark, capture_dir, name_glob)):
-        run_to_completion([start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)])
+    query = start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)
+    run_to_completion([query])
+    late = progress_table(spark, [query]).agg(F.sum("rows_dropped_by_watermark")).first()[0]
+    if late:
+        raise RuntimeError(f"{late} bar updates came too late; read more files per trigger")
     return _read_or_empty(spark, f"{root}/archive", BAR).select(*BAR_COLUMNS)
 
 
 def backfill_captured_trades(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Backfill bars by streaming the captured trade table's files."""
-    folder, glob = _table_files(tables_dir, CAPTURED)
-    return backfill_bars_from_capture(spark, folder, out, name_glob=glob, fmt="parquet")
+    return backfill_bars_from_capture(spark, _table_files(spark, tables_dir, CAPTURED), out, fmt="parquet")
 
 
 def stream_progress_counters(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -145,18 +150,16 @@ def stream_progress_counters(spark: SparkSession, tables_dir: str, out: str | No
     per second, duration, rows dropped behind the watermark and rows held in state."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_progress"))
-    return progress_table(spark, run_envelope_pipeline(spark, *_table_files(tables_dir, KAFKA), paths))
+    return progress_table(spark, run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths))
 
 
 def stream_console_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Print every changed bar of the topic stream to the console, untruncated, and
     report the monitor's micro-batches."""
     start(spark)
-    folder, glob = _table_files(tables_dir, KAFKA)
-    bars = stream_bars(stream_kafka_envelopes(spark, folder, glob), "value", WATERMARK)
-    with state_partitions(spark, replay_state_partitions(spark, folder, glob)):
-        q = start_console(bars, AVAILABLE_NOW, name="bar_console")
-        run_to_completion([q])
+    envelopes = stream_kafka_envelopes(spark, _table_files(spark, tables_dir, KAFKA))
+    q = start_console(stream_bars(envelopes, "value", WATERMARK), AVAILABLE_NOW, name="bar_console")
+    run_to_completion([q])
     return progress_table(spark, [q])
 
 

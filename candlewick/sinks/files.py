@@ -11,12 +11,14 @@ def write_capture(trades: DataFrame, path: str) -> None:
 
 
 def write_archive(bars: DataFrame, path: str, partition_by: str | None = "bar_date") -> None:
-    """Append finished bars, unrounded, to a Parquet archive, optionally partitioned so
-    that date filters prune whole folders."""
-    writer = bars.write.mode("append")
+    """Write finished bars, unrounded, to a Parquet archive. Partitioned, date filters prune
+    whole folders, and the dates written replace those of an earlier run; else bars are
+    appended."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        (bars.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(path))
+    else:
+        bars.write.mode("append").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

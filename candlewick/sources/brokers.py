@@ -31,9 +31,10 @@ def read_kinesis(spark: SparkSession, stream: str, region: str, initial_position
     """Stream a Kinesis stream from ``initial_position`` with a bounded fetch time."""
     reader = (spark.readStream.format("kinesis")
               .option("streamName", stream)
-              .option("region", region)
-              .option("initialPosition", initial_position)
-              .option("maxFetchDuration", f"{fetch_ms}ms"))
+              .option("kinesisRegion", region)
+              .option("endpointUrl", f"https://kinesis.{region}.amazonaws.com")
+              .option("startingPosition", initial_position)
+              .option("kinesis.executor.maxFetchTimeInMs", fetch_ms))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()

@@ -17,11 +17,13 @@ def read_capture(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.json(path)
 
 
-def stream_capture(spark: SparkSession, path: str, files_per_trigger: int = 1,
+def stream_capture(spark: SparkSession, path: str, files_per_trigger: int | None = None,
                    schema: StructType = CAPTURED_TRADE, fmt: str = "json",
                    name_glob: str | None = None) -> DataFrame:
-    """Capture files as a stream with a fixed schema, ``files_per_trigger`` files per batch."""
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_trigger)
+    """Capture files as a stream with a fixed schema, at most ``files_per_trigger`` files per batch."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     return reader.load(path)

@@ -30,8 +30,6 @@ from candlewick.operators.serving import to_serving_items
 from candlewick.sinks.serving import put_items, upsert_batch
 
 TRADE_KEY = ("trade_id", "symbol")
-# The console prints every changed bar of a batch, not the first 20.
-CONSOLE_ROWS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -126,9 +124,14 @@ def write_versioned(rows: DataFrame, path: str, batch_id: int) -> None:
 
 def start_console(bars: DataFrame, trigger: Trigger = Trigger(every="30 seconds"),
                   name: str | None = None) -> StreamingQuery:
-    """Print every changed bar, untruncated; no checkpoint, it keeps nothing."""
-    writer = (bars.writeStream.format("console").outputMode("update")
-              .option("truncate", False).option("numRows", CONSOLE_ROWS).trigger(**trigger.kwargs()))
+    """Print every changed bar, untruncated; no checkpoint, it keeps nothing. The driver
+    holds one partition of a micro-batch at a time."""
+    def print_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}", " | ".join(batch.columns), sep="\n")
+        for row in batch.toLocalIterator():
+            print(*row, sep=" | ")
+
+    writer = bars.writeStream.foreachBatch(print_batch).outputMode("update").trigger(**trigger.kwargs())
     if name:
         writer = writer.queryName(name)
     return writer.start()
@@ -161,9 +164,11 @@ def start_pipeline(bars: DataFrame, paths: PipelinePaths, trigger: Trigger = Tri
 
 
 def run_until_any_stops(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Block until one query stops, then stop the others (a live deployment's main loop)."""
+    """Block until one of ``queries`` stops, then stop the others (a live deployment's main
+    loop). Other queries of the session, finished or not, don't matter."""
     try:
-        spark.streams.awaitAnyTermination()
+        while not any(q.awaitTermination(1) for q in queries):
+            pass
     finally:
         for q in queries:
             if q.isActive:
@@ -186,41 +191,6 @@ def idle_batches(spark: SparkSession, enabled: bool):
         spark.conf.set(key, before)
 
 
-# Input bytes per state partition when a replay sizes its own state.
-BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
-
-
-def replay_state_partitions(spark: SparkSession, folder: str, name_glob: str | None = None) -> int:
-    """State partitions for replaying the files of ``folder``: one per 64 MB of
-    input, at least one, at most the session's shuffle partition count."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name_glob or '*'}")
-    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    size = 0
-    for st in statuses:
-        size += st.getLen() if st.isFile() else st.getPath().getFileSystem(conf).getContentSummary(
-            st.getPath()).getLength()
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, -(-size // BYTES_PER_STATE_PARTITION)))
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, count: int | None):
-    """Start queries with ``count`` shuffle (state) partitions; a new checkpoint keeps
-    the count for good, a resumed one keeps what it recorded."""
-    if count is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(count))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def run_to_completion(queries: list[StreamingQuery]) -> None:
     """Wait for available-now queries to drain their input; re-raise the first failure."""
     for q in queries:

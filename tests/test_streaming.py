@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from candlewick.plans.streams import backfill_captured_trades
 from candlewick.sources.brokers import stream_kafka_envelopes
 from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion, start_pipeline,
                                       stream_bars)
@@ -20,6 +21,9 @@ ENVELOPE = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa
                       ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", "UTC")),
                       ("timestampType", pa.int32())])
 
+CAPTURED_TRADE_DDL = ("symbol string, price double, quantity double, trade_time bigint, buyer_maker boolean, "
+                      "trade_id bigint, capture_time bigint")
+
 
 def _write_batches(folder, batches, first_offset=0):
     os.makedirs(folder, exist_ok=True)
@@ -164,3 +168,12 @@ def test_upsert_into_a_key_value_store(spark, scratch):
     _write_batches(folder, BATCHES)
     bars = stream_bars(stream_kafka_envelopes(spark, folder, files_per_trigger=1), "value", "30 seconds")
     run_to_completion([start_upsert(bars, None, f"{scratch}/checkpoint", AVAILABLE_NOW, store=store)])
+
+
+def test_a_table_of_part_files_streams_whole(spark, scratch):
+    """Made-up trades in part files that overlap in time."""
+    rows = [("BTCUSD", 100.0 + i, 1.0, T0 + i * 1000, False, i, T0 + i * 1000 + 50) for i in range(600)]
+    trades = spark.createDataFrame(rows, CAPTURED_TRADE_DDL)
+    trades.repartition(5).write.parquet(f"{scratch}/captured_trades.parquet")
+    bars = backfill_captured_trades(spark, scratch, f"{scratch}/out")
+    assert bars.agg(F.sum("trade_count")).first()[0] >= 540
