@@ -4,12 +4,10 @@ Every text gets 128 MinHash values over its shingles of five words. Texts that a
 a whole band of five values meet in a bucket. There, pairs are compared 16 values at a
 time: with m of n values equal and a flat prior, the similarity has a Beta(m+1, n-m+1)
 posterior, and a pair is dropped once the posterior chance of reaching the threshold
-falls below a tolerance. What survives is verified on the exact shingle sets.
+falls below a tolerance. What survives is verified there on the exact shingle sets.
 
 A group of similar texts gives links that connect it, not all its pairs: within a bucket, a
-pair whose texts are already connected by likely links is skipped. Buckets take their texts
-in different orders, so a text whose link fails the exact test has others. Equal texts are
-one node.
+pair whose texts are already connected by verified links is skipped. Equal texts are one node.
 """
 
 from __future__ import annotations
@@ -31,10 +29,10 @@ HASHES = 128
 BAND = 5
 STEP = 16
 TOLERANCE = 1e-3
-LIKELY = 0.9
-#: A larger bucket is compared in several blocks of about this many texts, each of which
-#: also holds the bucket's anchors, so that similar texts of two blocks stay connected.
+#: A larger bucket is compared in several blocks of about this many texts or bytes, each of
+#: which also holds the bucket's anchors, so that similar texts of two blocks stay connected.
 BLOCK_TEXTS = 1000
+BLOCK_BYTES = 64 << 20
 ANCHORS = 8
 
 
@@ -62,11 +60,11 @@ def minhashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``copy_key`` (equal for equal texts), ``signature`` and the hashes of its
-    ``bands``; the last two are null for a text without words."""
+    """``id``, ``copy_key`` (equal for equal texts), ``n_bytes``, ``signature`` and the hashes
+    of its ``bands``; the last two are null for a text without words."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in byte_blocks(batch.column(2)):
+            for first, data, bounds in byte_blocks(batch.column(3)):
                 rows = len(bounds) - 1
                 shingles, ends = shingle_hashes(*word_hashes(data, bounds), SHINGLE_WORDS)
                 filled = np.diff(ends) > 0
@@ -80,21 +78,48 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                     for row, value, key in zip(np.flatnonzero(filled), values, keys.view(np.int64), strict=True):
                         signature[row], bands[row] = value.tobytes(), key
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, rows), batch.column(1).slice(first, rows),
+                    [*[batch.column(i).slice(first, rows) for i in range(3)],
                      pa.array(signature, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    ["id", "copy_key", "signature", "bands"])
+                    ["id", "copy_key", "n_bytes", "signature", "bands"])
 
     source = docs.select(F.col(id_column).alias("id"),
                          F.md5(F.coalesce(text_column, F.lit("")).cast("binary")).alias("copy_key"),
+                         F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"),
                          F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(sign, f"id {kind}, copy_key string, signature binary, bands array<bigint>")
+    return source.mapInArrow(sign, f"id {kind}, copy_key string, n_bytes long, signature binary, bands array<bigint>")
 
 
-def compare_block(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple[object, object]]:
-    """Pairs of a block that may reach the threshold. Once likely pairs connect two
-    texts, further pairs between their groups are skipped."""
-    possible, likely = match_bounds(THRESHOLD, TOLERANCE), match_bounds(THRESHOLD, LIKELY)[-1]
+def shingle_sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``id`` and ``shingles``, the sorted distinct shingle hashes of its text."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, bounds in byte_blocks(batch.column(1)):
+                shingles, ends = shingle_hashes(*word_hashes(data, bounds), SHINGLE_WORDS)
+                sets = [np.unique(shingles[x:y]).tobytes() for x, y in zip(ends, ends[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(collect, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary")
+
+
+def similarities(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """Jaccard similarity of a set to each of several; sets are sorted arrays and not empty."""
+    sizes, values = np.array([len(other) for other in others]), np.concatenate(others)
+    found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
+    shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return shared / (len(own) + sizes - shared)
+
+
+def compare_block(ids: np.ndarray, values: np.ndarray, sets: list[np.ndarray],
+                  possible: list[int]) -> Iterator[tuple[object, object]]:
+    """Links that connect all texts of a block whose similarity reaches the threshold.
+    ``possible`` has the fewest matches that a pair needs after each step."""
+    # Texts closest to the block's middle come first: they link most of a group at once.
+    middle = np.partition(values, len(values) // 2, axis=0)[len(values) // 2]
+    order = np.argsort(-(values == middle).sum(axis=1), kind="stable")
+    ids, values, sets = ids[order], values[order], [sets[i] for i in order]
     group = np.arange(len(ids))
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
@@ -106,34 +131,46 @@ def compare_block(ids: np.ndarray, values: np.ndarray) -> Iterator[tuple[object,
             others, matches = others[kept], matches[kept]
             if not len(others):
                 break
-        for j in others:
-            yield ids[i], ids[j]
-        joined = np.unique(group[others[matches >= likely]])
-        if len(joined):
-            group[np.isin(group, joined)] = group[i]
-
-
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that share a band and survive the posterior test."""
+        others = others[np.argsort(-matches, kind="stable")]
+        while len(others):
+            some, others = others[:64], others[64:]
+            near = some[similarities(sets[i], [sets[j] for j in some]) >= THRESHOLD]
+            if len(near):
+                groups, first = np.unique(group[near], return_index=True)
+                for j in near[first]:
+                    yield ids[i], ids[j]
+                group[np.isin(group, groups)] = group[i]
+                others = others[group[others] != group[i]]
+
+
+def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that share a band and reach the threshold, as many as it takes
+    to connect each group of a bucket."""
     spread = [F.min(F.struct(F.xxhash64("id", F.lit(n)).alias("rank"), "id")).getField("id").alias(f"anchor{n}")
               for n in range(ANCHORS)]
-    banded = signed.select("id", F.posexplode("bands").alias("band", "key"))
+    banded = signed.select("id", "n_bytes", F.posexplode("bands").alias("band", "key"))
     buckets = (banded.groupBy("band", "key")
-               .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"), *spread)
+               .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"),
+                    F.bit_xor(F.xxhash64("id")).alias("members"), *spread)
                .where("n > 1"))
     # Near copies meet in many bands with the same members; one of these buckets is enough.
     chosen = (buckets.groupBy("n", "members")
-              .agg(F.min(F.struct("band", "key", F.array_distinct(F.array(*[f"anchor{n}" for n in range(ANCHORS)]))
+              .agg(F.min(F.struct("band", "key", "n_bytes", F.array_distinct(F.array(*[f"anchor{n}" for n in range(ANCHORS)]))
                                   .alias("anchors"))).alias("b"))
               .select("n", "b.*", F.xxhash64("b.band", "b.key").alias("bucket"),
-                      F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
+                      F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("b.n_bytes") / BLOCK_BYTES))
+                      .cast("int").alias("blocks")))
     chosen = stored(chosen, "jaccard-buckets")
     members = (banded.join(chosen.select("band", "key", "bucket", "blocks"), ["band", "key"])
                .select("id", "bucket", F.pmod(F.xxhash64("id", "band"), "blocks").alias("block")))
     anchors = (chosen.where("blocks > 1")
                .select(F.explode("anchors").alias("id"), "bucket", "blocks")
                .select("id", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))).alias("block")))
-    placed = members.unionByName(anchors).distinct().join(signed.select("id", "signature"), "id")
+    placed = stored(members.unionByName(anchors).distinct(), "jaccard-blocks")
+    met = docs.join(placed.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi").dropDuplicates([id_column])
+    placed = (placed.join(signed.select("id", "signature"), "id")
+              .join(shingle_sets(met, id_column, text_column), "id"))
+    possible = match_bounds(THRESHOLD, TOLERANCE)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -150,7 +187,8 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     def pairs(frame: pd.DataFrame, start: int, end: int) -> Iterator[pd.DataFrame]:
         if end - start > 1:
             values = np.frombuffer(b"".join(frame.signature.iloc[start:end]), np.uint32).reshape(-1, HASHES)
-            found = list(compare_block(frame.id.to_numpy()[start:end], values))
+            sets = [np.frombuffer(one, np.uint64) for one in frame.shingles.iloc[start:end]]
+            found = list(compare_block(frame.id.to_numpy()[start:end], values, sets, possible))
             if found:
                 yield pd.DataFrame(found, columns=["a", "b"])
 
@@ -160,32 +198,6 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The pairs whose shingle sets have a Jaccard similarity of at least the threshold,
-    with that ``similarity``."""
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                sets = [[np.unique(shingles[x:y]) for _, data, bounds in byte_blocks(part.column(column))
-                         for shingles, ends in [shingle_hashes(*word_hashes(data, bounds), SHINGLE_WORDS)]
-                         for x, y in zip(ends, ends[1:])] for column in (2, 3)]
-                shared = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
-                total = np.array([len(x) + len(y) for x, y in zip(*sets)]) - shared
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(shared / np.maximum(total, 1))], ["a", "b", "similarity"])
-
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(texts.join(involved, "id", "left_semi").dropDuplicates(["id"]), "jaccard-texts")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(verify, f"a {kind}, b {kind}, similarity double")
-            .where(F.col("similarity") >= THRESHOLD))
-
-
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``class_id``, the smallest id that links lead to from it. Each round
     points every node's larger neighbours, then its smaller ones, at its smallest, so long
@@ -222,8 +234,7 @@ def similar_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     copies = stored(copies, "jaccard-copies")
     distinct = (signed.where("signature is not null").join(copies.select(F.col("first_id").alias("id")), "id", "left_semi")
                 .dropDuplicates(["id"]))
-    pairs = stored(candidate_pairs(distinct), "jaccard-pairs")
-    links = stored(verified_links(docs, pairs, id_column, text_column), "jaccard-links")
+    links = stored(verified_links(distinct, docs, id_column, text_column), "jaccard-links")
     degree = (links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id")
               .agg(F.count("*").alias("n_links")))
     classes = components(links).withColumnRenamed("id", "first_id")
