@@ -89,3 +89,14 @@ def test_live_capture_of_a_frame_stream(spark, data_root, scratch):
     captured = spark.read.schema(CAPTURED_TRADE).json(f"{scratch}/capture")
     assert captured.count() == normalize_trades(spark, tables).count() > 0
     assert captured.where(F.col("capture_time").isNull()).count() == 0
+
+
+def test_frames_without_a_product_are_quarantined(spark, scratch):
+    """Made-up frames of a listed, an unlisted and no product, and a listed one without a price."""
+    from candlewick.plans.feed import clean_trades
+    frames = [_match(), _match(product_id="OAK-EUR"), _match(product_id=None), _match(price="n/a")]
+    _frames(spark, frames).write.parquet(f"{scratch}/feed_messages.parquet")
+    products = spark.createDataFrame([("ELM-EUR", "online"), ("OAK-EUR", "delisted")], "product_id string, status string")
+    products.write.parquet(f"{scratch}/products.parquet")
+    assert [r.recv_id for r in clean_trades(spark, scratch, f"{scratch}/out").collect()] == [0]
+    assert {r.recv_id for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()} == {2, 3}
