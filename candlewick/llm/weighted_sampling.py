@@ -10,13 +10,14 @@ the sum of the larger word counts.
 from __future__ import annotations
 
 from functools import lru_cache
-from math import exp, sqrt
+from math import exp, log, sqrt
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
 SAMPLES = 64
-AT_ONCE = 2
+#: A text's smallest value is above NEVER_LEAST / (its number of words) with a chance of exp(-NEVER_LEAST).
+NEVER_LEAST = 16.0
 BETWEEN = r"[\x20\x09-\x0D]+"
 #: Gamma(2, 1) values are read from a table of so many quantiles, but for its lowest ones,
 #: where a long text's samples lie: these are computed.
@@ -47,33 +48,37 @@ def log_gamma_value(bits: Column, logs: Column) -> Column:
 
 def weighted_samples(terms: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``samples``, an array of longs whose lower 24 bits name the sampled pairs.
-    ``terms`` has ``keys``, ``term`` (a 64-bit hash) and ``weight`` (above 0).
+    ``terms`` has ``keys``, ``term`` (a 64-bit hash), ``weight`` (above 0) and ``total``, the sum
+    of the text's weights or less.
 
-    A term's samples are drawn ``AT_ONCE`` to a row: with more of them in one row, the compiled
-    code would be too large for the virtual machine to optimise.
+    The smallest value of a text is exponential with rate ``total``. Pairs with a value above
+    ``NEVER_LEAST / total`` are left out before grouping: one sample in exp(NEVER_LEAST) would have
+    taken such a pair, and is 0 instead.
     """
     values = gamma_quantiles()
     plain, logs = F.lit(np.array(values)), F.lit(np.log(values))
-    part = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(AT_ONCE))).alias("part")
-    drawn = terms.select(*keys, "term", F.ln("weight").alias("log_weight"), part)
-    each = range(AT_ONCE)
-    drawn = drawn.select(*keys, "part", "log_weight", *[F.xxhash64("term", F.col("part") + k).alias(f"bits{k}") for k in each])
+    drawn = terms.select(*keys, "term", F.ln("weight").alias("log_weight"),
+                         (F.lit(log(NEVER_LEAST)) - F.ln("total")).alias("most"),
+                         F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("sample"))
     # Of the 64 bits, 10 give r, 22 give b and 32 give c.
-    r = [F.get(plain, F.col(f"bits{k}").bitwiseAND(F.lit(QUANTILES - 1)).cast("int")).alias(f"r{k}") for k in each]
-    b = [(F.shiftright(f"bits{k}", 10).bitwiseAND(F.lit(0x3FFFFF)) * F.lit(2.0 ** -22)).alias(f"b{k}") for k in each]
-    drawn = drawn.select("*", *r, *b)
-    drawn = drawn.select("*", *[F.floor(F.col("log_weight") / F.col(f"r{k}") + F.col(f"b{k}")).alias(f"t{k}") for k in each])
-    least = []
-    for k in each:
-        bits, t = F.col(f"bits{k}"), F.col(f"t{k}")
-        rank = log_gamma_value(F.shiftrightunsigned(bits, 32), logs) - F.col(f"r{k}") * (t - F.col(f"b{k}") + 1)
-        # Ranks lie between -128 and 128. With the rank in the upper bits, one long carries
-        # the minimum and the pair that attains it.
-        place = F.shiftleft(((rank + 128.0) * float(1 << 31)).cast("long"), 24)
-        least.append(F.min(place.bitwiseOR(bits.bitwiseXOR(t).bitwiseAND(F.lit(0xFFFFFF)))))
-    return (drawn.groupBy(*keys, "part").agg(F.array(*least).alias("drawn"))
-            .groupBy(*keys).agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("part", "drawn"))),
-                                                      lambda one: one["drawn"])).alias("samples")))
+    bits = F.xxhash64("term", "sample")
+    r = F.get(plain, bits.bitwiseAND(F.lit(QUANTILES - 1)).cast("int"))
+    b = F.shiftright(bits, 10).bitwiseAND(F.lit(0x3FFFFF)) * F.lit(2.0 ** -22)
+    t = F.floor(F.col("log_weight") / r + b)
+    rank = log_gamma_value(F.shiftrightunsigned(bits, 32), logs) - r * (t - b + 1)
+    # Ranks lie between -128 and 128. With the rank in the upper bits, one long carries
+    # the minimum and the pair that attains it.
+    place = F.shiftleft(((rank + 128.0) * float(1 << 31)).cast("long"), 24)
+    pair = place.bitwiseOR(bits.bitwiseXOR(t).bitwiseAND(F.lit(0xFFFFFF)))
+    # A rank is at least log(c) - r - log(weight), which is cheap and rules out most pairs.
+    low_logs = F.lit(np.array(LOWEST * [-99.0] + np.log(values).tolist()[LOWEST:]))
+    bound = F.get(low_logs, F.shiftrightunsigned(bits, 54).cast("int")) - r - F.col("log_weight")
+    least = (drawn.where(bound <= F.col("most")).where(rank <= F.col("most"))
+             .groupBy(*keys, "sample").agg(F.min(pair).alias("pair")))
+    found = least.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("sample", "pair"))).alias("found"))
+    every = F.transform(F.sequence(F.lit(0), F.lit(samples - 1)),
+                        lambda k: F.coalesce(F.try_element_at("found", k), F.lit(0).cast("long")))
+    return found.select(*keys, every.alias("samples"))
 
 
 def fingerprints(texts: DataFrame, keys: tuple[str, ...] = ("doc_id",), text_column: str = "text",
@@ -85,10 +90,13 @@ def fingerprints(texts: DataFrame, keys: tuple[str, ...] = ("doc_id",), text_col
     text. Equal texts have equal fingerprints. Deal large tables out by a key beforehand
     (``repartition``): texts are then exchanged once, and their many terms never.
     """
-    words = F.array_remove(F.split(F.coalesce(text_column, F.lit("")), BETWEEN), "")
-    words = F.when(F.size(words) > 0, words).otherwise(F.array(F.lit("")))
-    terms = (texts.select(*keys, F.explode(F.transform(words, lambda w: F.xxhash64(w))).alias("term"))
-             .groupBy(*keys, "term").agg(F.count("*").cast("double").alias("weight")))
+    # Without white space around it, a text splits into its words alone; an empty one into one empty word.
+    words = F.split(F.btrim(F.coalesce(text_column, F.lit("")), F.lit(" \t\n\x0b\f\r")), BETWEEN)
+    # The total is counted before words are dealt out to rows: later, each row would carry the whole text.
+    terms = (texts.select(*keys, words.alias("words"), F.size(words).alias("total"))
+             .select(*keys, "total", F.explode("words").alias("word"))
+             .groupBy(*keys, F.xxhash64("word").alias("term"))
+             .agg(F.count("*").cast("double").alias("weight"), F.max("total").alias("total")))
     digits = F.transform("samples", lambda s: F.lpad(F.lower(F.hex(s.bitwiseAND(F.lit(0xFFFFFF)))), 6, "0"))
     return weighted_samples(terms, list(keys), samples).select(*keys, F.array_join(digits, "").alias("fingerprint"))
 
