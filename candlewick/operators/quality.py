@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.ordered import materialize
@@ -257,3 +257,28 @@ def profile(trades: DataFrame, keys: Sequence[str] = TRADE_KEY, num_parts: int |
                     F.col("lag_p99").cast("bigint").alias("lag_p99"),
                     F.when(rec > 0, score(F.col("_unique") / rec, F.lit(1.0) - F.col("outliers") / rec))
                     .otherwise(F.lit(100.0)).alias("score")))
+
+
+ID_BLOCK_BITS = 20
+
+
+def missed_ids(trades: DataFrame) -> DataFrame:
+    """Runs of trade ids absent between a symbol's smallest and greatest id, with the time
+    of the trade before and after each run. Null ids are ignored.
+
+    Ids are compared within blocks of 2^20, so a busy symbol spreads over many tasks; a
+    second, small table of the blocks' ends finds the runs between blocks.
+    """
+    ids = (trades.where(F.col("trade_id").isNotNull())
+           .select("symbol", F.shiftright("trade_id", ID_BLOCK_BITS).alias("block"), "trade_id", "trade_time")
+           .repartition("symbol", "block").groupBy("symbol", "block", "trade_id")
+           .agg(F.min("trade_time").alias("earliest"), F.max("trade_time").alias("latest")))
+    seen = ids.select("symbol", "block", F.struct("trade_id", "earliest", "latest").alias("here"))
+    within = Window.partitionBy("symbol", "block").orderBy("here")
+    inside = seen.select("symbol", F.lag("here").over(within).alias("before"), F.col("here").alias("after"))
+    ends = seen.groupBy("symbol", "block").agg(F.min("here").alias("after"), F.max("here").alias("last"))
+    between = ends.select("symbol", F.lag("last").over(Window.partitionBy("symbol").orderBy("block")).alias("before"), "after")
+    first, last = F.col("before.trade_id") + 1, F.col("after.trade_id") - 1
+    return inside.unionByName(between).where(first <= last).select(
+        "symbol", first.alias("first_id"), last.alias("last_id"), (last - first + 1).alias("missed"),
+        F.col("before.earliest").alias("from_time"), F.col("after.latest").alias("to_time"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import change_pct, fixed_text, half_up_decimal, is_up
@@ -136,3 +136,22 @@ def merge_batch(current: DataFrame, new_items: DataFrame, batch_id: int) -> Data
     last write wins. Applying the same batch again gives the same table."""
     stamped = new_items.select(*SERVING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     return current_items(current.select(*SERVING_COLUMNS, "batch_id").unionByName(stamped))
+
+
+def daily_report(items: DataFrame) -> DataFrame:
+    """Current items summed up per symbol and UTC date, with the change from the close of the
+    symbol's latest earlier date that has one. Missing measures are skipped."""
+    def at(c: str) -> Column:
+        return F.when(F.col(c).isNotNull(), F.col("window_start"))
+
+    weight = F.when(F.col("vwap").isNotNull(), F.col("volume")).cast("double")
+    days = (items.groupBy("symbol", F.to_date(F.substring("window_start", 1, 10)).alias("bar_date"))
+            .agg(F.min_by("open", at("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", at("close")).alias("close"), F.sum("volume").alias("volume"),
+                 F.sum("trade_count").alias("trade_count"),
+                 F.try_divide(F.sum(F.col("vwap").cast("double") * weight), F.sum(weight)).alias("vwap")))
+    earlier = Window.partitionBy("symbol").orderBy("bar_date").rowsBetween(Window.unboundedPreceding, -1)
+    close, before = F.col("close").cast("double"), F.col("prev_close").cast("double")
+    return (days.withColumn("prev_close", F.last("close", ignorenulls=True).over(earlier))
+            .withColumn("change_pct", F.when(close.isNotNull() & (before == 0), F.lit(0.0))
+                        .otherwise(F.try_divide(close - before, before) * 100)))

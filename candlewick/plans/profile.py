@@ -141,3 +141,8 @@ def replay_delivery_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     trades = decode_payload(env, "data", StructType([StructField("trade_time", LongType())]),
                             keep=("approximateArrivalTimestamp",))
     return delivery_lag(trades, F.unix_millis(F.col("approximateArrivalTimestamp")), F.col("trade_time"))
+
+
+def missed_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trades the capture missed, as runs of ids to fetch again from the exchange."""
+    return q.missed_ids(table(spark, tables_dir, CAPTURED).select("symbol", "trade_id", "trade_time"))

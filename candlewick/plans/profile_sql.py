@@ -122,3 +122,13 @@ REPLAY_DELIVERY_LATENCY_SQL = _delivery_sql(
     "SELECT epoch_us(approximateArrivalTimestamp) // 1000 - trade_time AS lag_ms FROM ("
     + decoded_sql("kinesis_records", "data", ["approximateArrivalTimestamp"], [("trade_time", "bigint")])
     + ") WHERE trade_time IS NOT NULL")
+
+# Runs of absent trade ids between a symbol's captured ids.
+MISSED_TRADES_SQL = """
+SELECT symbol, before_id + 1 AS first_id, trade_id - 1 AS last_id, trade_id - before_id - 1 AS missed,
+       before_time AS from_time, latest AS to_time
+FROM (SELECT *, lag(trade_id) OVER w AS before_id, lag(earliest) OVER w AS before_time
+      FROM (SELECT symbol, trade_id, min(trade_time) AS earliest, max(trade_time) AS latest
+            FROM captured_trades WHERE trade_id IS NOT NULL GROUP BY symbol, trade_id)
+      WINDOW w AS (PARTITION BY symbol ORDER BY trade_id))
+WHERE trade_id - before_id > 1"""

@@ -80,3 +80,8 @@ def serving_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 def panel_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's display text per symbol."""
     return ops.panel_text(dashboard_panel(spark, tables_dir))
+
+
+def daily_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's prices, volume and VWAP per day, with the change from its previous close."""
+    return ops.daily_report(ops.current_items(_items(spark, tables_dir)))

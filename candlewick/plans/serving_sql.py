@@ -59,3 +59,19 @@ SELECT * EXCLUDE (rn) FROM (
     UNION ALL
     SELECT *, (SELECT max(batch_id) + 1 FROM bar_items) AS batch_id FROM ({serving_items_sql(OHLCV_1M_SQL)})))
 WHERE rn = 1"""
+
+# Current items per symbol and UTC date, with the change from the previous close.
+DAILY_MARKET_REPORT_SQL = f"""
+SELECT *, CASE WHEN close IS NOT NULL AND prev_close = 0 THEN 0.0
+               ELSE (CAST(close AS DOUBLE) - CAST(prev_close AS DOUBLE)) / CAST(prev_close AS DOUBLE) * 100 END AS change_pct
+FROM (
+  SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY bar_date
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_close
+  FROM (
+    SELECT symbol, CAST(window_start[1:10] AS DATE) AS bar_date,
+           arg_min(open, window_start) FILTER (open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+           arg_max(close, window_start) FILTER (close IS NOT NULL) AS close, sum(volume) AS volume,
+           CAST(sum(trade_count) AS BIGINT) AS trade_count,
+           sum(CAST(vwap AS DOUBLE) * CAST(volume AS DOUBLE))
+             / nullif(sum(CAST(volume AS DOUBLE)) FILTER (vwap IS NOT NULL), 0) AS vwap
+    FROM ({SERVING_CURRENT_SQL}) GROUP BY ALL))"""

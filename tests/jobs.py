@@ -62,6 +62,8 @@ WITH_SQL = {
     "latest_snapshot": (serving.latest_snapshot, serving_sql.LATEST_SNAPSHOT_SQL),
     "dashboard_panel": (serving.dashboard_panel, serving_sql.DASHBOARD_PANEL_SQL),
     "bar_series": (serving.bar_series, serving_sql.BAR_SERIES_SQL),
+    "daily_market_report": (serving.daily_market_report, serving_sql.DAILY_MARKET_REPORT_SQL),
+    "missed_trades": (profile.missed_trades, profile_sql.MISSED_TRADES_SQL),
     "serving_symbols": (serving.serving_symbols, serving_sql.SERVING_SYMBOLS_SQL),
     "trade_gaps": (replay.trade_gaps, replay_sql.TRADE_GAPS_SQL),
     "retime_trades": (replay.retime_trades, replay_sql.RETIME_TRADES_SQL),
