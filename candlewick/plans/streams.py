@@ -23,7 +23,7 @@ from candlewick.sources.capture import stream_capture
 from candlewick.sources.tables import table_path
 from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion,
                                        start_archive, start_console, start_pipeline, stream_bars)
-from candlewick.streaming.progress import progress_table
+from candlewick.streaming.progress import progress_log
 
 WATERMARK = "30 seconds"
 TRADE_KEY = ("trade_id", "symbol")
@@ -132,9 +132,11 @@ def backfill_bars_from_capture(spark: SparkSession, capture_dir: str, out: str |
     root = out_dir(spark, out, "backfill")
     trades = stream_capture(spark, capture_dir, files_per_trigger, CAPTURED_TRADE, fmt, name_glob)
     bars = ohlcv_bars(trades, "1 minute", watermark=WATERMARK)
-    query = start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)
-    run_to_completion([query])
-    late = progress_table(spark, [query]).agg(F.sum("rows_dropped_by_watermark")).first()[0]
+    with progress_log(spark) as log:
+        query = start_archive(bars, f"{root}/archive", f"{root}/checkpoints/archive", AVAILABLE_NOW)
+        run_to_completion([query])
+        counters = log.table(spark, [query])
+    late = counters.agg(F.sum("rows_dropped_by_watermark")).first()[0]
     if late:
         raise RuntimeError(f"{late} bar updates came too late; read more files per trigger")
     return _read_or_empty(spark, f"{root}/archive", BAR).select(*BAR_COLUMNS)
@@ -150,7 +152,8 @@ def stream_progress_counters(spark: SparkSession, tables_dir: str, out: str | No
     per second, duration, rows dropped behind the watermark and rows held in state."""
     start(spark)
     paths = PipelinePaths.under(out_dir(spark, out, "stream_progress"))
-    return progress_table(spark, run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths))
+    with progress_log(spark) as log:
+        return log.table(spark, run_envelope_pipeline(spark, _table_files(spark, tables_dir, KAFKA), None, paths))
 
 
 def stream_console_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,9 +161,10 @@ def stream_console_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     report the monitor's micro-batches."""
     start(spark)
     envelopes = stream_kafka_envelopes(spark, _table_files(spark, tables_dir, KAFKA))
-    q = start_console(stream_bars(envelopes, "value", WATERMARK), AVAILABLE_NOW, name="bar_console")
-    run_to_completion([q])
-    return progress_table(spark, [q])
+    with progress_log(spark) as log:
+        q = start_console(stream_bars(envelopes, "value", WATERMARK), AVAILABLE_NOW, name="bar_console")
+        run_to_completion([q])
+        return log.table(spark, [q])
 
 
 def stream_late_drops(spark: SparkSession, envelope_dir: str, out: str | None = None,
@@ -176,9 +180,11 @@ def stream_late_drops(spark: SparkSession, envelope_dir: str, out: str | None =
     start(spark)
     root = out_dir(spark, out, "stream_late_drops")
     paths = PipelinePaths.under(root)
-    queries = run_envelope_pipeline(spark, envelope_dir, None, paths, files_per_trigger=files_per_trigger,
-                                    unrounded_path=f"{root}/bars")
-    progress = progress_table(spark, queries).where(F.col("query") == "bar_serving").agg(
+    with progress_log(spark) as log:
+        queries = run_envelope_pipeline(spark, envelope_dir, None, paths, files_per_trigger=files_per_trigger,
+                                        unrounded_path=f"{root}/bars")
+        counters = log.table(spark, queries)
+    progress = counters.where(F.col("query") == "bar_serving").agg(
         F.count(F.lit(1)).alias("micro_batches"),
         F.coalesce(F.sum("rows_dropped_by_watermark"), F.lit(0)).alias("state_rows_dropped"))
     trades = (decode_payload(spark.read.parquet(envelope_dir), "value")

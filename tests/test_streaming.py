@@ -140,14 +140,21 @@ def test_batch_model_of_late_drops_matches_the_stream(spark, scratch):
 
 def test_progress_counters_account_for_every_record(spark, scratch):
     from candlewick.plans.streams import run_envelope_pipeline
-    from candlewick.streaming.progress import progress_table
+    from candlewick.streaming.progress import progress_log
     folder = f"{scratch}/in"
     _write_batches(folder, BATCHES)
-    queries = run_envelope_pipeline(spark, folder, None, PipelinePaths.under(f"{scratch}/out"), files_per_trigger=1)
-    rows = progress_table(spark, queries).collect()
+    history = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(history, 2)  # fewer than there are micro-batches
+    try:
+        with progress_log(spark) as log:
+            queries = run_envelope_pipeline(spark, folder, None, PipelinePaths.under(f"{scratch}/out"), files_per_trigger=1)
+            rows = log.table(spark, queries).collect()
+    finally:
+        spark.conf.unset(history)
     records = sum(len(b) for b in BATCHES)
     for name in ("bar_archive", "bar_serving"):
         mine = [r for r in rows if r.query == name]
+        assert sum(r.input_rows > 0 for r in mine) == len(BATCHES)
         assert sum(r.input_rows for r in mine) == records
         assert sum(r.without_time or 0 for r in mine) == 1
 
