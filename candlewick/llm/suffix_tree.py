@@ -7,26 +7,31 @@ after it diverge enough from those after the next shorter state. A state's distr
 smoothed with that of the shorter one, and a symbol is scored by the longest state that
 ends where it begins.
 
-All training texts are counted. A context needs a share of ``LEAST_SHARE`` of all symbols,
-so there are at most ``DEPTH / LEAST_SHARE`` states, whatever the size of the corpus; this
-bounds what is sent to the tasks.
+All training texts are counted, and every context of ``LEAST_COUNT`` symbols is tested, so
+the tree grows with the corpus. It is never held in one place: the contexts that end in the
+same three symbols form a subtree, which one task grows and applies to the runs of symbols
+to be scored. Texts look up the most frequent runs in their own task and join the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from candlewick.llm.tables import stored
 from candlewick.llm.token_hashes import IS_SPACE, LOWER, byte_blocks, word_hashes
 
-DEPTH = 5
-LEAST_SHARE = 1e-6
+DEPTH = 7
 LEAST_COUNT = 4
+#: So many of the most frequent grams are looked up inside the tasks; all others are joined.
+HELD_GRAMS = 6_000_000
+#: Subtrees are grown together until they have so many grams.
+SUBTREE_GRAMS = 1 << 20
 #: Words with at least this share of all tokens are looked up inside the tasks (at most
 #: 1 / FREQUENT_SHARE of them); rarer ones are joined.
 FREQUENT_SHARE = 5e-6
@@ -52,92 +57,180 @@ def symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, out_bounds
 
 
-def grams(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each symbol, the ``DEPTH`` symbols before it, the nearest one in the highest
+def grams(text: np.ndarray, bounds: np.ndarray, depth: int = DEPTH) -> np.ndarray:
+    """For each symbol, the ``depth`` symbols before it, the nearest one in the highest
     byte, and itself in the lowest. Line ends stand before a text's first symbol."""
     keys = text.astype(np.uint64)
-    wide = np.concatenate((np.full(DEPTH, LINE_END, np.uint64), keys))
-    for back in range(1, DEPTH + 1):
-        keys |= wide[DEPTH - back:len(wide) - back] << np.uint64(8 * (DEPTH + 1 - back))
-    padding = np.uint64(int.from_bytes(bytes([LINE_END]) * DEPTH, "big"))
-    for place in range(DEPTH):
+    wide = np.concatenate((np.full(depth, LINE_END, np.uint64), keys))
+    for back in range(1, depth + 1):
+        keys |= wide[depth - back:len(wide) - back] << np.uint64(8 * (depth + 1 - back))
+    padding = np.uint64(int.from_bytes(bytes([LINE_END]) * depth, "big"))
+    for place in range(depth):
         at = bounds[:-1] + place
         at = at[at < bounds[1:]]
-        own = np.uint64((1 << 8 * (DEPTH - place)) - 1) << np.uint64(8)
+        own = np.uint64((1 << 8 * (depth - place)) - 1) << np.uint64(8)
         keys[at] = (keys[at] & ~own) | (padding << np.uint64(8) & own)
     return keys
 
 
 class Counts:
-    """Counts of 64-bit keys, handed on whenever more than ``most`` different ones are held."""
+    """Counts of 64-bit keys in training texts and in all texts, handed on whenever more than
+    ``most`` different keys are held."""
 
-    def __init__(self, most: int = 4_000_000):
+    def __init__(self, most: int = 5_000_000):
         self.most, self.held, self.keys, self.n = most, 0, [], []
 
-    def add(self, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def add(self, keys: np.ndarray, trained: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         keys, n = np.unique(keys, return_counts=True)
         self.keys.append(keys)
-        self.n.append(n)
+        self.n.append(np.stack((n * trained, n), axis=1))
         self.held += len(keys)
         if self.held > self.most:
             keys, n = self.merged()
-            if len(keys) > self.most / 2:
+            if len(keys) > self.most * 0.7:
                 yield keys, n
             else:
                 self.keys, self.n, self.held = [keys], [n], len(keys)
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, n = np.concatenate([*self.keys, np.zeros(0, np.uint64)]), np.concatenate([*self.n, np.zeros(0, np.int64)])
+        keys, n = np.concatenate([*self.keys, np.zeros(0, np.uint64)]), np.concatenate([*self.n, np.zeros((0, 2), np.int64)])
         self.keys, self.n, self.held = [], [], 0
         order = np.argsort(keys)
         keys, n = keys[order], n[order]
         starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-        return keys[starts], np.add.reduceat(n, starts) if len(keys) else n
+        return keys[starts], np.add.reduceat(n, starts, axis=0) if len(keys) else n
 
 
-def corpus_counts(texts: DataFrame, text_column: str = "text") -> DataFrame:
-    """``kind`` (gram or word), ``key`` and ``n`` over all of ``texts``."""
+def key_counts(texts: DataFrame, training: Column, text_column: str,
+               keys_of: Callable[[np.ndarray, np.ndarray, bool], list[np.ndarray]]) -> DataFrame:
+    """``kind`` (the place in what ``keys_of`` lists for a block), ``key``, ``n`` (times in the rows
+    where ``training`` is true) and ``uses`` (times in all rows), as counted in each task."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)),
-                                               pa.array(n.astype(np.int64))], ["kind", "key", "n"])
-        seen = Counts(), Counts()
+        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for at in range(0, len(keys), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys[part]), kind, np.int8)), pa.array(keys[part].view(np.int64)),
+                     pa.array(n[part, 0].astype(np.int64)), pa.array(n[part, 1].astype(np.int64))], ["kind", "key", "n", "uses"])
+        seen: defaultdict[int, Counts] = defaultdict(Counts)
         for batch in batches:
-            for _, data, bounds in byte_blocks(batch.column(0)):
-                words = np.concatenate((word_hashes(data, bounds)[0], np.full(len(bounds) - 1, END_OF_TEXT, np.uint64)))
-                for kind, keys in enumerate((grams(*symbols(data, bounds)), words)):
-                    for found in seen[kind].add(keys):
-                        yield rows(kind, *found)
-        for kind in (0, 1):
-            yield rows(kind, *seen[kind].merged())
-
-    counted = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(count, "kind byte, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SuffixTree:
-    """Per depth: the states' contexts and the log10 share they leave to the shorter state;
-    the pairs of context and symbol seen and their log10 probabilities."""
-    contexts: list[np.ndarray]
-    left: list[np.ndarray]
-    pairs: list[np.ndarray]
-    logs: list[np.ndarray]
-
-    def gram_logs(self, keys: np.ndarray) -> np.ndarray:
-        """log10 of each gram's last symbol under the longest state before it."""
-        keys, back = np.unique(keys, return_inverse=True)
-        out, open_rows, symbol = np.zeros(len(keys)), np.arange(len(keys)), keys & np.uint64(255)
-        for depth in range(DEPTH, -1, -1):
-            context = keys[open_rows] >> np.uint64(8 * (DEPTH - depth + 1))
-            state, is_state = find(self.contexts[depth], context)
-            pair, seen = find(self.pairs[depth], context << np.uint64(8) | symbol[open_rows])
-            seen &= is_state
-            out[open_rows[seen]] += self.logs[depth][pair[seen]]
-            skipped = is_state & ~seen
-            out[open_rows[skipped]] += self.left[depth][state[skipped]]
-            open_rows = open_rows[~seen]
-        return out[back]
+            for trained in (True, False):
+                column = batch.column(0).filter(batch.column(1) if trained else pc.invert(batch.column(1)))
+                for _, data, bounds in byte_blocks(column):
+                    for kind, keys in enumerate(keys_of(data, bounds, trained)):
+                        for full in seen[kind].add(keys, trained):
+                            yield from rows(kind, *full)
+        for kind, counts in seen.items():
+            yield from rows(kind, *counts.merged())
+
+    return (texts.select(F.col(text_column).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("trained"))
+            .mapInArrow(count, "kind byte, key long, n long, uses long"))
+
+
+def corpus_counts(texts: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
+    """``kind``, ``key`` and ``n`` (times in training texts) of all grams of three symbols (kind 0)
+    and of the words of training texts (kind 1)."""
+    def keys_of(data: np.ndarray, bounds: np.ndarray, trained: bool) -> list[np.ndarray]:
+        short = grams(*symbols(data, bounds), 2)
+        return [short, np.concatenate((word_hashes(data, bounds)[0], np.full(len(bounds) - 1, END_OF_TEXT, np.uint64)))] if trained else [short]
+
+    return key_counts(texts, training, text_column, keys_of).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+
+def gram_counts(texts: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
+    """``key``, ``n`` and ``uses`` of all grams; one counted in several tasks has several rows."""
+    return key_counts(texts, training, text_column, lambda data, bounds, _: [grams(*symbols(data, bounds))]).drop("kind")
+
+
+def refined(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of each pair of a context (numbered from 0) and a symbol seen ``n`` times after
+    it, given the chances under the next shorter state.
+
+    A context becomes a state if its symbols are likelier under their own frequencies than under
+    the shorter state by more than one nat per different symbol and 3 in all.
+    """
+    sums, kinds = np.bincount(context, n), np.bincount(context, n > 0)
+    seen = np.flatnonzero(n)
+    of = context[seen]
+    gain = np.bincount(of, n[seen] * np.log(n[seen] / sums[of] / shorter[seen]), len(sums))
+    state = (sums >= LEAST_COUNT) & (gain > kinds + 3)
+    own = (n + kinds[context] * shorter) / np.maximum(sums + kinds, 1)[context]
+    return np.where(state[context], own, shorter)
+
+
+def short_states(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of two symbols in ``corpus_counts``, sorted, and the chance of each symbol after them."""
+    table = counted.where("kind = 0").select("key", "n").toArrow()
+    key, n = (table.column(i).to_numpy().astype(np.int64) for i in range(2))
+    context, symbol = key >> 8, key & 255
+    contexts, of = np.unique(context, return_inverse=True)
+    two = np.zeros((len(contexts), 256))
+    two[of, symbol] = n
+    one = np.zeros((256, 256))
+    np.add.at(one, contexts >> 8, two)
+    single = one.sum(axis=0)
+    chance = np.tile((single + 1) / (single.sum() + 256), (256, 1))
+    for n, nearest in ((one, np.arange(256)), (two, contexts >> 8)):
+        chance = refined(np.repeat(np.arange(len(n)), 256), n.ravel(), chance[nearest].ravel()).reshape(-1, 256) if len(n) else n
+    return contexts.astype(np.uint64), chance
+
+
+def gram_scores(all_grams: DataFrame, counted: DataFrame) -> DataFrame:
+    """``key``, ``uses`` and ``score`` of each gram in ``gram_counts``: log10 of the chance of its last
+    symbol under the longest state before it. ``counted`` has the ``corpus_counts`` of the same texts."""
+    shared = all_grams.sparkSession.sparkContext.broadcast(short_states(counted))
+    subtree = np.uint64(8 * (DEPTH - 2))
+
+    def scored(keys: np.ndarray, n: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+        contexts, chances = shared.value
+        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+        keys, n, uses = keys[starts], np.add.reduceat(n, starts), np.add.reduceat(uses, starts)
+        symbol = keys & np.uint64(255)
+        chance = chances[np.searchsorted(contexts, keys >> np.uint64(8 * (DEPTH - 1))), symbol.astype(np.int64)]
+        for depth in range(3, DEPTH + 1):
+            pairs, first, back = np.unique(keys >> np.uint64(8 * (DEPTH - depth + 1)) << np.uint64(8) | symbol,
+                                           return_index=True, return_inverse=True)
+            context = pairs >> np.uint64(8)
+            numbers = np.concatenate(([0], np.cumsum(context[1:] != context[:-1])))
+            chance = refined(numbers, np.bincount(back, n), chance[first])[back]
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(uses), pa.array(np.log10(chance))],
+                                          ["key", "uses", "score"])
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows, most = [], 0, SUBTREE_GRAMS
+        for batch in batches:
+            held.append([batch.column(i).to_numpy() for i in range(3)])
+            rows += batch.num_rows
+            if rows >= most:
+                keys, n, uses = map(np.concatenate, zip(*held))
+                keys = keys.view(np.uint64)
+                ended = np.flatnonzero(keys >> subtree != keys[-1] >> subtree)
+                cut = ended[-1] + 1 if len(ended) else 0
+                if cut:
+                    yield scored(keys[:cut], n[:cut], uses[:cut])
+                held, rows = [[keys[cut:].view(np.int64), n[cut:], uses[cut:]]], rows - cut
+                most = max(SUBTREE_GRAMS, 2 * rows)
+        if rows:
+            keys, n, uses = map(np.concatenate, zip(*held))
+            yield scored(keys.view(np.uint64), n, uses)
+
+    return (all_grams.repartition(F.shiftrightunsigned("key", int(subtree)))
+            .sortWithinPartitions("key").mapInArrow(grow, "key long, uses long, score double"))
+
+
+def most_used(scores: DataFrame) -> int:
+    """The fewest uses with which at most ``HELD_GRAMS`` grams are as frequent."""
+    table = scores.groupBy("uses").agg(F.count("*").alias("grams")).orderBy(F.desc("uses")).toArrow()
+    uses, total = table.column(0).to_numpy(), np.cumsum(table.column(1).to_numpy())
+    fitting = uses[total <= HELD_GRAMS]
+    return int(fitting[-1]) if len(fitting) else int(uses[0]) + 1 if len(uses) else 1
+
+
+def sorted_table(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in unsigned order and their values."""
+    keys = table.column(0).to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table.column(1).to_numpy()[order]
 
 
 def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,50 +241,6 @@ def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def grow_tree(counted: DataFrame) -> SuffixTree:
-    """The tree of the grams in ``counted``.
-
-    Contexts of ``LEAST_COUNT`` symbols and ``LEAST_SHARE`` of all are tested, short ones
-    first. One becomes a state if its symbols are likelier under their own frequencies than
-    under the shorter state by more than one nat per different symbol and 3 in all.
-    """
-    all_grams = counted.where("kind = 0")
-    total = all_grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    least = max(LEAST_COUNT, int(total * LEAST_SHARE))
-    levels = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftrightunsigned("key", 8 * (DEPTH - d + 1)).alias("context"))
-                       for d in range(1, DEPTH + 1)])
-    pairs = (all_grams.select(F.explode(levels).alias("c"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-             .groupBy("c.depth", "c.context", "symbol").agg(F.sum("n").alias("n")))
-    pairs = stored(pairs, "tree-counts")
-    common = pairs.groupBy("depth", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-    table = pairs.join(common, ["depth", "context"]).select("depth", "context", "symbol", "n").toArrow()
-    depth, context, symbol, n = (table.column(i).to_numpy() for i in range(4))
-    single = {row.symbol: row.n for row in all_grams.groupBy(F.col("key").bitwiseAND(F.lit(255)).alias("symbol"))
-              .agg(F.sum("n").alias("n")).collect()}
-    chance = np.array([(single.get(s, 0) + 1) / (total + 256) for s in range(256)])
-    tree = SuffixTree([np.zeros(1, np.uint64)], [np.zeros(1)], [np.arange(256, dtype=np.uint64)], [np.log10(chance)])
-    above, above_chance = np.arange(256, dtype=np.uint64), chance
-    for d in range(1, DEPTH + 1):
-        at = depth == d
-        key = context[at].astype(np.uint64) << np.uint64(8) | symbol[at].astype(np.uint64)
-        order = np.argsort(key)
-        key, c = key[order], n[at][order].astype(float)
-        contexts, starts, of = np.unique(key >> np.uint64(8), return_index=True, return_inverse=True)
-        shorter = above_chance[find(above, key >> np.uint64(16) << np.uint64(8) | key & np.uint64(255))[0]] if len(key) else c
-        sums = np.bincount(of, c, len(contexts))
-        kinds = np.bincount(of, minlength=len(contexts)).astype(float)
-        gain = np.bincount(of, c * np.log(c / sums[of] / shorter), len(contexts)) if len(key) else sums
-        state = gain > kinds + 3
-        own = (c + kinds[of] * shorter) / (sums + kinds)[of] if len(key) else c
-        chances = np.where(state[of], own, shorter)
-        tree.contexts.append(contexts[state])
-        tree.left.append(np.log10(kinds / (sums + kinds))[state])
-        tree.pairs.append(key[state[of]])
-        tree.logs.append(np.log10(own[state[of]]))
-        above, above_chance = key, chances
-    return tree
-
-
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every row of ``docs``, learning from the rows where ``training`` is true.
 
@@ -200,21 +249,24 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     one added to each count) and ``score`` (by the suffix tree). Null texts are empty.
     Rows that repeat an id are scored each. Without training texts, all symbols are alike.
     """
-    counted = stored(corpus_counts(docs.where(training), text_column), "corpus-counts")
+    counted = stored(corpus_counts(docs, training, text_column), "corpus-counts")
     words = counted.where("kind = 1").select(F.col("key").alias("word"), "n")
     train_tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") >= max(1, train_tokens * FREQUENT_SHARE)).toArrow()
-    known = frequent.column("word").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(known)
-    known, known_logs = known[order], np.log10(frequent.column("n").to_numpy()[order] + 1.0)
-    shared = docs.sparkSession.sparkContext.broadcast((grow_tree(counted), known, known_logs))
+    known, known_n = sorted_table(words.where(F.col("n") >= max(1, train_tokens * FREQUENT_SHARE)).toArrow())
+    gram_table = stored(gram_scores(gram_counts(docs, training, text_column), counted), "gram-scores")
+    least = most_used(gram_table)
+    held = sorted_table(gram_table.where(F.col("uses") >= least).select("key", "score").toArrow())
+    shared = docs.sparkSession.sparkContext.broadcast((*held, known, np.log10(known_n + 1.0)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, known_logs = shared.value
+        held, held_scores, known, known_logs = shared.value
         for batch in batches:
             for first, data, bounds in byte_blocks(batch.column(1)):
                 text, ends = symbols(data, bounds)
-                logs = np.add.reduceat(tree.gram_logs(grams(text, ends)), ends[:-1])
+                keys, back = np.unique(grams(text, ends), return_inverse=True)
+                place, is_held = find(held, keys)
+                logs = np.add.reduceat(np.where(is_held, held_scores[place] if len(held) else 0.0, 0.0)[back], ends[:-1])
+                others = np.flatnonzero(~is_held[back])
                 hashes, starts = word_hashes(data, bounds)
                 rows = len(bounds) - 1
                 row = np.repeat(np.arange(rows), np.diff(starts))
@@ -226,18 +278,25 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, rows), pa.array(np.diff(starts) + 1), pa.array(found.astype(np.int64)),
                     pa.array(base.astype(float)), pa.array(logs),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~is_known].view(np.int64)))],
-                    ["id", "n_tokens", "found", "base", "score", "rare"])
+                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~is_known].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(others, ends).astype(np.int32)),
+                                             pa.array(keys[back[others]].view(np.int64)))],
+                    ["id", "n_tokens", "found", "base", "score", "rare", "grams"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     scored = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-                    .mapInArrow(score, f"id {kind}, n_tokens long, found long, base double, score double, rare array<bigint>")
+                    .mapInArrow(score, f"id {kind}, n_tokens long, found long, base double, score double, "
+                                       "rare array<bigint>, grams array<bigint>")
                     .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
     others = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
               .join(words, "word").groupBy("row")
               .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more_base")))
+    more_score = (scored.select("row", F.explode("grams").alias("key"))
+                  .join(gram_table.where(F.col("uses") < least).select("key", F.col("score").alias("gram_score")), "key")
+                  .groupBy("row").agg(F.sum("gram_score").alias("more_score")))
     per_token = float(np.log10(train_tokens + different + 1))
-    return scored.join(others, "row", "left").select(
+    return scored.join(others, "row", "left").join(more_score, "row", "left").select(
         F.col("id").alias(id_column), "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"), "score")
+        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

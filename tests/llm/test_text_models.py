@@ -32,14 +32,33 @@ def test_base_score_counts_and_held_out_gain(spark):
 
 
 def test_symbol_probabilities_sum_to_one(spark):
-    import numpy as np
     docs = spark.createDataFrame([(i, sentence(i, 60)) for i in range(50)], "doc_id long, text string")
-    tree = suffix_tree.grow_tree(suffix_tree.corpus_counts(docs).cache())
-    assert len(tree.contexts[2]) > 0
-    for context in (b"\n" * suffix_tree.DEPTH, b"kadan", b"l lup", b"zzzzz"):
-        before = int.from_bytes(context[::-1], "big") << 8
-        total = 10 ** tree.gram_logs(np.array([before + s for s in range(256)], np.uint64))
-        assert 0.5 < total.sum() <= 1 + 1e-9
+    counted, all_grams = suffix_tree.corpus_counts(docs, F.lit(True)).cache(), suffix_tree.gram_counts(docs, F.lit(True)).cache()
+    for context in (b"\n" * suffix_tree.DEPTH, b"a kadan", b"el lupo", b"zzzzzzz"):
+        keys = [int.from_bytes(context[::-1], "big") << 8 | s for s in range(256)]
+        asked = spark.createDataFrame([(key, 0, 0) for key in keys], all_grams.schema)
+        short = spark.createDataFrame([(0, key >> 48 << 8 | key & 255, 0) for key in keys], counted.schema)
+        scores = {r.key: r.score for r in suffix_tree.gram_scores(
+            all_grams.unionByName(asked), counted.unionByName(short).groupBy("kind", "key").agg(F.sum("n").alias("n"))).collect()}
+        assert sum(10 ** scores[key] for key in keys) == pytest.approx(1)
+
+
+def test_contexts_count_the_same_in_a_larger_corpus(spark):
+    """Six uses of a rare word teach what follows it, however much other text there is."""
+    rare = [(i, "quixotry") for i in range(6)]
+    for others in (50, 6000):
+        docs = spark.createDataFrame(rare + [(10 + i, sentence(i, 200)) for i in range(others)], "doc_id long, text string")
+        scores = {r.key: r.score for r in suffix_tree.gram_scores(
+            suffix_tree.gram_counts(docs, F.lit(True)), suffix_tree.corpus_counts(docs, F.lit(True))).collect()}
+        assert scores[int.from_bytes(b"rtoxiuqy", "big")] > math.log10(0.5)
+
+
+def test_joined_grams_score_like_held_ones(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, sentence(i, 60)) for i in range(60)], "doc_id long, text string")
+    expected = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()}
+    monkeypatch.setattr(suffix_tree, "HELD_GRAMS", 100)
+    monkeypatch.setattr(suffix_tree, "SUBTREE_GRAMS", 50)
+    assert {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()} == pytest.approx(expected)
 
 
 def test_scores_of_odd_rows_and_empty_tables(spark):
