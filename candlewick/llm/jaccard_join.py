@@ -6,8 +6,8 @@ time: with m of n values equal and a flat prior, the similarity has a Beta(m+1,
 posterior, and a pair is dropped once the posterior chance of reaching the threshold
 falls below a tolerance. What survives is verified there on the exact shingle sets.
 
-A group of similar texts gives links that connect it, not all its pairs: within a bucket, a
-pair whose texts are already connected by verified links is skipped. Equal texts are one node.
+Every pair is verified once, in the first band that it shares, and counts as a link of both
+texts. Only links that connect a group leave a task, not all its pairs. Equal texts are one node.
 """
 
 from __future__ import annotations
@@ -29,11 +29,10 @@ HASHES = 128
 BAND = 5
 STEP = 16
 TOLERANCE = 1e-3
-#: A larger bucket is compared in several blocks of about this many texts or bytes, each of
-#: which also holds the bucket's anchors, so that similar texts of two blocks stay connected.
+#: A larger bucket is cut into blocks of about this many texts or bytes, and each pair of
+#: blocks is compared on its own.
 BLOCK_TEXTS = 1000
 BLOCK_BYTES = 64 << 20
-ANCHORS = 8
 
 
 def reaches(matches: int, n: int, threshold: float) -> float:
@@ -59,6 +58,15 @@ def minhashes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_keys(values: np.ndarray) -> np.ndarray:
+    """The hash of each band of every row of MinHash values."""
+    keys = np.zeros((len(values), HASHES // BAND), np.uint64)
+    for i in range(BAND):
+        keys = (keys ^ values[:, i:HASHES // BAND * BAND:BAND]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
 def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id``, ``copy_key`` (equal for equal texts), ``n_bytes``, ``signature`` and the hashes
     of its ``bands``; the last two are null for a text without words."""
@@ -71,11 +79,7 @@ def signatures(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
                 signature, bands = [None] * rows, [None] * rows
                 if filled.any():
                     values = minhashes(shingles, ends)
-                    keys = np.zeros((len(values), HASHES // BAND), np.uint64)
-                    for i in range(BAND):
-                        keys = (keys ^ values[:, i:HASHES // BAND * BAND:BAND]) * np.uint64(0x9E3779B97F4A7C15)
-                        keys ^= keys >> np.uint64(29)
-                    for row, value, key in zip(np.flatnonzero(filled), values, keys.view(np.int64), strict=True):
+                    for row, value, key in zip(np.flatnonzero(filled), values, band_keys(values).view(np.int64), strict=True):
                         signature[row], bands[row] = value.tobytes(), key
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(i).slice(first, rows) for i in range(3)],
@@ -104,25 +108,20 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
     return texts.mapInArrow(collect, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary")
 
 
-def similarities(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Jaccard similarity of a set to each of several; sets are sorted arrays and not empty."""
-    sizes, values = np.array([len(other) for other in others]), np.concatenate(others)
-    found = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
-    shared = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
-    return shared / (len(own) + sizes - shared)
-
-
-def compare_block(ids: np.ndarray, values: np.ndarray, sets: list[np.ndarray],
-                  possible: list[int]) -> Iterator[tuple[object, object]]:
-    """Links that connect all texts of a block whose similarity reaches the threshold.
+def compare_blocks(values: np.ndarray, sets: list[np.ndarray], block: np.ndarray, band: int,
+                   possible: list[int]) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect the texts whose similarity reaches the threshold, and how many such
+    partners each text has. Texts of one block are compared with those of the other, or with each
+    other if there is only one. Pairs that share a band before ``band`` are left to that one.
     ``possible`` has the fewest matches that a pair needs after each step."""
-    # Texts closest to the block's middle come first: they link most of a group at once.
-    middle = np.partition(values, len(values) // 2, axis=0)[len(values) // 2]
-    order = np.argsort(-(values == middle).sum(axis=1), kind="stable")
-    ids, values, sets = ids[order], values[order], [sets[i] for i in order]
-    group = np.arange(len(ids))
-    for i in range(len(ids) - 1):
-        others = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+    keys, sizes = band_keys(values)[:, :band], np.array([len(one) for one in sets])
+    different, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    codes, own = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(different), bool)
+    one_block, group = (block == block[0]).all(), np.arange(len(sets))
+    links, partners = [], np.zeros(len(sets), np.int64)
+    for i in range(len(sets) - 1):
+        others = np.arange(i + 1, len(sets)) if one_block else i + 1 + np.flatnonzero(block[i + 1:] != block[i])
+        others = others[~(keys[others] == keys[i]).any(axis=1)]
         matches = np.zeros(len(others), np.int64)
         for step, least in enumerate(possible):
             part = slice(step * STEP, (step + 1) * STEP)
@@ -131,44 +130,39 @@ def compare_block(ids: np.ndarray, values: np.ndarray, sets: list[np.ndarray],
             others, matches = others[kept], matches[kept]
             if not len(others):
                 break
-        others = others[np.argsort(-matches, kind="stable")]
-        while len(others):
-            some, others = others[:64], others[64:]
-            near = some[similarities(sets[i], [sets[j] for j in some]) >= THRESHOLD]
-            if len(near):
-                groups, first = np.unique(group[near], return_index=True)
-                for j in near[first]:
-                    yield ids[i], ids[j]
-                group[np.isin(group, groups)] = group[i]
-                others = others[group[others] != group[i]]
+        if not len(others):
+            continue
+        own[codes[i]] = True
+        shared = np.add.reduceat(own[np.concatenate([codes[j] for j in others])].astype(np.int64),
+                                 np.cumsum(sizes[others]) - sizes[others])
+        own[codes[i]] = False
+        near = others[shared / (sizes[i] + sizes[others] - shared) >= THRESHOLD]
+        partners[i] += len(near)
+        partners[near] += 1
+        groups, first = np.unique(group[near], return_index=True)
+        links += [(i, j) for j in near[first[groups != group[i]]]]
+        group[np.isin(group, groups)] = group[i]
+    return links, partners
 
 
 def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Pairs ``a``, ``b`` of ids that share a band and reach the threshold, as many as it takes
-    to connect each group of a bucket."""
-    spread = [F.min(F.struct(F.xxhash64("id", F.lit(n)).alias("rank"), "id")).getField("id").alias(f"anchor{n}")
-              for n in range(ANCHORS)]
+    to connect each group; and rows without ``b`` that add ``n`` to the partners of ``a``."""
     banded = signed.select("id", "n_bytes", F.posexplode("bands").alias("band", "key"))
     buckets = (banded.groupBy("band", "key")
-               .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"),
-                    F.bit_xor(F.xxhash64("id")).alias("members"), *spread)
+               .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"), F.bit_xor(F.xxhash64("id")).alias("members"))
                .where("n > 1"))
-    # Near copies meet in many bands with the same members; one of these buckets is enough.
-    chosen = (buckets.groupBy("n", "members")
-              .agg(F.min(F.struct("band", "key", "n_bytes", F.array_distinct(F.array(*[f"anchor{n}" for n in range(ANCHORS)]))
-                                  .alias("anchors"))).alias("b"))
-              .select("n", "b.*", F.xxhash64("b.band", "b.key").alias("bucket"),
-                      F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("b.n_bytes") / BLOCK_BYTES))
-                      .cast("int").alias("blocks")))
-    chosen = stored(chosen, "jaccard-buckets")
-    members = (banded.join(chosen.select("band", "key", "bucket", "blocks"), ["band", "key"])
-               .select("id", "bucket", F.pmod(F.xxhash64("id", "band"), "blocks").alias("block")))
-    anchors = (chosen.where("blocks > 1")
-               .select(F.explode("anchors").alias("id"), "bucket", "blocks")
-               .select("id", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))).alias("block")))
-    placed = stored(members.unionByName(anchors).distinct(), "jaccard-blocks")
-    met = docs.join(placed.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi").dropDuplicates([id_column])
-    placed = (placed.join(signed.select("id", "signature"), "id")
+    # Near copies meet in many bands with the same members; the first of these buckets is enough.
+    chosen = (buckets.groupBy("n", "members").agg(F.min(F.struct("band", "key", "n_bytes")).alias("b"))
+              .select("b.band", "b.key", F.xxhash64("b.band", "b.key").alias("bucket"),
+                      F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("b.n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks")))
+    members = (banded.join(stored(chosen, "jaccard-buckets"), ["band", "key"])
+               .select("id", "bucket", "band", "blocks", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int").alias("block")))
+    members = stored(members, "jaccard-blocks")
+    met = docs.join(members.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi").dropDuplicates([id_column])
+    placed = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("id", "bucket", "band", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+              .join(signed.select("id", "signature"), "id")
               .join(shingle_sets(met, id_column, text_column), "id"))
     possible = match_bounds(THRESHOLD, TOLERANCE)
 
@@ -176,8 +170,8 @@ def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_colu
         rest = None
         for frame in frames:
             frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            blocks = frame.bucket.to_numpy(), frame.block.to_numpy()
-            cuts = [0, *(1 + np.flatnonzero((blocks[0][1:] != blocks[0][:-1]) | (blocks[1][1:] != blocks[1][:-1])))]
+            places = frame[["bucket", "x", "y"]].to_numpy()
+            cuts = [0, *(1 + np.flatnonzero((places[1:] != places[:-1]).any(axis=1)))]
             for start, end in zip(cuts, cuts[1:]):
                 yield from pairs(frame, start, end)
             rest = frame.iloc[cuts[-1]:]
@@ -185,17 +179,18 @@ def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_colu
             yield from pairs(rest, 0, len(rest))
 
     def pairs(frame: pd.DataFrame, start: int, end: int) -> Iterator[pd.DataFrame]:
-        if end - start > 1:
+        if end - start > 1 and (frame.x.iloc[start] == frame.y.iloc[start] or frame.block.iloc[start:end].nunique() > 1):
             values = np.frombuffer(b"".join(frame.signature.iloc[start:end]), np.uint32).reshape(-1, HASHES)
             sets = [np.frombuffer(one, np.uint64) for one in frame.shingles.iloc[start:end]]
-            found = list(compare_block(frame.id.to_numpy()[start:end], values, sets, possible))
-            if found:
-                yield pd.DataFrame(found, columns=["a", "b"])
+            links, partners = compare_blocks(values, sets, frame.block.to_numpy()[start:end], int(frame.band.iloc[start]), possible)
+            ids, linked = frame.id.to_numpy()[start:end], np.flatnonzero(partners)
+            if links:
+                yield pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links], "n": 0})
+                yield pd.DataFrame({"a": ids[linked], "b": None, "n": partners[linked]})
 
     kind = signed.schema["id"].dataType.simpleString()
-    return (placed.repartition("bucket", "block").sortWithinPartitions("bucket", "block", F.xxhash64("id", "bucket"))
-            .mapInPandas(compare, f"a {kind}, b {kind}")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return (placed.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
+            .mapInPandas(compare, f"a {kind}, b {kind}, n long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -224,7 +219,7 @@ def components(links: DataFrame) -> DataFrame:
 def similar_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id_column``, ``class_id`` (the smallest id among the texts
     it is linked to, directly or through others; its own if none), ``n_copies`` (documents
-    with exactly its text) and ``n_links`` (other texts the join linked its text to).
+    with exactly its text) and ``n_links`` (other texts that are similar to its text).
 
     Null texts count as empty; texts without words only equal each other. Rows that repeat
     an id are judged by one of them and returned each. An empty table gives no rows.
@@ -235,9 +230,8 @@ def similar_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     distinct = (signed.where("signature is not null").join(copies.select(F.col("first_id").alias("id")), "id", "left_semi")
                 .dropDuplicates(["id"]))
     links = stored(verified_links(distinct, docs, id_column, text_column), "jaccard-links")
-    degree = (links.select(F.explode(F.array("a", "b")).alias("first_id")).groupBy("first_id")
-              .agg(F.count("*").alias("n_links")))
-    classes = components(links).withColumnRenamed("id", "first_id")
+    degree = links.where("b is null").groupBy(F.col("a").alias("first_id")).agg(F.sum("n").alias("n_links"))
+    classes = components(links.where("b is not null")).withColumnRenamed("id", "first_id")
     by_text = copies.join(classes, "first_id", "left").join(degree, "first_id", "left")
     return (signed.select("id", "copy_key").join(by_text, "copy_key")
             .select(F.col("id").alias(id_column), F.coalesce("class_id", "first_id").alias("class_id"), "n_copies",
