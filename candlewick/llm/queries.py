@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from candlewick.llm import jaccard_join, mixing, main_text, secret_scan, suffix_tree, toxicity, winnowing
-from candlewick.llm.tables import remainder
+from candlewick.llm import jaccard_join, mixing, main_text, packing, secret_scan, suffix_tree, toxicity, winnowing
+from candlewick.llm.tables import remainder, stored
 from candlewick.session import job_dir
 from candlewick.sources.tables import read_table
 
 LIKELY_TOXIC = 0.3
+#: The token that ends each document in packed sequences.
+END_OF_DOCUMENT = 2
 
 
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +77,13 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scanned.select("doc_id", *map(count, base), F.sha2(secret_scan.spans_text(
         F.filter("findings", lambda f: f["kind"].isin(*base))), 256).alias("base_sha256"),
         secret_scan.spans_text(F.col("findings")).alias("spans"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of every tokenized document lies in sequences of 1,024 tokens.
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    pieces = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces")
+    return packing.pack(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
