@@ -4,15 +4,17 @@ Every text gets 128 MinHash values over its shingles of five words. Texts that a
 a whole band of five values meet in a bucket. There, pairs are compared 16 values at a
 time: with m of n values equal and a flat prior, the similarity has a Beta(m+1, n-m+1)
 posterior, and a pair is dropped once the posterior chance of reaching the threshold
-falls below a tolerance. What survives is verified there on the exact shingle sets.
+falls below a tolerance.
 
-Every pair is verified once, in the first band that it shares, and counts as a link of both
-texts. Only links that connect a group leave a task, not all its pairs. Equal texts are one node.
+What survives connects texts into groups of candidates. Only then are the shingles sent, once
+to each group and not to every bucket, and the group's remaining pairs are verified on them.
+Every pair that reaches the threshold counts as a link of both texts. Only links that connect
+a group leave a task, not all its pairs. Equal texts are one node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -29,9 +31,9 @@ HASHES = 128
 BAND = 5
 STEP = 16
 TOLERANCE = 1e-3
-#: A larger bucket is cut into blocks of about this many texts or bytes, and each pair of
-#: blocks is compared on its own.
-BLOCK_TEXTS = 1000
+#: A larger bucket or group is cut into blocks of about this many texts or bytes, and each pair
+#: of blocks is compared on its own.
+BLOCK_TEXTS = 2000
 BLOCK_BYTES = 64 << 20
 
 
@@ -108,28 +110,52 @@ def shingle_sets(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
     return texts.mapInArrow(collect, f"id {texts.schema['id'].dataType.simpleString()}, shingles binary")
 
 
-def compare_blocks(values: np.ndarray, sets: list[np.ndarray], block: np.ndarray, band: int,
+def surviving(values: np.ndarray, i: int, others: np.ndarray, possible: list[int]) -> np.ndarray:
+    """Those of ``others`` whose pair with text ``i`` may still reach the threshold. ``possible`` has the
+    fewest matches that a pair needs after each step."""
+    matches = np.zeros(len(others), np.int64)
+    for step, least in enumerate(possible):
+        part = slice(step * STEP, (step + 1) * STEP)
+        matches += (values[others, part] == values[i, part]).sum(axis=1)
+        kept = matches >= least
+        others, matches = others[kept], matches[kept]
+        if not len(others):
+            break
+    return others
+
+
+def to_compare(block: np.ndarray, i: int) -> np.ndarray:
+    """The texts after ``i`` that it meets here: those of the other block, or all if there is only one."""
+    return np.arange(i + 1, len(block)) if block[0] == block[-1] else i + 1 + np.flatnonzero(block[i + 1:] != block[i])
+
+
+def connect(group: np.ndarray, i: int, near: np.ndarray) -> list[tuple[int, int]]:
+    """Put ``i`` and the texts ``near`` it into one group; the links that this took."""
+    groups, first = np.unique(group[near], return_index=True)
+    links = [(i, j) for j in near[first[groups != group[i]]]]
+    group[np.isin(group, groups)] = group[i]
+    return links
+
+
+def candidate_pairs(values: np.ndarray, block: np.ndarray, possible: list[int]) -> list[tuple[int, int]]:
+    """Pairs that connect all texts whose pairs survive the comparison."""
+    group, links = np.arange(len(values)), []
+    for i in range(len(values) - 1):
+        others = to_compare(block, i)
+        links += connect(group, i, surviving(values, i, others[group[others] != group[i]], possible))
+    return links
+
+
+def verified_pairs(values: np.ndarray, sets: list[np.ndarray], block: np.ndarray,
                    possible: list[int]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Links that connect the texts whose similarity reaches the threshold, and how many such
-    partners each text has. Texts of one block are compared with those of the other, or with each
-    other if there is only one. Pairs that share a band before ``band`` are left to that one.
-    ``possible`` has the fewest matches that a pair needs after each step."""
-    keys, sizes = band_keys(values)[:, :band], np.array([len(one) for one in sets])
+    """Pairs that connect the texts whose similarity reaches the threshold, and how many such
+    partners each text has."""
+    sizes, group = np.array([len(one) for one in sets]), np.arange(len(sets))
     different, codes = np.unique(np.concatenate(sets), return_inverse=True)
     codes, own = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(different), bool)
-    one_block, group = (block == block[0]).all(), np.arange(len(sets))
     links, partners = [], np.zeros(len(sets), np.int64)
     for i in range(len(sets) - 1):
-        others = np.arange(i + 1, len(sets)) if one_block else i + 1 + np.flatnonzero(block[i + 1:] != block[i])
-        others = others[~(keys[others] == keys[i]).any(axis=1)]
-        matches = np.zeros(len(others), np.int64)
-        for step, least in enumerate(possible):
-            part = slice(step * STEP, (step + 1) * STEP)
-            matches += (values[others, part] == values[i, part]).sum(axis=1)
-            kept = matches >= least
-            others, matches = others[kept], matches[kept]
-            if not len(others):
-                break
+        others = surviving(values, i, to_compare(block, i), possible)
         if not len(others):
             continue
         own[codes[i]] = True
@@ -139,58 +165,83 @@ def compare_blocks(values: np.ndarray, sets: list[np.ndarray], block: np.ndarray
         near = others[shared / (sizes[i] + sizes[others] - shared) >= THRESHOLD]
         partners[i] += len(near)
         partners[near] += 1
-        groups, first = np.unique(group[near], return_index=True)
-        links += [(i, j) for j in near[first[groups != group[i]]]]
-        group[np.isin(group, groups)] = group[i]
+        links += connect(group, i, near)
     return links, partners
 
 
-def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of ids that share a band and reach the threshold, as many as it takes
-    to connect each group; and rows without ``b`` that add ``n`` to the partners of ``a``."""
-    banded = signed.select("id", "n_bytes", F.posexplode("bands").alias("band", "key"))
-    buckets = (banded.groupBy("band", "key")
-               .agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes"), F.bit_xor(F.xxhash64("id")).alias("members"))
-               .where("n > 1"))
-    # Near copies meet in many bands with the same members; the first of these buckets is enough.
-    chosen = (buckets.groupBy("n", "members").agg(F.min(F.struct("band", "key", "n_bytes")).alias("b"))
-              .select("b.band", "b.key", F.xxhash64("b.band", "b.key").alias("bucket"),
-                      F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("b.n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks")))
-    members = (banded.join(stored(chosen, "jaccard-buckets"), ["band", "key"])
-               .select("id", "bucket", "band", "blocks", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int").alias("block")))
-    members = stored(members, "jaccard-blocks")
-    met = docs.join(members.select(F.col("id").alias(id_column)).distinct(), id_column, "left_semi").dropDuplicates([id_column])
-    placed = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("id", "bucket", "band", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
-              .join(signed.select("id", "signature"), "id")
-              .join(shingle_sets(met, id_column, text_column), "id"))
-    possible = match_bounds(THRESHOLD, TOLERANCE)
+def in_blocks(members: DataFrame, place: str) -> DataFrame:
+    """``members`` of places (with ``n`` and ``place_bytes`` of each), cut into blocks. A row goes to every pair
+    of blocks ``x``, ``y`` that has its own ``block``."""
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("place_bytes") / BLOCK_BYTES)).cast("int")
+    return (members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id", place), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("id", place, "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+
 
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def compare_places(rows: DataFrame, place: str, compare: Callable[[pd.DataFrame], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
+    """Apply ``compare`` to the texts of every pair of blocks that has two to compare."""
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for frame in frames:
             frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-            places = frame[["bucket", "x", "y"]].to_numpy()
+            places = frame[[place, "x", "y"]].to_numpy()
             cuts = [0, *(1 + np.flatnonzero((places[1:] != places[:-1]).any(axis=1)))]
             for start, end in zip(cuts, cuts[1:]):
-                yield from pairs(frame, start, end)
+                yield from several(frame.iloc[start:end])
             rest = frame.iloc[cuts[-1]:]
         if rest is not None:
-            yield from pairs(rest, 0, len(rest))
+            yield from several(rest)
+
+    def several(texts: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        if len(texts) > 1 and (texts.x.iloc[0] == texts.y.iloc[0] or texts.block.iloc[0] != texts.block.iloc[-1]):
+            yield from compare(texts)
+
+    order = [place, "x", "y", "block"]
+    return rows.repartition(*order[:3]).sortWithinPartitions(*order).mapInPandas(run, schema)
+
+
+def candidate_links(signed: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that connect all texts with a common band whose signatures are alike."""
+    banded = signed.select("id", F.posexplode("bands").alias("band", "key"))
+    buckets = (banded.groupBy("band", "key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
+               .where("n > 1"))
+    # Near copies meet in many bands with the same members; the first of these buckets is enough.
+    chosen = (buckets.groupBy("n", "members").agg(F.min(F.struct("band", "key")).alias("b"))
+              .select("b.band", "b.key", F.xxhash64("b.band", "b.key").alias("bucket"), "n", F.lit(0).alias("place_bytes")))
+    members = stored(banded.join(stored(chosen, "jaccard-buckets"), ["band", "key"]).select("id", "bucket", "n", "place_bytes"), "jaccard-members")
+    possible, kind = match_bounds(THRESHOLD, TOLERANCE), signed.schema["id"].dataType.simpleString()
+
+    def compare(texts: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        values = np.frombuffer(b"".join(texts.signature), np.uint32).reshape(-1, HASHES)
+        links, ids = candidate_pairs(values, texts.block.to_numpy(), possible), texts.id.to_numpy()
+        if links:
+            yield pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]})
 
-    def pairs(frame: pd.DataFrame, start: int, end: int) -> Iterator[pd.DataFrame]:
-        if end - start > 1 and (frame.x.iloc[start] == frame.y.iloc[start] or frame.block.iloc[start:end].nunique() > 1):
-            values = np.frombuffer(b"".join(frame.signature.iloc[start:end]), np.uint32).reshape(-1, HASHES)
-            sets = [np.frombuffer(one, np.uint64) for one in frame.shingles.iloc[start:end]]
-            links, partners = compare_blocks(values, sets, frame.block.to_numpy()[start:end], int(frame.band.iloc[start]), possible)
-            ids, linked = frame.id.to_numpy()[start:end], np.flatnonzero(partners)
-            if links:
-                yield pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links], "n": 0})
-                yield pd.DataFrame({"a": ids[linked], "b": None, "n": partners[linked]})
+    return compare_places(in_blocks(members, "bucket").join(signed.select("id", "signature"), "id"), "bucket", compare, f"a {kind}, b {kind}")
 
-    kind = signed.schema["id"].dataType.simpleString()
-    return (placed.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y")
-            .mapInPandas(compare, f"a {kind}, b {kind}, n long"))
+
+def verified_links(signed: DataFrame, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Pairs ``a``, ``b`` of ids that reach the threshold, as many as it takes to connect each
+    group; and rows without ``b`` that add ``n`` to the partners of ``a``."""
+    groups = components(candidate_links(signed)).withColumnRenamed("class_id", "candidates")
+    members = groups.join(signed.select("id", "n_bytes"), "id")
+    sizes = members.groupBy("candidates").agg(F.count("*").alias("n"), F.sum("n_bytes").alias("place_bytes"))
+    members = stored(members.join(sizes, "candidates"), "jaccard-candidates")
+    met = docs.join(members.select(F.col("id").alias(id_column)), id_column, "left_semi").dropDuplicates([id_column])
+    possible, kind = match_bounds(THRESHOLD, TOLERANCE), signed.schema["id"].dataType.simpleString()
+
+    def compare(texts: pd.DataFrame) -> Iterator[pd.DataFrame]:
+        values = np.frombuffer(b"".join(texts.signature), np.uint32).reshape(-1, HASHES)
+        sets = [np.frombuffer(one, np.uint64) for one in texts.shingles]
+        links, partners = verified_pairs(values, sets, texts.block.to_numpy(), possible)
+        ids, linked = texts.id.to_numpy(), np.flatnonzero(partners)
+        if len(linked):
+            yield pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links], "n": 0})
+            yield pd.DataFrame({"a": ids[linked], "b": None, "n": partners[linked]})
+
+    placed = (in_blocks(members, "candidates").join(signed.select("id", "signature"), "id")
+              .join(shingle_sets(met, id_column, text_column), "id"))
+    return compare_places(placed, "candidates", compare, f"a {kind}, b {kind}, n long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -221,8 +272,8 @@ def similar_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str
     it is linked to, directly or through others; its own if none), ``n_copies`` (documents
     with exactly its text) and ``n_links`` (other texts that are similar to its text).
 
-    Null texts count as empty; texts without words only equal each other. Rows that repeat
-    an id are judged by one of them and returned each. An empty table gives no rows.
+    Ids must be unique, but for rows that repeat each other. Null texts count as empty; texts without
+    words only equal each other. An empty table gives no rows.
     """
     signed = stored(signatures(docs, id_column, text_column), "jaccard-signatures")
     copies = signed.groupBy("copy_key").agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
