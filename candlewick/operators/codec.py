@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlewick.functions.text import json_object
 from candlewick.schemas import TRADE, TRADE_COLUMNS
 
 
@@ -15,11 +16,11 @@ def decode_payload(envelopes: DataFrame, payload: str = "value", schema: StructT
                    keep: Sequence[str] = ()) -> DataFrame:
     """Decode a UTF-8 JSON payload column and flatten it next to the ``keep`` columns.
 
-    Parsing is permissive: text that is not JSON gives all nulls, a wrongly
+    Parsing is permissive: text that is not one JSON object gives all nulls, a wrongly
     typed field (a quoted number) gives null for that field only, integers are
     read as doubles and unknown fields are ignored.
     """
-    parsed = F.from_json(F.col(payload).cast("string"), schema)
+    parsed = json_object(F.col(payload).cast("string"), schema)
     return (envelopes
             .select(*[F.col(c) for c in keep], parsed.alias("_record"))
             .select(*keep, *[F.col("_record")[f.name].alias(f.name) for f in schema.fields]))

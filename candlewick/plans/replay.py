@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from candlewick.functions.times import window_end_ms
 from candlewick.operators.codec import decode_payload, encode_records
-from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
-from candlewick.operators.ordered import retime, with_previous, with_previous_max
+from candlewick.operators.lateness import late_drop_summary, mark_late_arrivals, trigger_late_marks
+from candlewick.operators.ordered import retime, with_previous
 from candlewick.plans.common import CAPTURED, KAFKA, out_dir, start, table
 from candlewick.schemas import CAPTURED_COLUMNS, CAPTURED_TRADE, TRADE
-from candlewick.session import job_dir
-from candlewick.sinks.brokers import dry_run_clients, publish_batches, with_batch_numbers, write_outbox
+from candlewick.session import folder_names, job_dir
+from candlewick.sinks.brokers import COUNTS_SCHEMA, dry_run_clients, publish_batches, with_batch_numbers, write_outbox
 from candlewick.sinks.files import write_table
 from candlewick.sources.capture import read_capture
 
 # 2026-03-10T00:00:00Z, where replays start by default.
 REPLAY_START_MS = 1773100800000
 MAX_GAP_MS = 5000.0
+LATE_FIELDS = StructType([TRADE[name] for name in ("symbol", "trade_time", "trade_id")])
 
 
 def arrival_order() -> list[Column]:
@@ -61,21 +63,17 @@ def late_arrivals(spark: SparkSession, tables_dir: str, watermark_ms: int = 3000
     its window ends at or before the greatest earlier trade time minus the
     watermark delay.
     """
-    records = decode_payload(table(spark, tables_dir, KAFKA), "value", TRADE,
+    records = decode_payload(table(spark, tables_dir, KAFKA), "value", LATE_FIELDS,
                              keep=("timestamp", "partition", "offset"))
-    order = [F.col("timestamp").asc(), F.col("partition").asc(), F.col("offset").asc()]
-    marked = with_previous_max(records, order, "trade_time", "_seen")
-    late = (F.col("trade_time").isNotNull()
-            & (window_end_ms(F.col("trade_time"), width_ms) <= F.col("_seen") - F.lit(watermark_ms)))
-    return marked.where(late).select("partition", "offset", "symbol", "trade_id", "trade_time",
-                                     (F.col("_seen") - F.col("trade_time")).alias("lateness_ms"))
+    marked = mark_late_arrivals(records, watermark_ms, width_ms)
+    return marked.where("late").select("partition", "offset", "symbol", "trade_id", "trade_time",
+                                       (F.col("seen") - F.col("trade_time")).alias("lateness_ms"))
 
 
 def late_trade_drops(spark: SparkSession, tables_dir: str, trigger_ms: int = 60000,
                      watermark_ms: int = 30000) -> DataFrame:
     """How many topic trades the live bar job, with its one-minute trigger and
-    30-second watermark, drops as late: micro-batches, trades with a time and
-    dropped trades."""
+    30-second watermark, drops as late: trades with a time and dropped trades."""
     records = decode_payload(table(spark, tables_dir, KAFKA), "value", TRADE, keep=("timestamp",))
     marked = trigger_late_marks(records, F.unix_millis(F.col("timestamp")), trigger_ms=trigger_ms,
                                 watermark_ms=watermark_ms)
@@ -105,8 +103,10 @@ def replay_capture_kafka(spark: SparkSession, capture_path: str,
 def replay_rows(trades: DataFrame, start_ms: int = REPLAY_START_MS, speed: float = 20.0,
                 batch_size: int = 500) -> DataFrame:
     """Retimed trades with their 1-based ``position`` in arrival order and the number
-    of the put batch of ``batch_size`` records they belong to."""
-    rows = retime(trades.select(*CAPTURED_COLUMNS), arrival_order(), start_ms, speed, MAX_GAP_MS,
+    of the put batch of ``batch_size`` records they belong to. Trades that arrived alike are ordered
+    by their other fields, so another run gives the same batches."""
+    order = [*arrival_order(), *(F.col(name).asc_nulls_first() for name in ("price", "quantity", "buyer_maker", "capture_time"))]
+    rows = retime(trades.select(*CAPTURED_COLUMNS), order, start_ms, speed, MAX_GAP_MS,
                   position="position")
     return with_batch_numbers(rows, size=batch_size)
 
@@ -144,3 +144,25 @@ def replay_put_counts(rows: DataFrame, client_factory: Callable[[], Any] | None
     if failed:
         raise RuntimeError(f"{failed} records were not accepted; the counts per batch are in {path}")
     return counts
+
+
+def resume_replay(rows: DataFrame, ledger: str, put: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put the batches of ``replay_rows`` that the table ``ledger`` doesn't list as accepted, and list what
+    became of each. Returns the counts of this run; refused records raise an error once they are listed.
+
+    ``put`` sends keyed records (``batch_no``, ``position``, ``partition_key``, ``data``) and returns the counts per
+    batch, as ``publish_batches`` does with a client. Only batches in flight when an executor is lost may be sent again.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex
+    records = encode_records(rows, fields=CAPTURED_COLUMNS, keep=("batch_no", "position", "symbol")).select(
+        "batch_no", "position", F.col("symbol").alias("partition_key"), F.col("value").alias("data"))
+    if folder_names(spark, ledger):
+        records = records.join(spark.read.parquet(ledger).where("failed = 0").select("batch_no"), "batch_no", "left_anti")
+    put(records).withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(ledger)
+    counts = spark.createDataFrame([], COUNTS_SCHEMA)
+    if f"run={run}" in folder_names(spark, ledger):
+        counts = spark.read.parquet(f"{ledger}/run={run}")
+    failed = counts.agg(F.sum("failed")).first()[0]
+    if failed:
+        raise RuntimeError(f"{failed} records were refused; run again to continue from the batches listed in {ledger}")
+    return counts

@@ -9,13 +9,19 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY batch_id DESC) AS rn FROM bar_items)
 WHERE rn = 1"""
 
-_HISTORY = f"""
+
+def history_sql(items: str) -> str:
+    """Current items as history rows, missing measures as zero."""
+    return f"""
 SELECT symbol, window_start,
        coalesce(CAST(open AS DOUBLE), 0.0) AS open, coalesce(CAST(high AS DOUBLE), 0.0) AS high,
        coalesce(CAST(low AS DOUBLE), 0.0) AS low, coalesce(CAST(close AS DOUBLE), 0.0) AS close,
        coalesce(CAST(volume AS DOUBLE), 0.0) AS volume, coalesce(CAST(vwap AS DOUBLE), 0.0) AS vwap,
        coalesce(trade_count, 0) AS trade_count
-FROM ({SERVING_CURRENT_SQL})"""
+FROM ({items})"""
+
+
+_HISTORY = history_sql(SERVING_CURRENT_SQL)
 
 _ROW = "window_start, open, high, low, close, volume, vwap, trade_count"
 
@@ -26,13 +32,19 @@ DASHBOARD_HISTORY_SQL = f"SELECT {_ROW} FROM ({_HISTORY}) WHERE symbol = upper('
 BAR_HISTORY_NEWEST_SQL = (f"SELECT * FROM (SELECT {_ROW} FROM ({_HISTORY}) WHERE symbol = upper('qrxusd') "
                           f"ORDER BY window_start DESC LIMIT 60) ORDER BY window_start")
 
-BAR_HISTORY_ALL_SYMBOLS_SQL = f"""
+
+def oldest_bars_sql(rows: str) -> str:
+    """Each symbol's oldest 60 history rows."""
+    return f"""
 SELECT symbol, {_ROW} FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS rn FROM ({_HISTORY}))
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start) AS rn FROM ({rows}))
 WHERE rn <= 60"""
 
 
-def _snapshot_sql(rows: str) -> str:
+BAR_HISTORY_ALL_SYMBOLS_SQL = oldest_bars_sql(_HISTORY)
+
+
+def snapshot_sql(rows: str) -> str:
     return f"""
 SELECT symbol, window_start, close, vwap,
        CASE WHEN open <> 0 THEN (close - open) / open * 100 ELSE 0.0 END AS change_pct,
@@ -41,9 +53,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start DES
 WHERE rn = 1"""
 
 
-LATEST_SNAPSHOT_SQL = _snapshot_sql(_HISTORY)
+LATEST_SNAPSHOT_SQL = snapshot_sql(_HISTORY)
 
-DASHBOARD_PANEL_SQL = _snapshot_sql(BAR_HISTORY_ALL_SYMBOLS_SQL)
+DASHBOARD_PANEL_SQL = snapshot_sql(BAR_HISTORY_ALL_SYMBOLS_SQL)
 
 BAR_SERIES_SQL = f"""
 SELECT symbol, window_start, strftime(CAST(window_start AS TIMESTAMPTZ) AT TIME ZONE 'UTC', '%H:%M') AS label,

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.times import iso_text
 from candlewick.operators.bars import ohlcv_bars
 from candlewick.operators.codec import decode_payload
 from candlewick.operators.quality import one_row_join
@@ -20,6 +21,7 @@ from candlewick.plans.common import CAPTURED, KAFKA, KINESIS, out_dir, start
 from candlewick.schemas import BAR, BAR_COLUMNS, CAPTURED_TRADE, SERVING_COLUMNS, SERVING_ITEM
 from candlewick.sources.brokers import stream_kafka_envelopes, stream_kinesis_envelopes
 from candlewick.sources.capture import stream_capture
+from candlewick.sources.serving import read_serving
 from candlewick.sources.tables import table_path
 from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion,
                                        start_archive, start_console, start_pipeline, stream_bars)
@@ -31,10 +33,11 @@ BAR_KEY = ("symbol", "window_start")
 
 
 def _table_files(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A path pattern that streams a table stored as one file or as a folder of part files.
-    A missing table raises here; a stream over a pattern would just stay empty."""
-    spark.read.parquet(table_path(tables_dir, name))
-    return f"{table_path(tables_dir, name)}*"
+    """A path pattern that streams just this table, stored as one file or as a folder of part
+    files. A missing table raises here; a stream over a pattern would just stay empty."""
+    path = table_path(tables_dir, name)
+    spark.read.parquet(path)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -69,10 +72,19 @@ def run_envelope_pipeline(spark: SparkSession, folder: str, name_glob: str | Non
 
 def current_serving(spark: SparkSession, path: str) -> DataFrame:
     """The current items of a serving table, without batch numbers."""
-    items = _read_or_empty(spark, path, SERVING_ITEM)
-    if "batch_id" not in items.columns:
-        return items.select(*SERVING_COLUMNS)
-    return current_items(items).select(*SERVING_COLUMNS)
+    try:
+        return read_serving(spark, path).select(*SERVING_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], SERVING_ITEM).select(*SERVING_COLUMNS)
+
+
+def with_archived(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
+    """The current items of a pipeline with ``archived``, how many rows its archive holds for each bar."""
+    archive = _read_or_empty(spark, paths.archive, BAR)
+    kept = archive.groupBy(F.col("symbol").alias("_symbol"), iso_text(F.col("window_start")).alias("_start")).agg(F.count("*").alias("_rows"))
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("window_start") == F.col("_start"))
+    return (current_serving(spark, paths.serving).join(kept, same, "left")
+            .select(*SERVING_COLUMNS, F.coalesce("_rows", F.lit(0)).alias("archived")))
 
 
 def stream_bars_kafka(spark: SparkSession, tables_dir: str, out: str | None = None,

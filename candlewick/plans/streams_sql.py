@@ -23,3 +23,9 @@ STREAM_BARS_DEDUPED_SQL = bars_sql(
     f"ORDER BY \"partition\", \"offset\") AS rn FROM ({_KAFKA})) WHERE rn = 1", 60000)
 
 BACKFILL_BARS_FROM_CAPTURE_SQL = _final_bars("SELECT * FROM captured_trades")
+
+# The serving table of a resumed run, and whether the archive holds each bar.
+RESUME_BAR_STREAM_SQL = f"""
+SELECT s.*, CASE WHEN epoch_us(CAST(window_end AS TIMESTAMPTZ)) // 1000 <= (SELECT max(trade_time) FROM ({_KAFKA})) - 30000
+                 THEN 1 ELSE 0 END AS archived
+FROM ({STREAM_BARS_KAFKA_SQL}) s"""
