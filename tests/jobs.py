@@ -1,6 +1,6 @@
 """The jobs whose result a DuckDB SQL statement gives, with that statement."""
 
-from candlewick.plans import (bars, bars_sql, feed, feed_sql, profile, profile_sql, replay, replay_sql, serving,
+from candlewick.plans import (bars, bars_sql, feed, feed_sql, live, live_sql, profile, profile_sql, replay, replay_sql, serving,
                               serving_sql, streams, streams_sql)
 from candlewick.session import job_dir
 from candlewick.sinks.files import write_capture
@@ -78,6 +78,11 @@ WITH_SQL = {
     "stream_bars_kinesis": (streams.stream_bars_kinesis, streams_sql.STREAM_BARS_KINESIS_SQL),
     "stream_bar_archive": (streams.stream_bar_archive, streams_sql.STREAM_BAR_ARCHIVE_SQL),
     "stream_bars_deduped": (streams.stream_bars_deduped, streams_sql.STREAM_BARS_DEDUPED_SQL),
+    "live_outlier_alerts": (live.live_outlier_alerts, live_sql.LIVE_OUTLIER_ALERTS_SQL),
+    "late_bar_corrections": (live.late_bar_corrections, live_sql.LATE_BAR_CORRECTIONS_SQL),
+    "feed_to_dashboard": (live.feed_to_dashboard, live_sql.FEED_TO_DASHBOARD_SQL),
+    "merge_trade_sources": (live.merge_trade_sources, live_sql.MERGE_TRADE_SOURCES_SQL),
+    "open_stream_bars": (live.open_stream_bars, live_sql.OPEN_STREAM_BARS_SQL),
     "backfill_bars_from_capture": (streams.backfill_captured_trades, streams_sql.BACKFILL_BARS_FROM_CAPTURE_SQL),
 }
 
@@ -85,5 +90,5 @@ WITH_SQL = {
 # trade_id); on data with such ties only the bar laws pin them down.
 BAR_JOBS = {"ohlcv_1m", "ohlcv_1h", "ohlcv_1m_deduped", "kafka_batch_bars", "serving_items", "archive_bars_by_date",
             "serving_upsert_merge", "archive_latest_day", "stream_bars_kafka", "stream_bars_kinesis", "stream_bar_archive",
-            "stream_bars_deduped", "backfill_bars_from_capture"}
+            "stream_bars_deduped", "backfill_bars_from_capture", "late_bar_corrections", "open_stream_bars"}
 TIED_COLUMNS = ("open", "close")

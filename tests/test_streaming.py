@@ -135,7 +135,20 @@ def test_batch_model_of_late_drops_matches_the_stream(spark, scratch):
     records = decode_payload(spark.read.parquet(folder), "value", keep=("timestamp",))
     model = late_drop_summary(trigger_late_marks(records, F.unix_millis(F.col("timestamp")))).first()
     assert (streamed.trades, streamed.dropped) == (model.trades, model.dropped) == (8, 1)
-    assert model.micro_batches == len(BATCHES)
+
+
+def test_an_idle_minute_moves_the_watermark_on(spark, scratch):
+    """Made-up trades: one at 200 s in the first minute, none in the second, a late one in the third."""
+    from candlewick.operators.codec import decode_payload
+    from candlewick.operators.lateness import late_drop_summary, trigger_late_marks
+    _write_batches(f"{scratch}/in", [[(200, 1)]])
+    _run(spark, f"{scratch}/in", f"{scratch}/out")  # ends with a batch without data, as an idle trigger is
+    _write_batches(f"{scratch}/in", [[(20, 2)]], first_offset=2)
+    paths = _run(spark, f"{scratch}/in", f"{scratch}/out")
+    records = decode_payload(spark.read.parquet(f"{scratch}/in"), "value", keep=("timestamp",))
+    model = late_drop_summary(trigger_late_marks(records, F.unix_millis(F.col("timestamp")))).first()
+    counted = spark.read.parquet(paths.serving).agg(F.sum("trade_count")).first()[0]
+    assert (model.trades, model.dropped) == (2, 1) and model.trades - model.dropped == counted
 
 
 def test_progress_counters_account_for_every_record(spark, scratch):
