@@ -36,25 +36,28 @@ ASIDE_WORDS = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "promo promoted promotion related replies respond share sharing sidebar social sponsor sponsored subscribe "
                         "toolbar widget complementary contentinfo".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+#: Words that mark what readers wrote. Like asides marked by their tag, it is never the article, however long.
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
+#: If less than this share of a page's text lies outside asides, the article must be in one of them.
+LEAST_OUTSIDE = 0.25
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "aside", "holds_article", "chars", "tags", "link_chars", "link_tags",
-                 "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "aside", "final", "text", "outside", "chars", "tags", "link_chars",
+                 "link_tags", "density", "density_sum")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool = False):
-        self.tag, self.parent, self.aside, self.children = tag, parent, aside, []
-        self.holds_article = tag in ARTICLE_TAGS
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+    def __init__(self, tag: str, parent: Node | None, aside: bool = False, final: bool = False):
+        self.tag, self.parent, self.aside, self.final, self.children = tag, parent, aside, final, []
+        self.chars = self.tags = self.link_chars = self.link_tags = self.text = self.outside = 0
         self.density = self.density_sum = 0.0
         if parent:
             parent.children.append(self)
 
 
-def names_aside(name: str) -> bool:
-    """Whether a class like ``post-comments`` names an aside; ``has-sidebar`` only speaks of one."""
-    words = re.split(r"[\W_]+", name)
-    return words[0] not in ("has", "with", "no") and not ASIDE_WORDS.isdisjoint(words)
+def names_one_of(words: frozenset[str], name: str) -> bool:
+    """Whether a class like ``post-comments`` names one of ``words``; ``has-sidebar`` only speaks of one."""
+    parts = re.split(r"[\W_]+", name)
+    return parts[0] not in ("has", "with", "no") and not words.isdisjoint(parts)
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -86,8 +89,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             elif node.tag not in INLINE and tag in ENDS_PARAGRAPH:
                 break
             node = node.parent
-        names = (name for m in NAMES.finditer(match[3] or "") for name in (m[1] or m[2] or m[3] or "").lower().split())
-        node = Node(tag, here, tag in ASIDE_TAGS or any(map(names_aside, names)))
+        names = [name for m in NAMES.finditer(match[3] or "") for name in (m[1] or m[2] or m[3] or "").lower().split()]
+        node = Node(tag, here, tag in ASIDE_TAGS or any(names_one_of(ASIDE_WORDS, name) for name in names),
+                    tag in ASIDE_TAGS and tag != "form" or any(names_one_of(COMMENT_WORDS, name) for name in names))
         nodes.append(node)
         if tag not in VOID and not match[3].endswith("/"):
             here = node
@@ -96,22 +100,45 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, nodes
 
 
+def in_aside(node: Node | None) -> bool:
+    while node and not node.aside:
+        node = node.parent
+    return node is not None
+
+
+def restore_article(nodes: list[Node]) -> None:
+    """Some pages put the article into a form, or into a wrapper named after the sidebar beside it. Without an
+    article tag outside asides, and as long as almost no text lies there, the outermost aside with most
+    of the text is none."""
+    for node in reversed(nodes):
+        if node.tag != "a" and not node.final:
+            pieces = sum(len(child) - child.count(" ") for child in node.children if isinstance(child, str) and not child.isspace())
+            inner = [child for child in node.children if isinstance(child, Node)]
+            node.text = pieces + sum(child.text for child in inner)
+            node.outside = pieces + sum(child.outside for child in inner if not child.aside)
+    if any(node.tag in ARTICLE_TAGS and node.outside and not in_aside(node) for node in nodes):
+        return
+    root = node = nodes[0]
+    while node and root.outside < LEAST_OUTSIDE * root.text:
+        node = next((child for child in node.children if isinstance(child, Node) and 2 * child.text > root.text), None)
+        if node and node.aside:
+            node.aside = False
+            root.outside += node.outside
+
+
 def measure(nodes: list[Node]) -> None:
-    """Densities of all nodes, children before parents. Asides count for nothing, unless they
-    hold the article. Of the tags inside a block, links count and mere formatting doesn't."""
+    """Densities of all nodes, children before parents. Asides count for nothing. Of the tags
+    inside a block, links count and mere formatting doesn't."""
     for node in reversed(nodes):
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child) - child.count(" ") if not child.isspace() else 0
-            else:
-                node.holds_article |= child.holds_article
-                child.aside &= not child.holds_article
-                if not child.aside:
-                    link = child.tag == "a"
-                    node.chars += child.chars
-                    node.tags += child.tags + (link or child.tag not in INLINE and child.tag not in VOID)
-                    node.link_chars += child.chars if link else child.link_chars
-                    node.link_tags += child.link_tags + link
+            elif not child.aside:
+                link = child.tag == "a"
+                node.chars += child.chars
+                node.tags += child.tags + (link or child.tag not in INLINE and child.tag not in VOID)
+                node.link_chars += child.chars if link else child.link_chars
+                node.link_tags += child.link_tags + link
     body = nodes[0]
     links = body.link_chars / max(body.chars, 1)
     for node in reversed(nodes):
@@ -136,6 +163,7 @@ def densest(node: Node) -> Node:
 def main_text(page: str) -> str:
     """The main text of one page; empty if it has none."""
     root, nodes = parse(page)
+    restore_article(nodes)
     measure(nodes)
     article = node = densest(root)
     while node is not None:

@@ -45,7 +45,6 @@ LEAST_TEXTS = 4
 LEAST_RATIO = 10.0
 COPY_HASHES = 4
 LONGEST_ENTRY = 12
-MOST_ENTRIES = 20_000
 
 
 def folded(text: str) -> str:
@@ -104,8 +103,9 @@ def learn_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: s
 
     About ``sample_rows`` rows are read at most, chosen by a hash of the id. An entry needs
     ``LEAST_TEXTS`` toxic texts, must be ``LEAST_RATIO`` times as frequent in toxic texts as in
-    clean ones, and by more than chance brings about among so many entries. Unless there are labelled texts of
-    both kinds, the lexicon is the plain one.
+    clean ones, and by more than chance brings about among so many entries. All such entries are taken. Plain
+    insults keep at most the weight that the labels give them, and go if clean texts have them as often. Unless
+    there are labelled texts of both kinds, the lexicon is the plain one. Rows that repeat an id count once.
     """
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {0: Counter(), 1: Counter()}
@@ -144,25 +144,24 @@ def learn_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: s
                .agg(F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("texts"))), F.lit(0)).alias("toxic"),
                     F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("texts"))), F.lit(0)).alias("clean")))
     counted = stored(counted, "lexicon-entries")
-    n_entries = counted.count()
-    counted = counted.where((F.col("entry") == "") | (F.col("toxic") >= LEAST_TEXTS))
-    counted = counted.orderBy(F.col("entry") != "", F.col("toxic").desc(), "entry").limit(10 * MOST_ENTRIES).collect()
-    n_toxic, n_clean = next(((row.toxic, row.clean) for row in counted if row.entry == ""), (0, 0))
-    if not n_toxic or not n_clean:
+    n_entries, totals = counted.count(), counted.where("entry = ''").first()
+    if not totals or not totals.toxic or not totals.clean:
         return Lexicon()
+    texts, toxic_share = F.col("toxic") + F.col("clean"), totals.toxic / (totals.toxic + totals.clean)
+    ratio = (F.col("toxic") + 0.1) / (totals.toxic + 1) / ((F.col("clean") + 0.1) / (totals.clean + 1))
+    evidence = (F.when(F.col("toxic") > 0, F.col("toxic") * F.log(F.col("toxic") / texts / toxic_share)).otherwise(0.0)
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / texts / (1 - toxic_share))).otherwise(0.0))
+    weighed = counted.where("entry != ''").select("entry", "toxic", texts.alias("texts"), F.log(ratio).alias("weight"), evidence.alias("evidence"))
+    plain = dict(SEED)
+    for row in weighed.where(F.col("entry").isin(list(SEED)) & (F.col("texts") >= LEAST_TEXTS)).collect():
+        plain[row.entry] = min(plain[row.entry], row.weight)
+    found = weighed.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("weight") >= log(LEAST_RATIO)) & (F.col("evidence") >= log(n_entries) + 3)).collect()
     weights: dict[str, float] = {}
-    toxic_share, surprise = n_toxic / (n_toxic + n_clean), log(n_entries) + 3
-    for row in sorted(counted, key=lambda row: (row.entry.endswith(" "), len(row.entry), row.entry)):
-        texts, ratio = row.toxic + row.clean, (row.toxic + 0.1) / (n_toxic + 1) / ((row.clean + 0.1) / (n_clean + 1))
-        evidence = row.toxic * log(row.toxic / texts / toxic_share)
-        if row.clean:
-            evidence += row.clean * log(row.clean / texts / (1 - toxic_share))
-        beginnings = (row.entry[:n] for n in range(4, len(row.entry)))
-        if row.entry and ratio >= LEAST_RATIO and evidence >= surprise and not any(
-                weights.get(b, 0) >= log(ratio) for b in beginnings):
-            weights[row.entry] = log(ratio)
-    heaviest = sorted(weights, key=lambda entry: (-weights[entry], entry))[:MOST_ENTRIES]
-    return Lexicon({**SEED, **{entry: weights[entry] for entry in heaviest}}, bias=log((n_toxic + 1) / (n_clean + 1)) - 1)
+    for row in sorted(found, key=lambda row: (row.entry.endswith(" "), len(row.entry), row.entry)):
+        if not any(weights.get(row.entry[:n], 0) >= row.weight for n in range(4, len(row.entry))):
+            weights[row.entry] = row.weight
+    plain = {entry: weight for entry, weight in plain.items() if weight > 0}
+    return Lexicon(plain | weights, bias=log((totals.toxic + 1) / (totals.clean + 1)) - 1)
 
 
 def with_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text", score_column: str = "score") -> DataFrame:

@@ -129,3 +129,28 @@ def test_chats_come_back_exactly(spark):
         assert [(t.role, t.text) for t in read[conv].turns] == [row[1:] for row in own]
         assert read[conv].learned_texts == [text for _, role, text in own if role == "assistant"]
     assert chat_format.format_conversations(table.limit(0)).count() == 0
+
+
+def test_a_harmless_word_of_the_plain_lexicon_loses_its_weight(spark):
+    """Made-up texts: clean ones all say "trash", toxic ones call names."""
+    rows = [(i, sentence(i, 30) + (" trash" if i % 2 else " you moron"), 1 - i % 2) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.with_toxicity(docs, toxicity.learn_lexicon(docs)).select("toxic", F.col("score") >= 0.3).collect()
+    assert all(judged == bool(toxic) for toxic, judged in scored)
+
+
+#: A made-up article, and made-up remarks by readers.
+ARTICLE = "<h1>Title</h1>" + "".join(f"<p>{'Kadan lomifer zupit ganox. ' * 9}{i}</p>" for i in range(5))
+REMARKS = f"<article class=comment><p>{'Well said, I think so too. ' * 99}</p></article>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<nav><a href=x>Home</a></nav><form id=all>{ARTICLE}<input></form><footer>Imprint</footer>",
+    f"<div id=content-sidebar-wrap><div class=entry>{ARTICLE}</div><div id=sidebar><a href=x>Other</a> pages</div></div>",
+    f"<main><article>{ARTICLE}<section id=comments>{REMARKS}</section></article></main>",
+    f"<form>{ARTICLE}<div class=comments>{REMARKS}</div></form>",
+    f"<article>{ARTICLE}</article><aside><article><h3>Next</h3><p>Something else to read about.</p></article></aside>",
+])
+def test_asides_are_judged_by_their_text(page):
+    text = main_text.main_text(f"<html><body>{page}</body></html>")
+    assert text.split() == ARTICLE.replace("<h1>", "").replace("</h1>", " ").replace("<p>", "").replace("</p>", " ").split()
