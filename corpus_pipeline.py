@@ -23,9 +23,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of similar texts: the one with the smallest id."""
-    classes = jaccard_join.similar_classes(docs).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(classes, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of similar texts: the one with the smallest id. Ids must be unique, but for
+    rows that repeat each other, of which one stays. Documents without an id only give way to equal ones."""
+    others = jaccard_join.similar_classes(docs).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    kept = docs.join(others, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
