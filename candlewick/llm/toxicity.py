@@ -156,6 +156,15 @@ def learn_lexicon(labelled: DataFrame, id_column: str = "doc_id", text_column: s
     for row in weighed.where(F.col("entry").isin(list(SEED)) & (F.col("texts") >= LEAST_TEXTS)).collect():
         plain[row.entry] = min(plain[row.entry], row.weight)
     found = weighed.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("weight") >= log(LEAST_RATIO)) & (F.col("evidence") >= log(n_entries) + 3)).collect()
+    # A beginning must be evidence beyond that of each longer entry; else it only matches more clean texts.
+    by_entry, coarse = {row.entry: row for row in found}, set()
+    for row in found:
+        for n in range(4, len(row.entry)):
+            shorter = by_entry.get(row.entry[:n])
+            if shorter and (shorter.toxic - row.toxic + 0.1) * (totals.clean + 1) < LEAST_RATIO * (
+                    shorter.texts - shorter.toxic - row.texts + row.toxic + 0.1) * (totals.toxic + 1):
+                coarse.add(shorter.entry)
+    found = [row for row in found if row.entry not in coarse]
     weights: dict[str, float] = {}
     for row in sorted(found, key=lambda row: (row.entry.endswith(" "), len(row.entry), row.entry)):
         if not any(weights.get(row.entry[:n], 0) >= row.weight for n in range(4, len(row.entry))):
