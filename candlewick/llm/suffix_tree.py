@@ -1,22 +1,24 @@
-"""Score texts with a probabilistic suffix tree over their bytes.
-
-A text is its words, A-Z in lower case, each followed by a space, and a line end. The
-symbols are UTF-8 bytes, so any word has a probability. A context is the run of bytes
-before a symbol, up to ``DEPTH`` of them. It becomes a state of the tree if the symbols
-after it diverge enough from those after the next shorter state. A state's distribution is
-smoothed with that of the shorter one, and a symbol is scored by the longest state that
-ends where it begins.
-
-All training texts are counted, and every context of ``LEAST_COUNT`` symbols is tested, so
-the tree grows with the corpus. It is never held in one place: the contexts that end in the
-same three symbols form a subtree, which one task grows and applies to the runs of symbols
-to be scored. Texts look up the most frequent runs in their own task and join the others.
+"""Score texts with a probabilistic suffix tree over their words.
+
+A text is its words, A-Z in lower case, and one end. A context is the run of words before a
+token, up to ``DEPTH`` of them. It becomes a state of the tree if the tokens after it diverge
+enough from those after the next shorter state. A state's distribution is smoothed with that
+of the shorter one, and a token is scored by the longest state that ends where it begins.
+
+The tree's symbols are the end and the most frequent words. Any other word is the symbol
+``RARE`` in the tree, times the word's share of all such words (one added to each count, and
+one more for words never seen), so every text has a probability.
+
+All training texts are counted, and every context of ``LEAST_COUNT`` tokens is tested, so the
+tree grows with the corpus. It is never held in one place: contexts that end in the same word
+(the same two after a very frequent word) form a subtree, which one task grows and applies.
+Each place in a text goes to the task of its subtree, packed with others into few rows, and
+the tasks return one sum per text. Words too rare for a shared list are counted likewise.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,122 +26,76 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from candlewick.llm.tables import stored
-from candlewick.llm.token_hashes import IS_SPACE, LOWER, byte_blocks, word_hashes
+from candlewick.llm.token_hashes import byte_blocks, mixed, word_hashes
 
-DEPTH = 7
+DEPTH = 3
 LEAST_COUNT = 4
-#: So many of the most frequent grams are looked up inside the tasks; all others are joined.
-HELD_GRAMS = 6_000_000
-#: Subtrees are grown together until they have so many grams.
-SUBTREE_GRAMS = 1 << 20
+#: Symbols have 16 bits, so a context and the token after it fit in one 64-bit key.
+BITS = 16
+END, RARE, FIRST_WORD = 0, 1, 2
 #: Words with at least this share of all tokens are looked up inside the tasks (at most
-#: 1 / FREQUENT_SHARE of them); rarer ones are joined.
-FREQUENT_SHARE = 5e-6
-END_OF_TEXT = 0
-LINE_END = 10
-
-
-def symbols(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of a block's texts and each text's bounds in them."""
-    inside = ~IS_SPACE[data]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:]
-    cuts = bounds[1:][np.diff(bounds) > 0] - 1
-    ends[cuts] = inside[cuts]
-    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    words_before = np.cumsum(ends) - ends
-    place = np.cumsum(inside) - 1 + words_before + row
-    total = np.concatenate(([0], np.cumsum(inside.astype(np.int64) + ends)))
-    out_bounds = total[bounds] + np.arange(len(bounds))
-    out = np.full(out_bounds[-1], 32, np.uint8)
-    out[place[inside]] = LOWER[data[inside]]
-    out[out_bounds[1:] - 1] = LINE_END
-    return out, out_bounds
-
-
-def grams(text: np.ndarray, bounds: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-    """For each symbol, the ``depth`` symbols before it, the nearest one in the highest
-    byte, and itself in the lowest. Line ends stand before a text's first symbol."""
-    keys = text.astype(np.uint64)
-    wide = np.concatenate((np.full(depth, LINE_END, np.uint64), keys))
-    for back in range(1, depth + 1):
-        keys |= wide[depth - back:len(wide) - back] << np.uint64(8 * (depth + 1 - back))
-    padding = np.uint64(int.from_bytes(bytes([LINE_END]) * depth, "big"))
-    for place in range(depth):
-        at = bounds[:-1] + place
-        at = at[at < bounds[1:]]
-        own = np.uint64((1 << 8 * (depth - place)) - 1) << np.uint64(8)
-        keys[at] = (keys[at] & ~own) | (padding << np.uint64(8) & own)
-    return keys
-
-
-class Counts:
-    """Counts of 64-bit keys in training texts and in all texts, handed on whenever more than
-    ``most`` different keys are held."""
-
-    def __init__(self, most: int = 5_000_000):
-        self.most, self.held, self.keys, self.n = most, 0, [], []
-
-    def add(self, keys: np.ndarray, trained: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        keys, n = np.unique(keys, return_counts=True)
-        self.keys.append(keys)
-        self.n.append(np.stack((n * trained, n), axis=1))
-        self.held += len(keys)
-        if self.held > self.most:
-            keys, n = self.merged()
-            if len(keys) > self.most * 0.7:
-                yield keys, n
-            else:
-                self.keys, self.n, self.held = [keys], [n], len(keys)
-
-    def merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, n = np.concatenate([*self.keys, np.zeros(0, np.uint64)]), np.concatenate([*self.n, np.zeros((0, 2), np.int64)])
-        self.keys, self.n, self.held = [], [], 0
-        order = np.argsort(keys)
-        keys, n = keys[order], n[order]
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-        return keys[starts], np.add.reduceat(n, starts, axis=0) if len(keys) else n
-
-
-def key_counts(texts: DataFrame, training: Column, text_column: str,
-               keys_of: Callable[[np.ndarray, np.ndarray, bool], list[np.ndarray]]) -> DataFrame:
-    """``kind`` (the place in what ``keys_of`` lists for a block), ``key``, ``n`` (times in the rows
-    where ``training`` is true) and ``uses`` (times in all rows), as counted in each task."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(kind: int, keys: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(keys), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys[part]), kind, np.int8)), pa.array(keys[part].view(np.int64)),
-                     pa.array(n[part, 0].astype(np.int64)), pa.array(n[part, 1].astype(np.int64))], ["kind", "key", "n", "uses"])
-        seen: defaultdict[int, Counts] = defaultdict(Counts)
-        for batch in batches:
-            for trained in (True, False):
-                column = batch.column(0).filter(batch.column(1) if trained else pc.invert(batch.column(1)))
-                for _, data, bounds in byte_blocks(column):
-                    for kind, keys in enumerate(keys_of(data, bounds, trained)):
-                        for full in seen[kind].add(keys, trained):
-                            yield from rows(kind, *full)
-        for kind, counts in seen.items():
-            yield from rows(kind, *counts.merged())
+#: 1 / FREQUENT_SHARE of them); each rarer one is counted in the task it is sent to.
+FREQUENT_SHARE = 1e-6
+#: Subtrees of words with at least this share of all tokens are split by the word before.
+HOT_SHARE = 1 / 256
+#: Places in texts that one task takes on average, and that are packed together.
+TASK_PLACES = 4_000_000
+PACKED_PLACES = 2_000_000
+#: Bytes of text for one place, as a guide to the number of tasks.
+BYTES_PER_PLACE = 6
 
-    return (texts.select(F.col(text_column).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("trained"))
-            .mapInArrow(count, "kind byte, key long, n long, uses long"))
 
-
-def corpus_counts(texts: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
-    """``kind``, ``key`` and ``n`` (times in training texts) of all grams of three symbols (kind 0)
-    and of the words of training texts (kind 1)."""
-    def keys_of(data: np.ndarray, bounds: np.ndarray, trained: bool) -> list[np.ndarray]:
-        short = grams(*symbols(data, bounds), 2)
-        return [short, np.concatenate((word_hashes(data, bounds)[0], np.full(len(bounds) - 1, END_OF_TEXT, np.uint64)))] if trained else [short]
-
-    return key_counts(texts, training, text_column, keys_of).groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where sorted ``table`` holds each key, and whether it does."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
 
 
-def gram_counts(texts: DataFrame, training: Column, text_column: str = "text") -> DataFrame:
-    """``key``, ``n`` and ``uses`` of all grams; one counted in several tasks has several rows."""
-    return key_counts(texts, training, text_column, lambda data, bounds, _: [grams(*symbols(data, bounds))]).drop("kind")
+class Vocabulary:
+    """The frequent words of ``tokens`` in ``texts`` training texts: sorted ``hashes``, ``counts`` and
+    ``symbols``, and the ``chance`` of each symbol without a context. ``different`` counts all words."""
+
+    def __init__(self, words: pa.Table, texts: int, tokens: int, different: int):
+        hashes = words.column(0).to_numpy().astype(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes, self.counts = hashes[order], words.column(1).to_numpy()[order].astype(np.int64)
+        chosen = np.lexsort((self.hashes, -self.counts))[:(1 << BITS) - FIRST_WORD]
+        used = FIRST_WORD + len(chosen)
+        self.symbols = np.full(len(hashes), RARE, np.uint64)
+        self.symbols[chosen] = np.arange(FIRST_WORD, used, dtype=np.uint64)
+        seen = np.zeros(1 << BITS, np.int64)
+        seen[FIRST_WORD:used] = self.counts[chosen]
+        seen[END], seen[RARE] = texts, tokens - texts - self.counts[chosen].sum()
+        self.chance = np.where(np.arange(1 << BITS) < used, (seen + 1) / (tokens + used), 0.0)
+        self.hot = seen >= max(1, tokens * HOT_SHARE)
+        self.logs = np.log10(self.counts + 1.0)
+        #: What turns log10 of a word's count and one into that of its chance as a rare word.
+        self.rare_total = float(np.log10(seen[RARE] + different - len(chosen) + 1))
+
+
+def symbols(hashes: np.ndarray, starts: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of a block's texts, each with its end, and each text's bounds in them."""
+    at, known = find(words.hashes, hashes)
+    bounds = starts + np.arange(len(starts))
+    out, is_word = np.full(bounds[-1], END, np.uint64), np.ones(bounds[-1], bool)
+    is_word[bounds[1:] - 1] = False
+    found = np.full(len(hashes), RARE, np.uint64)
+    found[known] = words.symbols[at[known]]
+    out[is_word] = found
+    return out, bounds
+
+
+def grams(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each symbol, the ``DEPTH`` symbols before it, the nearest one in the highest bits,
+    and itself in the lowest. Ends stand before a text's first symbol."""
+    keys = text.copy()
+    place = np.arange(len(text)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for back in range(1, DEPTH + 1):
+        before = np.concatenate((np.full(back, END, np.uint64), text))[:len(text)]
+        keys |= np.where(place < back, np.uint64(END), before) << np.uint64(BITS * (DEPTH + 1 - back))
+    return keys
 
 
 def refined(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -158,87 +114,189 @@ def refined(context: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarr
     return np.where(state[context], own, shorter)
 
 
-def short_states(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts of two symbols in ``corpus_counts``, sorted, and the chance of each symbol after them."""
-    table = counted.where("kind = 0").select("key", "n").toArrow()
-    key, n = (table.column(i).to_numpy().astype(np.int64) for i in range(2))
-    context, symbol = key >> 8, key & 255
-    contexts, of = np.unique(context, return_inverse=True)
-    two = np.zeros((len(contexts), 256))
-    two[of, symbol] = n
-    one = np.zeros((256, 256))
-    np.add.at(one, contexts >> 8, two)
-    single = one.sum(axis=0)
-    chance = np.tile((single + 1) / (single.sum() + 256), (256, 1))
-    for n, nearest in ((one, np.arange(256)), (two, contexts >> 8)):
-        chance = refined(np.repeat(np.arange(len(n)), 256), n.ravel(), chance[nearest].ravel()).reshape(-1, 256) if len(n) else n
-    return contexts.astype(np.uint64), chance
-
-
-def gram_scores(all_grams: DataFrame, counted: DataFrame) -> DataFrame:
-    """``key``, ``uses`` and ``score`` of each gram in ``gram_counts``: log10 of the chance of its last
-    symbol under the longest state before it. ``counted`` has the ``corpus_counts`` of the same texts."""
-    shared = all_grams.sparkSession.sparkContext.broadcast(short_states(counted))
-    subtree = np.uint64(8 * (DEPTH - 2))
-
-    def scored(keys: np.ndarray, n: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
-        contexts, chances = shared.value
-        starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-        keys, n, uses = keys[starts], np.add.reduceat(n, starts), np.add.reduceat(uses, starts)
-        symbol = keys & np.uint64(255)
-        chance = chances[np.searchsorted(contexts, keys >> np.uint64(8 * (DEPTH - 1))), symbol.astype(np.int64)]
-        for depth in range(3, DEPTH + 1):
-            pairs, first, back = np.unique(keys >> np.uint64(8 * (DEPTH - depth + 1)) << np.uint64(8) | symbol,
-                                           return_index=True, return_inverse=True)
-            context = pairs >> np.uint64(8)
-            numbers = np.concatenate(([0], np.cumsum(context[1:] != context[:-1])))
-            chance = refined(numbers, np.bincount(back, n), chance[first])[back]
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(uses), pa.array(np.log10(chance))],
-                                          ["key", "uses", "score"])
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows, most = [], 0, SUBTREE_GRAMS
-        for batch in batches:
-            held.append([batch.column(i).to_numpy() for i in range(3)])
-            rows += batch.num_rows
-            if rows >= most:
-                keys, n, uses = map(np.concatenate, zip(*held))
-                keys = keys.view(np.uint64)
-                ended = np.flatnonzero(keys >> subtree != keys[-1] >> subtree)
-                cut = ended[-1] + 1 if len(ended) else 0
-                if cut:
-                    yield scored(keys[:cut], n[:cut], uses[:cut])
-                held, rows = [[keys[cut:].view(np.int64), n[cut:], uses[cut:]]], rows - cut
-                most = max(SUBTREE_GRAMS, 2 * rows)
-        if rows:
-            keys, n, uses = map(np.concatenate, zip(*held))
-            yield scored(keys.view(np.uint64), n, uses)
+def gram_chances(keys: np.ndarray, n: np.ndarray, words: Vocabulary, after_hot: dict[int, np.ndarray]) -> np.ndarray:
+    """The chance of each gram's last symbol under the longest state before it. ``keys`` are the
+    sorted different grams of whole subtrees and ``n`` their counts in training texts."""
+    symbol = (keys & np.uint64((1 << BITS) - 1)).astype(np.int64)
+    chance = words.chance[symbol]
+    for depth in range(1, DEPTH + 1):
+        pairs, first, back = np.unique(keys >> np.uint64(BITS * (DEPTH - depth + 1)) << np.uint64(BITS) | symbol.astype(np.uint64),
+                                       return_index=True, return_inverse=True)
+        context = pairs >> np.uint64(BITS)
+        numbers = np.concatenate(([0], np.cumsum(context[1:] != context[:-1])))
+        chance = refined(numbers, np.bincount(back, n), chance[first])[back]
+        if depth == 1:  # a subtree of a hot word sees a part of what follows the word
+            nearest = keys >> np.uint64(BITS * DEPTH)
+            for word, shared in after_hot.items():
+                own = slice(*np.searchsorted(nearest, np.array([word, word + 1], np.uint64)))
+                chance[own] = shared[symbol[own]]
+    return chance
 
-    return (all_grams.repartition(F.shiftrightunsigned("key", int(subtree)))
-            .sortWithinPartitions("key").mapInArrow(grow, "key long, uses long, score double"))
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, the bytes of equal weight together."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), "zstd", asbytes=True)
 
-def most_used(scores: DataFrame) -> int:
-    """The fewest uses with which at most ``HELD_GRAMS`` grams are as frequent."""
-    table = scores.groupBy("uses").agg(F.count("*").alias("grams")).orderBy(F.desc("uses")).toArrow()
-    uses, total = table.column(0).to_numpy(), np.cumsum(table.column(1).to_numpy())
-    fitting = uses[total <= HELD_GRAMS]
-    return int(fitting[-1]) if len(fitting) else int(uses[0]) + 1 if len(uses) else 1
 
+def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    plain = np.frombuffer(pa.decompress(data, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(plain.reshape(size, n).T).view(kind).ravel()
 
-def sorted_table(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys in unsigned order and their values."""
-    keys = table.column(0).to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    return keys[order], table.column(1).to_numpy()[order]
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``word`` (its hash) and ``n`` of all words in column ``text``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
 
-def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where sorted ``table`` holds each key, and whether it does."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+        def merged() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+        for batch in batches:
+            for _, data, bounds in byte_blocks(batch.column(0)):
+                held.append(word_hashes(data, bounds)[0])
+                rows += len(held[-1])
+                if rows > TASK_PLACES:
+                    yield merged()
+                    held, rows = [], 0
+        if rows:
+            yield merged()
+
+    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def chances_after_hot(texts: DataFrame, words: Vocabulary) -> dict[int, np.ndarray]:
+    """For each hot word's symbol, the chance of every symbol after it: at most 1 / HOT_SHARE arrays."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        hot = np.flatnonzero(words.hot)
+        place = np.full(1 << BITS, -1)
+        place[hot] = np.arange(len(hot))
+        seen = np.zeros(len(hot) << BITS, np.int64)
+        for batch in batches:
+            for _, data, bounds in byte_blocks(batch.column(0)):
+                text, _ = symbols(*word_hashes(data, bounds), words)
+                text = text.astype(np.int64)
+                before = place[np.concatenate(([END], text[:-1]))]
+                pairs, n = np.unique((before << BITS | text)[before >= 0], return_counts=True)
+                seen[pairs] += n
+        pairs = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(hot[pairs >> BITS] << BITS | pairs & (1 << BITS) - 1), pa.array(seen[pairs])], ["pair", "n"])
+
+    table = (texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))).toArrow()
+    pair, n = (table.column(i).to_numpy().astype(np.int64) for i in range(2))
+    out = {}
+    for word in np.flatnonzero(words.hot).tolist():
+        seen = np.zeros(1 << BITS, np.int64)
+        own = pair >> BITS == word
+        seen[pair[own] & (1 << BITS) - 1] = n[own]
+        out[word] = refined(np.zeros(1 << BITS, np.int64), seen, words.chance)
+    return out
+
+
+PLACES = "part int, is_word boolean, n int, keys binary, rows binary, first long"
+SUMS = "n_tokens long, found long, logs double, score double"
+
+
+def places(texts: DataFrame, words: Vocabulary, parts: int) -> DataFrame:
+    """Every gram of ``texts`` and every word that ``words`` lacks, packed by the ``part`` that scores
+    it, and a row for each text with its ``id``, number of tokens and the sums over frequent words."""
+    shared = texts.sparkSession.sparkContext.broadcast(words)
+    id_type = texts.schema["id"].dataType.simpleString()
+    schema = f"{PLACES}, row long, id {id_type}, {SUMS}"
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        held: dict[bool, list] = {False: [], True: []}
+
+        def emptied(is_word: bool) -> Iterator[pa.RecordBatch]:
+            if not held[is_word]:
+                return
+            keys, rows = map(np.concatenate, zip(*held[is_word]))
+            held[is_word] = []
+            subtree = keys
+            if not is_word:
+                nearest = keys >> np.uint64(BITS * DEPTH)
+                subtree = np.where(words.hot[nearest.astype(np.int64)], keys >> np.uint64(BITS * (DEPTH - 1)), nearest << np.uint64(BITS))
+            part = (mixed(subtree) % np.uint64(parts)).astype(np.int32)
+            order = np.lexsort((keys, part))
+            keys, rows, part = keys[order], rows[order], part[order]
+            cuts = np.flatnonzero(np.concatenate((part[:1] >= 0, part[1:] != part[:-1], part[:1] >= 0)))
+            first = rows.min() >> 1 << 1 if len(rows) else 0
+            packs = [{"part": int(part[a]), "is_word": is_word, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
+                      "rows": packed((rows[a:b] - first).astype(np.int32)), "first": int(first)} for a, b in zip(cuts[:-1], cuts[1:])]
+            yield from filled(pa.Table.from_pylist(packs))
+
+        def filled(table: pa.Table) -> Iterator[pa.RecordBatch]:
+            have = set(table.column_names)
+            columns = [table.column(f.name).cast(f.type) if f.name in have else pa.nulls(len(table), f.type) for f in target]
+            yield from pa.Table.from_arrays(columns, schema=target).to_batches()
+
+        target = None
+        for batch in batches:
+            target = target or pa.schema([("part", pa.int32()), ("is_word", pa.bool_()), ("n", pa.int32()), ("keys", pa.binary()),
+                                          ("rows", pa.binary()), ("first", pa.int64()), ("row", pa.int64()), ("id", batch.column(1).type),
+                                          ("n_tokens", pa.int64()), ("found", pa.int64()), ("logs", pa.float64()), ("score", pa.float64())])
+            all_rows, trained = batch.column(0).to_numpy(), batch.column(3).to_numpy(zero_copy_only=False)
+            for at, data, bounds in byte_blocks(batch.column(2)):
+                hashes, starts = word_hashes(data, bounds)
+                n = len(bounds) - 1
+                row = all_rows[at:at + n]
+                marked = row << 1 | trained[at:at + n]
+                text, ends = symbols(hashes, starts, words)
+                held[False].append((grams(text, ends), np.repeat(marked, np.diff(ends))))
+                place, known = find(words.hashes, hashes)
+                of = np.repeat(np.arange(n), np.diff(starts))
+                held[True].append((hashes[~known], marked[of[~known]]))
+                logs, rare = np.zeros(len(hashes)), text[text != END] == RARE
+                logs[known] = words.logs[place[known]]
+                yield from filled(pa.table({"part": (row % parts).astype(np.int32), "row": row, "id": batch.column(1).slice(at, n),
+                                            "n_tokens": np.diff(ends), "found": np.bincount(of[known], minlength=n), "logs": np.bincount(of, logs, n),
+                                            "score": np.bincount(of[rare], logs[rare] - words.rare_total, n)}))
+                for is_word, blocks in held.items():
+                    if sum(len(keys) for keys, _ in blocks) > PACKED_PLACES:
+                        yield from emptied(is_word)
+        yield from emptied(False)
+        yield from emptied(True)
+
+    return texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", "trained").mapInArrow(pack, schema)
+
+
+def row_sums(packs: DataFrame, words: Vocabulary, after_hot: dict[int, np.ndarray]) -> DataFrame:
+    """The packs of ``places`` turned into sums per text and part."""
+    shared = packs.sparkSession.sparkContext.broadcast((words, after_hot))
+    id_type = packs.schema["id"].dataType.simpleString()
+
+    def score(group: pa.Table) -> pa.Table:
+        words, after_hot = shared.value
+        own = group.filter(group.column("row").is_valid()).select(["row", "id", "n_tokens", "found", "logs", "score"])
+        out = [own]
+        for is_word in (False, True):
+            packs = group.select(["is_word", "n", "keys", "rows", "first"]).filter(pc.equal(group.column("is_word"), is_word)).to_pylist()
+            if not packs:
+                continue
+            keys = np.concatenate([np.cumsum(unpacked(p["keys"], p["n"], np.uint64), dtype=np.uint64) for p in packs])
+            rows = np.concatenate([unpacked(p["rows"], p["n"], np.int32) + np.int64(p["first"]) for p in packs])
+            order = np.argsort(keys)
+            keys, rows = keys[order], rows[order]
+            starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            n = np.add.reduceat(rows & 1, starts)
+            values = np.log10(n + 1.0) if is_word else np.log10(gram_chances(keys[starts], n, words, after_hot))
+            times = np.diff(np.append(starts, len(keys)))
+            values, known = np.repeat(values, times), np.repeat(n > 0, times)
+            order = np.argsort(rows)
+            rows = rows[order] >> 1
+            starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+            total, none = np.add.reduceat(values[order], starts), np.zeros(len(starts))
+            found = np.add.reduceat(known[order].astype(np.int64), starts) if is_word else none.astype(np.int64)
+            out.append(pa.table({"row": rows[starts], "id": pa.nulls(len(starts), own.schema.field("id").type),
+                                 "n_tokens": none.astype(np.int64), "found": found, "logs": total if is_word else none, "score": total}))
+        return pa.concat_tables([table.cast(own.schema) for table in out])
+
+    return packs.groupBy("part").applyInArrow(score, f"row long, id {id_type}, {SUMS}")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -247,56 +305,22 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     Returns ``id_column``, ``n_tokens`` (words and one end), ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (log10 probability by single tokens with
     one added to each count) and ``score`` (by the suffix tree). Null texts are empty.
-    Rows that repeat an id are scored each. Without training texts, all symbols are alike.
+    Rows that repeat an id are scored each. Without training texts, no word is known.
     """
-    counted = stored(corpus_counts(docs, training, text_column), "corpus-counts")
-    words = counted.where("kind = 1").select(F.col("key").alias("word"), "n")
-    train_tokens, different = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known, known_n = sorted_table(words.where(F.col("n") >= max(1, train_tokens * FREQUENT_SHARE)).toArrow())
-    gram_table = stored(gram_scores(gram_counts(docs, training, text_column), counted), "gram-scores")
-    least = most_used(gram_table)
-    held = sorted_table(gram_table.where(F.col("uses") >= least).select("key", "score").toArrow())
-    shared = docs.sparkSession.sparkContext.broadcast((*held, known, np.log10(known_n + 1.0)))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_scores, known, known_logs = shared.value
-        for batch in batches:
-            for first, data, bounds in byte_blocks(batch.column(1)):
-                text, ends = symbols(data, bounds)
-                keys, back = np.unique(grams(text, ends), return_inverse=True)
-                place, is_held = find(held, keys)
-                logs = np.add.reduceat(np.where(is_held, held_scores[place] if len(held) else 0.0, 0.0)[back], ends[:-1])
-                others = np.flatnonzero(~is_held[back])
-                hashes, starts = word_hashes(data, bounds)
-                rows = len(bounds) - 1
-                row = np.repeat(np.arange(rows), np.diff(starts))
-                at, is_known = find(known, hashes)
-                end, end_known = find(known, np.array([END_OF_TEXT], np.uint64))
-                found = np.bincount(row, is_known, rows) + end_known
-                base = np.bincount(row[is_known], known_logs[at[is_known]], rows) + (known_logs[end[0]] if end_known[0] else 0)
-                rare = np.concatenate(([0], np.cumsum(np.bincount(row[~is_known], minlength=rows))))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, rows), pa.array(np.diff(starts) + 1), pa.array(found.astype(np.int64)),
-                    pa.array(base.astype(float)), pa.array(logs),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~is_known].view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(others, ends).astype(np.int32)),
-                                             pa.array(keys[back[others]].view(np.int64)))],
-                    ["id", "n_tokens", "found", "base", "score", "rare", "grams"])
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    scored = stored(docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-                    .mapInArrow(score, f"id {kind}, n_tokens long, found long, base double, score double, "
-                                       "rare array<bigint>, grams array<bigint>")
-                    .withColumn("row", F.monotonically_increasing_id()), "scored-texts")
-    others = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times"))
-              .join(words, "word").groupBy("row")
-              .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more_base")))
-    more_score = (scored.select("row", F.explode("grams").alias("key"))
-                  .join(gram_table.where(F.col("uses") < least).select("key", F.col("score").alias("gram_score")), "key")
-                  .groupBy("row").agg(F.sum("gram_score").alias("more_score")))
-    per_token = float(np.log10(train_tokens + different + 1))
-    return scored.join(others, "row", "left").join(more_score, "row", "left").select(
-        F.col("id").alias(id_column), "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", F.lit(0.0)) - F.col("n_tokens") * per_token).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"),
+                        F.coalesce(training, F.lit(False)).alias("trained"))
+    learned = texts.where("trained")
+    counted = stored(word_counts(learned), "word-counts")
+    n_texts, size = texts.agg(F.count_if("trained"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)) + F.count("*")).first()
+    n_words, different = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    tokens = n_words + n_texts
+    frequent = counted.where(F.col("n") >= max(1, tokens * FREQUENT_SHARE)).toArrow()
+    words = Vocabulary(frequent, n_texts, tokens, different)
+    packs = places(texts, words, 1 + size // (BYTES_PER_PLACE * TASK_PLACES))
+    sums = row_sums(packs, words, chances_after_hot(learned, words)).groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias("id"), *[F.sum(name).alias(name) for name in ("n_tokens", "found", "logs", "score")])
+    base_total = float(np.log10(tokens + different + (n_texts > 0) + 1))
+    return sums.select(
+        F.col("id").alias(id_column), "n_tokens", (F.col("found") + F.lit(int(n_texts > 0))).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.lit(float(np.log10(n_texts + 1))) - F.col("n_tokens") * base_total).alias("base_score"), "score")
