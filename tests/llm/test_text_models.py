@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
@@ -31,34 +32,53 @@ def test_base_score_counts_and_held_out_gain(spark):
     assert out[1000] > out[1001] + 1
 
 
-def test_symbol_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([(i, sentence(i, 60)) for i in range(50)], "doc_id long, text string")
-    counted, all_grams = suffix_tree.corpus_counts(docs, F.lit(True)).cache(), suffix_tree.gram_counts(docs, F.lit(True)).cache()
-    for context in (b"\n" * suffix_tree.DEPTH, b"a kadan", b"el lupo", b"zzzzzzz"):
-        keys = [int.from_bytes(context[::-1], "big") << 8 | s for s in range(256)]
-        asked = spark.createDataFrame([(key, 0, 0) for key in keys], all_grams.schema)
-        short = spark.createDataFrame([(0, key >> 48 << 8 | key & 255, 0) for key in keys], counted.schema)
-        scores = {r.key: r.score for r in suffix_tree.gram_scores(
-            all_grams.unionByName(asked), counted.unionByName(short).groupBy("kind", "key").agg(F.sum("n").alias("n"))).collect()}
-        assert sum(10 ** scores[key] for key in keys) == pytest.approx(1)
-
-
-def test_contexts_count_the_same_in_a_larger_corpus(spark):
-    """Six uses of a rare word teach what follows it, however much other text there is."""
-    rare = [(i, "quixotry") for i in range(6)]
-    for others in (50, 6000):
-        docs = spark.createDataFrame(rare + [(10 + i, sentence(i, 200)) for i in range(others)], "doc_id long, text string")
-        scores = {r.key: r.score for r in suffix_tree.gram_scores(
-            suffix_tree.gram_counts(docs, F.lit(True)), suffix_tree.corpus_counts(docs, F.lit(True))).collect()}
-        assert scores[int.from_bytes(b"rtoxiuqy", "big")] > math.log10(0.5)
-
-
-def test_joined_grams_score_like_held_ones(spark, monkeypatch):
-    docs = spark.createDataFrame([(i, sentence(i, 60)) for i in range(60)], "doc_id long, text string")
-    expected = {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()}
-    monkeypatch.setattr(suffix_tree, "HELD_GRAMS", 100)
-    monkeypatch.setattr(suffix_tree, "SUBTREE_GRAMS", 50)
-    assert {r.doc_id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()} == pytest.approx(expected)
+def plain_tree_scores(texts, trained, depth):
+    """The suffix tree's score of each text, with dictionaries."""
+    tokens = [[*text.split(), None] for text in texts]
+    counts = Counter(token for own, learn in zip(tokens, trained) if learn for token in own)
+    after = defaultdict(Counter)
+    for own, learn in zip(tokens, trained):
+        padded = [None] * depth + own
+        for i in range(len(own) if learn else 0):
+            for length in range(1, depth + 1):
+                after[tuple(padded[i + depth - length:i + depth])][own[i]] += 1
+    words, total = len(counts) - 1, sum(counts.values())
+
+    def chance(context, token):
+        if not context:  # the end, known words, and the symbol of all other words
+            return (counts[token] + 1) / (total + words + 2)
+        shorter, seen = chance(context[1:], token), after[context]
+        n, kinds = sum(seen.values()), len(seen)
+        gain = sum(k * math.log(k / n / chance(context[1:], t)) for t, k in seen.items())
+        return (seen[token] + kinds * shorter) / (n + kinds) if n >= suffix_tree.LEAST_COUNT and gain > kinds + 3 else shorter
+
+    # Unknown words in a context are one symbol, which nothing in the training texts follows.
+    known = [[t if t in counts else "?" for t in own] for own in tokens]
+    return [sum(math.log10(chance(tuple(([None] * depth + own)[i:i + depth]), own[i])) for i in range(len(own))) for own in known]
+
+
+@pytest.mark.parametrize("hot_share, packed_places", [(1 / 256, 2_000_000), (0.02, 500), (2, 100)])
+def test_scores_equal_a_plain_tree(spark, monkeypatch, hot_share, packed_places):
+    monkeypatch.setattr(suffix_tree, "HOT_SHARE", hot_share)
+    monkeypatch.setattr(suffix_tree, "PACKED_PLACES", packed_places)
+    monkeypatch.setattr(suffix_tree, "TASK_PLACES", 1500)
+    texts = [sentence(i // 2, 60) for i in range(80)] + ["again and again and again and", "", "unseen wordses"]
+    trained = [i % 7 != 2 and i < 82 for i in range(len(texts))]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(zip(texts, trained))], "doc_id long, text string, trained boolean")
+    scores = {r.doc_id: r.score for r in suffix_tree.score_texts(docs.repartition(3), F.col("trained")).collect()}
+    assert scores == pytest.approx(dict(enumerate(plain_tree_scores(texts, trained, suffix_tree.DEPTH))))
+
+
+def test_rare_words_score_by_their_counts(spark, monkeypatch):
+    """Words outside the shared list share one symbol, and all their chances add up to its own."""
+    docs = spark.createDataFrame([(i, "common " * 50 + f"rare{i % 10}") for i in range(30)]
+                                 + [(100 + i, f"rare{i}") for i in range(11)], "doc_id long, text string")
+    monkeypatch.setattr(suffix_tree, "FREQUENT_SHARE", 0.1)
+    scored = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert [scored[100 + i].n_known for i in range(11)] == [2] * 10 + [1]
+    known, unknown = 10 ** scored[100].score, 10 ** scored[110].score
+    assert known == pytest.approx(4 * unknown)
+    assert scored[100].base_score == pytest.approx(scored[110].base_score + math.log10(4))
 
 
 def test_scores_of_odd_rows_and_empty_tables(spark):
