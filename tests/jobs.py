@@ -1,7 +1,7 @@
 """The jobs whose result a DuckDB SQL statement gives, with that statement."""
 
-from candlewick.plans import (bars, bars_sql, feed, feed_sql, live, live_sql, price_moves, price_moves_sql, profile, profile_sql, replay, replay_sql, serving,
-                              serving_sql, streams, streams_sql)
+from candlewick.plans import (bars, bars_sql, feed, feed_sql, live, live_sql, price_moves, price_moves_sql, profile, profile_sql,
+                              repair, repair_sql, replay, replay_sql, serving, serving_sql, streams, streams_sql)
 from candlewick.session import job_dir
 from candlewick.sinks.files import write_capture
 
@@ -48,6 +48,7 @@ WITH_SQL = {
     "outlier_counts": (profile.outlier_counts, profile_sql.OUTLIER_COUNTS_SQL),
     "price_after_trades": (price_moves.price_after_trades, price_moves_sql.PRICE_AFTER_TRADES_SQL),
     "return_correlations": (price_moves.return_correlations, price_moves_sql.RETURN_CORRELATIONS_SQL),
+    "repair_topic_records": (repair.repair_topic_records, repair_sql.REPAIR_TOPIC_RECORDS_SQL),
     "trade_lag": (profile.trade_lag, profile_sql.TRADE_LAG_SQL),
     "lag_stats_exact": (profile.lag_stats_exact, profile_sql.LAG_STATS_EXACT_SQL),
     "quality_score": (profile.quality_score, profile_sql.QUALITY_SCORE_SQL),
