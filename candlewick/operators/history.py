@@ -60,4 +60,5 @@ def merge_trades(rows: DataFrame, path: str) -> None:
         new = materialize(one_per_trade(stored.unionByName(new)).withColumn("id_range", F.floor(F.col("trade_id") / IDS_PER_PART)), "merged_trades")
     except AnalysisException:
         pass  # the first merge makes the table
-    (new.repartition("id_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(path))
+    # A large part is written by several tasks.
+    (new.hint("rebalance", F.col("id_range")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(path))

@@ -82,7 +82,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Se
                                           .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("_before"),
         F.sum("_range_n").over(group_w).alias("_n"))
-    ranked = _join_on(rows, carry, by).withColumn("_cum", F.col("_before") + F.col("_cum_local"))
+    # Written first, so that Spark knows how small it is and doesn't shuffle the ranked counts to meet it.
+    ranked = _join_on(rows, materialize(carry, "quantile_carries"), by).withColumn("_cum", F.col("_before") + F.col("_cum_local"))
     hits = []
     for p, name in zip(probs, names):
         target = F.ceil(F.col("_n").cast("decimal(38,0)") * F.lit(Decimal(str(p))))

@@ -43,7 +43,7 @@ def upsert_batch(items: DataFrame, path: str, batch_id: int) -> None:
 
 def write_batches(items: DataFrame, path: str) -> None:
     """Write the items of many batches, each into the folder of its own ``batch_id``."""
-    (items.select(*SERVING_COLUMNS, "batch_id").repartition("batch_id").write.mode("overwrite")
+    (items.select(*SERVING_COLUMNS, "batch_id").hint("rebalance", F.col("batch_id")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
     _written.update(f"{path}/{name}" for name in folder_names(items.sparkSession, path) if name.startswith("batch_id="))
 

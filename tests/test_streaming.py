@@ -1,7 +1,8 @@
 import datetime as dt
 import json
 import os
-
+import threading
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from candlewick.plans.streams import backfill_captured_trades
 from candlewick.sources.brokers import stream_kafka_envelopes
-from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, idle_batches, run_to_completion, start_pipeline,
-                                      stream_bars)
+from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, Trigger, idle_batches, run_to_completion,
+                                      run_until_any_stops, start_console, start_pipeline, stream_bars)
 
 T0 = 1778077800000  # a minute boundary
 
@@ -197,3 +198,37 @@ def test_a_table_of_part_files_streams_whole(spark, scratch):
     trades.repartition(5).write.parquet(f"{scratch}/captured_trades.parquet")
     bars = backfill_captured_trades(spark, scratch, f"{scratch}/out")
     assert bars.agg(F.sum("trade_count")).first()[0] >= 540
+
+
+def test_the_monitor_prints_each_changed_bar_whole(spark, scratch, capsys):
+    _write_batches(f"{scratch}/in", BATCHES[:3])
+    bars = stream_bars(stream_kafka_envelopes(spark, f"{scratch}/in", files_per_trigger=1))
+    run_to_completion([start_console(bars, AVAILABLE_NOW)])
+    lines = capsys.readouterr().out.splitlines()
+    header = " | ".join(bars.columns)
+    assert lines.count(header) >= 3 and lines[:2] == ["Batch 0", header]
+    printed = [dict(zip(bars.columns, line.split(" | "))) for line in lines if line.startswith("BTCUSD")]
+    assert [(row["trade_count"], row["close"]) for row in printed] == [("3", "102.0"), ("1", "103.0"), ("4", "102.0")]
+
+
+def test_a_live_run_ends_when_one_query_stops(spark, scratch):
+    _write_batches(f"{scratch}/in", BATCHES[:1])
+    paths = PipelinePaths.under(f"{scratch}/out")
+    bars = stream_bars(stream_kafka_envelopes(spark, f"{scratch}/in"))
+    queries = start_pipeline(bars, paths, Trigger("1 second"), console=Trigger("1 second"))
+
+    def feed_then_stop():
+        for query in queries:
+            query.processAllAvailable()
+        _write_batches(f"{scratch}/in", BATCHES[1:2], first_offset=3)
+        deadline = time.time() + 60
+        while time.time() < deadline and len(_per_batch(spark, paths.serving)) < 2:
+            time.sleep(0.5)
+        queries[0].stop()
+
+    other = threading.Thread(target=feed_then_stop)
+    other.start()
+    run_until_any_stops(spark, queries)
+    other.join()
+    assert not any(query.isActive for query in queries)
+    assert list(_per_batch(spark, paths.serving).values()) == [{0: 3}, {60: 1}]  # idle batches write nothing
