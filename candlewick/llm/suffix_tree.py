@@ -12,8 +12,9 @@ one more for words never seen), so every text has a probability.
 All training texts are counted, and every context of ``LEAST_COUNT`` tokens is tested, so the
 tree grows with the corpus. It is never held in one place: contexts that end in the same word
 (the same two after a very frequent word) form a subtree, which one task grows and applies.
-Each place in a text goes to the task of its subtree, packed with others into few rows, and
-the tasks return one sum per text. Words too rare for a shared list are counted likewise.
+Each place in a text goes to the task of its subtree, packed with others into few rows. The
+task returns one sum for each text, packed likewise, to where the text's sums are added up.
+Words too rare for a shared list are counted the same way.
 """
 
 from __future__ import annotations
@@ -144,6 +145,19 @@ def unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(plain.reshape(size, n).T).view(kind).ravel()
 
 
+def runs(part: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The bounds of each run of equal numbers (0 or more) in ``part``."""
+    cuts = np.flatnonzero(np.concatenate((part[:1] >= 0, part[1:] != part[:-1], part[:1] >= 0)))
+    return zip(cuts[:-1].tolist(), cuts[1:].tolist())
+
+
+def completed(table: pa.Table, schema: pa.Schema) -> pa.Table:
+    """``table`` with the columns of ``schema``, null where it lacks one."""
+    have = set(table.column_names)
+    return pa.Table.from_arrays([table.column(f.name).cast(f.type) if f.name in have else pa.nulls(len(table), f.type)
+                                 for f in schema], schema=schema)
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and ``n`` of all words in column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +213,7 @@ def chances_after_hot(texts: DataFrame, words: Vocabulary) -> dict[int, np.ndarr
 
 PLACES = "part int, is_word boolean, n int, keys binary, rows binary, first long"
 SUMS = "n_tokens long, found long, logs double, score double"
+OF_TEXT = ["row", "id", "n_tokens", "found", "logs", "score"]
 
 
 def places(texts: DataFrame, words: Vocabulary, parts: int) -> DataFrame:
@@ -224,16 +239,11 @@ def places(texts: DataFrame, words: Vocabulary, parts: int) -> DataFrame:
             part = (mixed(subtree) % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((keys, part))
             keys, rows, part = keys[order], rows[order], part[order]
-            cuts = np.flatnonzero(np.concatenate((part[:1] >= 0, part[1:] != part[:-1], part[:1] >= 0)))
             first = rows.min() >> 1 << 1 if len(rows) else 0
             packs = [{"part": int(part[a]), "is_word": is_word, "n": int(b - a), "keys": packed(np.diff(keys[a:b], prepend=np.uint64(0))),
-                      "rows": packed((rows[a:b] - first).astype(np.int32)), "first": int(first)} for a, b in zip(cuts[:-1], cuts[1:])]
-            yield from filled(pa.Table.from_pylist(packs))
-
-        def filled(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            have = set(table.column_names)
-            columns = [table.column(f.name).cast(f.type) if f.name in have else pa.nulls(len(table), f.type) for f in target]
-            yield from pa.Table.from_arrays(columns, schema=target).to_batches()
+                      "rows": packed((rows[a:b] - first).astype(np.int32)), "first": int(first)} for a, b in runs(part)]
+            if packs:
+                yield from completed(pa.Table.from_pylist(packs), target).to_batches()
 
         target = None
         for batch in batches:
@@ -253,9 +263,9 @@ def places(texts: DataFrame, words: Vocabulary, parts: int) -> DataFrame:
                 held[True].append((hashes[~known], marked[of[~known]]))
                 logs, rare = np.zeros(len(hashes)), text[text != END] == RARE
                 logs[known] = words.logs[place[known]]
-                yield from filled(pa.table({"part": (row % parts).astype(np.int32), "row": row, "id": batch.column(1).slice(at, n),
+                yield from completed(pa.table({"part": (row % parts).astype(np.int32), "row": row, "id": batch.column(1).slice(at, n),
                                             "n_tokens": np.diff(ends), "found": np.bincount(of[known], minlength=n), "logs": np.bincount(of, logs, n),
-                                            "score": np.bincount(of[rare], logs[rare] - words.rare_total, n)}))
+                                            "score": np.bincount(of[rare], logs[rare] - words.rare_total, n)}), target).to_batches()
                 for is_word, blocks in held.items():
                     if sum(len(keys) for keys, _ in blocks) > PACKED_PLACES:
                         yield from emptied(is_word)
@@ -265,15 +275,16 @@ def places(texts: DataFrame, words: Vocabulary, parts: int) -> DataFrame:
     return texts.select(F.monotonically_increasing_id().alias("row"), "id", "text", "trained").mapInArrow(pack, schema)
 
 
-def row_sums(packs: DataFrame, words: Vocabulary, after_hot: dict[int, np.ndarray]) -> DataFrame:
-    """The packs of ``places`` turned into sums per text and part."""
+def text_sums(packs: DataFrame, words: Vocabulary, after_hot: dict[int, np.ndarray], parts: int) -> DataFrame:
+    """The packs of ``places`` turned into one row per text, with its ``id`` and sums."""
     shared = packs.sparkSession.sparkContext.broadcast((words, after_hot))
     id_type = packs.schema["id"].dataType.simpleString()
 
     def score(group: pa.Table) -> pa.Table:
         words, after_hot = shared.value
-        own = group.filter(group.column("row").is_valid()).select(["row", "id", "n_tokens", "found", "logs", "score"])
-        out = [own]
+        target = pa.schema([("part", pa.int32()), ("is_word", pa.bool_()), ("n", pa.int32()), ("rows", pa.binary()), ("sums", pa.binary()),
+                            ("known", pa.binary()), *(group.schema.field(name) for name in OF_TEXT)])
+        out = [completed(group.filter(group.column("row").is_valid()).select(["part", *OF_TEXT]), target)]
         for is_word in (False, True):
             packs = group.select(["is_word", "n", "keys", "rows", "first"]).filter(pc.equal(group.column("is_word"), is_word)).to_pylist()
             if not packs:
@@ -287,16 +298,35 @@ def row_sums(packs: DataFrame, words: Vocabulary, after_hot: dict[int, np.ndarra
             values = np.log10(n + 1.0) if is_word else np.log10(gram_chances(keys[starts], n, words, after_hot))
             times = np.diff(np.append(starts, len(keys)))
             values, known = np.repeat(values, times), np.repeat(n > 0, times)
-            order = np.argsort(rows)
-            rows = rows[order] >> 1
+            rows >>= 1
+            part = (rows % parts).astype(np.int32)
+            order = np.lexsort((rows, part))
+            rows = rows[order]
             starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            total, none = np.add.reduceat(values[order], starts), np.zeros(len(starts))
-            found = np.add.reduceat(known[order].astype(np.int64), starts) if is_word else none.astype(np.int64)
-            out.append(pa.table({"row": rows[starts], "id": pa.nulls(len(starts), own.schema.field("id").type),
-                                 "n_tokens": none.astype(np.int64), "found": found, "logs": total if is_word else none, "score": total}))
-        return pa.concat_tables([table.cast(own.schema) for table in out])
-
-    return packs.groupBy("part").applyInArrow(score, f"row long, id {id_type}, {SUMS}")
+            sums, known = np.add.reduceat(values[order], starts), np.add.reduceat(known[order], starts, dtype=np.int32)
+            rows, part = rows[starts], part[order[starts]]
+            out.append(completed(pa.Table.from_pylist([
+                {"part": int(part[a]), "is_word": is_word, "n": b - a, "rows": packed(np.diff(rows[a:b], prepend=0)),
+                 "sums": packed(sums[a:b]), "known": packed(known[a:b])} for a, b in runs(part)]), target))
+        return pa.concat_tables(out)
+
+    def add_up(group: pa.Table) -> pa.Table:
+        texts = group.filter(group.column("row").is_valid()).select(OF_TEXT).sort_by("row")
+        row = texts.column("row").to_numpy()
+        found, logs, total = (texts.column(name).to_numpy().copy() for name in ("found", "logs", "score"))
+        for pack in group.select(["is_word", "n", "rows", "sums", "known"]).filter(group.column("is_word").is_valid()).to_pylist():
+            at = np.searchsorted(row, np.cumsum(unpacked(pack["rows"], pack["n"], np.int64)))
+            sums = unpacked(pack["sums"], pack["n"], np.float64)
+            total[at] += sums  # a pack holds each text once
+            if pack["is_word"]:
+                logs[at] += sums
+                found[at] += unpacked(pack["known"], pack["n"], np.int32)
+        return pa.table([texts.column("id"), texts.column("n_tokens"), pa.array(found), pa.array(logs), pa.array(total)],
+                        names=["id", "n_tokens", "found", "logs", "score"])
+
+    scored = packs.groupBy("part").applyInArrow(
+        score, f"part int, is_word boolean, n int, rows binary, sums binary, known binary, row long, id {id_type}, {SUMS}")
+    return scored.groupBy("part").applyInArrow(add_up, f"id {id_type}, {SUMS}")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -316,9 +346,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     tokens = n_words + n_texts
     frequent = counted.where(F.col("n") >= max(1, tokens * FREQUENT_SHARE)).toArrow()
     words = Vocabulary(frequent, n_texts, tokens, different)
-    packs = places(texts, words, 1 + size // (BYTES_PER_PLACE * TASK_PLACES))
-    sums = row_sums(packs, words, chances_after_hot(learned, words)).groupBy("row").agg(
-        F.first("id", ignorenulls=True).alias("id"), *[F.sum(name).alias(name) for name in ("n_tokens", "found", "logs", "score")])
+    parts = 1 + size // (BYTES_PER_PLACE * TASK_PLACES)
+    sums = text_sums(places(texts, words, parts), words, chances_after_hot(learned, words), parts)
     base_total = float(np.log10(tokens + different + (n_texts > 0) + 1))
     return sums.select(
         F.col("id").alias(id_column), "n_tokens", (F.col("found") + F.lit(int(n_texts > 0))).alias("n_known"),
