@@ -40,7 +40,7 @@ FREQUENT_SHARE = 1e-6
 #: Subtrees of words with at least this share of all tokens are split by the word before.
 HOT_SHARE = 1 / 256
 #: Places in texts that one task takes on average, and that are packed together.
-TASK_PLACES = 4_000_000
+TASK_PLACES = 3_000_000
 PACKED_PLACES = 2_000_000
 #: Bytes of text for one place, as a guide to the number of tasks.
 BYTES_PER_PLACE = 6
@@ -289,22 +289,30 @@ def text_sums(packs: DataFrame, words: Vocabulary, after_hot: dict[int, np.ndarr
             packs = group.select(["is_word", "n", "keys", "rows", "first"]).filter(pc.equal(group.column("is_word"), is_word)).to_pylist()
             if not packs:
                 continue
-            keys = np.concatenate([np.cumsum(unpacked(p["keys"], p["n"], np.uint64), dtype=np.uint64) for p in packs])
-            rows = np.concatenate([unpacked(p["rows"], p["n"], np.int32) + np.int64(p["first"]) for p in packs])
+            size = sum(p["n"] for p in packs)
+            keys, rows, at = np.empty(size, np.uint64), np.empty(size, np.int64), 0
+            while packs:  # each pack is freed once it is unpacked
+                p = packs.pop()
+                own = slice(at, at + p["n"])
+                np.cumsum(unpacked(p["keys"], p["n"], np.uint64), out=keys[own])
+                np.add(unpacked(p["rows"], p["n"], np.int32), np.int64(p["first"]), out=rows[own])
+                at = own.stop
             order = np.argsort(keys)
             keys, rows = keys[order], rows[order]
             starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            times, keys, order = np.diff(np.append(starts, size)), keys[starts], None
             n = np.add.reduceat(rows & 1, starts)
-            values = np.log10(n + 1.0) if is_word else np.log10(gram_chances(keys[starts], n, words, after_hot))
-            times = np.diff(np.append(starts, len(keys)))
-            values, known = np.repeat(values, times), np.repeat(n > 0, times)
+            values = np.log10(n + 1.0) if is_word else np.log10(gram_chances(keys, n, words, after_hot))
             rows >>= 1
-            part = (rows % parts).astype(np.int32)
-            order = np.lexsort((rows, part))
+            order = np.argsort(rows)
             rows = rows[order]
             starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-            sums, known = np.add.reduceat(values[order], starts), np.add.reduceat(known[order], starts, dtype=np.int32)
-            rows, part = rows[starts], part[order[starts]]
+            rows = rows[starts]
+            sums = np.add.reduceat(np.repeat(values, times)[order], starts)
+            known = np.add.reduceat(np.repeat(n > 0, times)[order], starts, dtype=np.int32)
+            part = (rows % parts).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            rows, sums, known, part = rows[order], sums[order], known[order], part[order]
             out.append(completed(pa.Table.from_pylist([
                 {"part": int(part[a]), "is_word": is_word, "n": b - a, "rows": packed(np.diff(rows[a:b], prepend=0)),
                  "sums": packed(sums[a:b]), "known": packed(known[a:b])} for a, b in runs(part)]), target))
