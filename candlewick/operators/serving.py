@@ -131,13 +131,6 @@ def panel_text(snap: DataFrame) -> DataFrame:
                        F.col("trade_count").alias("trades"))
 
 
-def merge_batch(current: DataFrame, new_items: DataFrame, batch_id: int) -> DataFrame:
-    """Upsert ``new_items`` as ``batch_id`` over ``current``: whole items replaced by key,
-    last write wins. Applying the same batch again gives the same table."""
-    stamped = new_items.select(*SERVING_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return current_items(current.select(*SERVING_COLUMNS, "batch_id").unionByName(stamped))
-
-
 def daily_report(items: DataFrame) -> DataFrame:
     """Current items summed up per symbol and UTC date, with the change from the close of the
     symbol's latest earlier date that has one. Missing measures are skipped."""

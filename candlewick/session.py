@@ -95,11 +95,6 @@ def scratch_folders(spark: SparkSession):
             folder.getFileSystem(conf).delete(folder, True)
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range partitioning."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies in a folder of any storage that Spark reaches; none if it is missing."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from candlewick.plans.streams import backfill_captured_trades
+from candlewick.plans.streams import backfill_bars_from_capture, backfill_captured_trades
+from candlewick.sinks.files import write_capture
 from candlewick.sources.brokers import stream_kafka_envelopes
 from candlewick.streaming.bars import (AVAILABLE_NOW, PipelinePaths, Trigger, idle_batches, run_to_completion,
                                       run_until_any_stops, start_console, start_pipeline, stream_bars)
@@ -200,6 +201,24 @@ def test_a_table_of_part_files_streams_whole(spark, scratch):
     assert bars.agg(F.sum("trade_count")).first()[0] >= 540
 
 
+def test_a_json_backfill_goes_on_with_new_files(spark, scratch):
+    """Made-up trades, one a second; a later run reads only the capture files added since."""
+    def add(seconds):
+        rows = [("BTCUSD", 100.0 + i, 1.0, T0 + i * 1000, False, i, T0 + i * 1000 + 50) for i in seconds]
+        write_capture(spark.createDataFrame(rows, CAPTURED_TRADE_DDL), f"{scratch}/capture")
+
+    def backfilled():
+        return _counts(backfill_bars_from_capture(spark, f"{scratch}/capture", f"{scratch}/out"))
+
+    add(range(0, 120))
+    assert backfilled() == {0: 60}
+    add(range(120, 301))
+    assert backfilled() == {0: 60, 60: 60, 120: 60, 180: 60}
+    assert spark.read.parquet(f"{scratch}/out/archive").count() == 4
+    backfilled()
+    assert spark.read.parquet(f"{scratch}/out/archive").count() == 4
+
+
 def test_the_monitor_prints_each_changed_bar_whole(spark, scratch, capsys):
     _write_batches(f"{scratch}/in", BATCHES[:3])
     bars = stream_bars(stream_kafka_envelopes(spark, f"{scratch}/in", files_per_trigger=1))
