@@ -7,8 +7,10 @@ suffixes, and one more character in front narrows it. For errors in the second h
 done with all words reversed. An error that could stand at several places, as in ``ballon`` for
 ``balloon``, counts only at the last of them, so each near word is found once.
 
-Words meet by their first and by their last three characters. A large meeting is split into blocks
-of indexed words, and all its words are searched in each.
+Words meet by the half that is matched exactly: each is searched among those that share its own, and
+is indexed also for words one character shorter or longer, whose halves may differ in length. A task
+indexes a bounded number of words at a time, each search starting from the words of its own meeting.
+A large meeting is split into blocks of indexed words, through which all its words are passed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from candlewick.llm.tables import stored
 
@@ -30,10 +32,13 @@ LEAST_LENGTH = 7
 LEAST_COUNT = 2
 #: A word's form is at least so many times as frequent.
 FORM_RATIO = 10
-KEY = 3
+#: Shorter words have no near words.
+SHORTEST = 6
 BLOCK_WORDS = 20_000
 #: Meetings are indexed together until they have so many words.
-INDEX_WORDS = 60_000
+INDEX_WORDS = 40_000
+#: So many words are searched at a time; each may have dozens of open matches.
+SEARCH_WORDS = 4_000
 #: Tasks hand on their counts when they hold so many different words.
 HELD_WORDS = 500_000
 
@@ -74,13 +79,13 @@ class Words:
 
 
 class SuffixIndex:
-    """An FM-index over some of ``words``. ``narrow`` puts a character before the text that the rows
-    of an interval start with."""
+    """An FM-index over some of ``words``. Its first rows are the words' ends, in the order given.
+    ``narrow`` puts a character before the text that the rows of an interval start with."""
 
     def __init__(self, words: Words, chosen: np.ndarray):
         lengths = words.lengths[chosen] + 1
         ends = np.cumsum(lengths)
-        self.size, self.words = int(ends[-1]), len(chosen)
+        self.size = int(ends[-1])
         text, word = np.zeros(self.size, np.int64), np.repeat(np.arange(len(chosen)), lengths)
         inside = np.ones(self.size, bool)
         inside[ends - 1] = False
@@ -111,18 +116,20 @@ class SuffixIndex:
         return pairs // kinds, pairs % kinds
 
 
-def near_words(words: Words, indexed: np.ndarray, backwards: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word and an ``indexed`` one with one error before the half that is matched exactly.
+def near_words(words: Words, index: SuffixIndex, searched: np.ndarray, low: np.ndarray, high: np.ndarray,
+               backwards: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a ``searched`` word and one of those indexed from number ``low`` to ``high``, with one error
+    before the half that is matched exactly.
 
     The first half is the shorter one. ``words`` are written ``backwards`` to match it and to find
     errors in the second.
     """
-    index, text, kinds = SuffixIndex(words, indexed), words.text, words.kinds
+    text, kinds = words.text, words.kinds
     half = words.lengths // 2
     open_part = words.lengths - half if backwards else half
     found: list[tuple[np.ndarray, np.ndarray]] = []
     # Rows of each state: word, characters still to match, interval.
-    exact = np.stack((np.arange(len(words.lengths)), words.lengths, np.zeros_like(half), np.full_like(half, index.words)))
+    exact = np.stack((searched, words.lengths[searched], low, high))
     erred = np.zeros((4, 0), np.int64)
 
     def matched(states: np.ndarray) -> np.ndarray:
@@ -154,13 +161,25 @@ def near_words(words: Words, indexed: np.ndarray, backwards: bool) -> tuple[np.n
 
 def near_counts(words: DataFrame) -> DataFrame:
     """``word``, ``n_near`` and ``best`` (``form_n`` negated and ``form``) of words with near words, in parts."""
-    sides = F.array(F.struct(F.lit(True).alias("backwards"), F.substring("word", 1, KEY).alias("key")),
-                    F.struct(F.lit(False).alias("backwards"), F.substring("word", -KEY, KEY).alias("key")))
-    met = words.where(F.char_length("word") >= 2 * KEY).select("word", "n", F.explode(sides).alias("side")).select("word", "n", "side.*")
-    sizes = met.groupBy("backwards", "key").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("blocks")).where(F.count("*") > 1)
-    placed = (met.join(sizes, ["backwards", "key"])
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("indexed", F.pmod(F.xxhash64("word"), "blocks") == F.col("block")))
+    length = F.char_length("word")
+    half, odd = F.floor(length / 2).cast("int"), length % 2
+
+    def meeting(backwards: bool, searching: bool, size: Column) -> Column:
+        key = F.substring("word", F.lit(1) if backwards else -size, size)
+        return F.struct(F.lit(backwards).alias("backwards"), key.alias("key"), F.lit(searching).alias("searching"))
+
+    # A word one character shorter or longer has a half of the same length or of the second one here.
+    meetings = F.array(meeting(True, True, half), meeting(True, False, half - 1 + 2 * odd),
+                       meeting(False, True, length - half), meeting(False, False, length - half + 1 - 2 * odd))
+    met = words.where(length >= SHORTEST).select("word", "n", F.explode(meetings).alias("meeting")).select("word", "n", "meeting.*")
+    # Each large meeting has over BLOCK_WORDS rows, so there are few.
+    large = met.groupBy("backwards", "key").agg(F.ceil(F.count("*") / BLOCK_WORDS).cast("int").alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("word"), F.coalesce("blocks", F.lit(1))).cast("int")
+    placed = (met.join(F.broadcast(large), ["backwards", "key"], "left").withColumn("own", own)
+              .withColumn("block", F.explode(F.when(F.col("searching") & F.col("blocks").isNotNull(), F.sequence(F.lit(0), F.col("blocks") - 1))
+                                             .otherwise(F.array("own"))))
+              .withColumn("indexed", F.col("own") == F.col("block")))
+    place = ["backwards", "key", "block"]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
@@ -168,26 +187,39 @@ def near_counts(words: DataFrame) -> DataFrame:
             held.append(frame)
             if sum(map(len, held)) >= INDEX_WORDS:
                 frame = pd.concat(held, ignore_index=True)
-                places = frame[["backwards", "key", "block"]]
-                last = (places == places.iloc[-1]).all(axis=1).to_numpy()
-                yield from by_side(frame[~last])
+                last = (frame[place] == frame[place].iloc[-1]).all(axis=1).to_numpy()
                 held = [frame[last]]
+                if not last.all():
+                    yield from by_side(frame[~last])
+                elif not frame.indexed.iloc[-1]:
+                    # All indexed words of a block come first. They stay for the words that follow.
+                    yield from by_side(frame)
+                    held = [frame[frame.indexed].assign(searching=False)]
         if held:
             yield from by_side(pd.concat(held, ignore_index=True))
 
     def by_side(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
         for backwards, rows in frame.groupby("backwards"):
-            rows = rows.sort_values(["n", "word", "indexed"], ascending=[False, True, False]).drop_duplicates("word")
-            indexed = np.flatnonzero(rows.indexed)
-            if len(indexed):
-                word, near = near_words(Words(rows.word.tolist(), bool(backwards)), indexed, bool(backwards))
+            number = rows.groupby(place, sort=False).ngroup().to_numpy()
+            rows = rows[(np.bincount(number) > 1)[number] & (np.bincount(number, rows.searching) > 0)[number]]
+            if not rows.indexed.any():
+                continue
+            number = rows.groupby(place, sort=False).ngroup().to_numpy()
+            indexed = np.bincount(number, rows.indexed).astype(np.int64)
+            ends = np.cumsum(indexed)
+            words, searching = Words(rows.word.tolist(), bool(backwards)), np.flatnonzero(rows.searching)
+            index = SuffixIndex(words, np.flatnonzero(rows.indexed))
+            for at in range(0, len(searching), SEARCH_WORDS):
+                some = searching[at:at + SEARCH_WORDS]
+                word, near = near_words(words, index, some, (ends - indexed)[number[some]], ends[number[some]], bool(backwards))
+                # The indexed words of a meeting are in order, the best first.
                 order = np.lexsort((near, word))
                 some, first, times = np.unique(word[order], return_index=True, return_counts=True)
                 best = rows.iloc[near[order][first]]
                 yield pd.DataFrame({"word": rows.word.to_numpy()[some], "n_near": times, "less": -best.n.to_numpy(), "form": best.word.to_numpy()})
 
-    parts = (placed.repartition("backwards", "key", "block").sortWithinPartitions("backwards", "key", "block")
-             .select("backwards", "key", "block", "word", "n", "indexed").mapInPandas(search, "word string, n_near long, less long, form string"))
+    parts = (placed.repartition(*place).sortWithinPartitions(*place, F.desc("indexed"), F.desc("n"), "word")
+             .select(*place, "word", "n", "indexed", "searching").mapInPandas(search, "word string, n_near long, less long, form string"))
     return parts.groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min(F.struct("less", "form")).alias("best"))
 
 
@@ -209,7 +241,7 @@ def group_variants(words: DataFrame) -> DataFrame:
 
     Returns ``word``, ``form`` (its most frequent near word, the first in code-point order among equals, if
     at least ``FORM_RATIO`` times as frequent, else null), ``root`` (where forms lead to, or itself), ``n``,
-    ``n_near`` (number of near words) and ``form_n``. Words of under six characters have no near words.
+    ``n_near`` (number of near words) and ``form_n``. Words of under ``SHORTEST`` characters have no near words.
     """
     near = words.join(near_counts(words), "word", "left").withColumn("form_n", -F.col("best.less"))
     near = near.withColumn("is_form", F.col("form_n") >= FORM_RATIO * F.col("n"))

@@ -130,6 +130,28 @@ def test_variants_are_all_words_with_one_error(spark, monkeypatch):
         assert got[word].root == (got[form].root if form else word)
 
 
+def test_words_with_a_common_beginning_are_searched_in_parts(spark, monkeypatch):
+    class FewWords(spelling.Words):
+        def __init__(self, words, backwards):
+            assert len(words) <= 150
+            super().__init__(words, backwards)
+
+    monkeypatch.setattr(spelling, "Words", FewWords)
+    monkeypatch.setattr(spelling, "BLOCK_WORDS", 20)
+    monkeypatch.setattr(spelling, "INDEX_WORDS", 100)
+    pick = random.Random(2)
+    words = sorted({"und" + "".join(pick.choice("abcde") for _ in range(pick.choice((4, 4, 5)))) for _ in range(500)})
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "50")
+    try:
+        found = spelling.near_counts(spark.createDataFrame([(word, 2) for word in words], "word string, n long")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    close = {word: [other for other in words if near(word, other)] for word in words}
+    assert {r.word: (r.n_near, r.best.form) for r in found} == {word: (len(some), some[0]) for word, some in close.items() if some}
+
+
 def test_words_of_odd_rows_and_empty_tables(spark):
     counts = {r.word: r.n for r in spelling.word_counts(odd_documents(spark)).collect()}
     assert counts == {"Ünïcode": 1}
